@@ -3,8 +3,8 @@ WITH models AS (
   SELECT name, description FROM registered_models
   QUALIFY row_number() OVER (PARTITION BY name ORDER BY fetched_at DESC) = 1),
 versions AS (
-  SELECT *, CASE WHEN regexp_full_match(version, '[\s\x0b\x1c-\x1f]*[+-]?[0-9]+(_[0-9]+)*[\s\x0b\x1c-\x1f]*')
-                 THEN TRY_CAST(regexp_replace(version, '[\s\x0b\x1c-\x1f_]', '', 'g') AS BIGINT) END AS n
+  SELECT *, CASE WHEN regexp_full_match(version, '[\s\x0b]*[+-]?[0-9]+(_[0-9]+)*[\s\x0b]*')
+                 THEN TRY_CAST(regexp_replace(version, '[\s\x0b_]', '', 'g') AS BIGINT) END AS n
   FROM model_versions
   QUALIFY row_number() OVER (PARTITION BY name, version ORDER BY fetched_at DESC) = 1),
 listed AS (SELECT v.* FROM versions v JOIN models m ON v.name = m.name

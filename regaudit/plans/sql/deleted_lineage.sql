@@ -1,7 +1,7 @@
 -- Versions whose run or experiment is deleted or missing.
 WITH versions AS (
-  SELECT *, CASE WHEN regexp_full_match(version, '[\s\x0b\x1c-\x1f]*[+-]?[0-9]+(_[0-9]+)*[\s\x0b\x1c-\x1f]*')
-                 THEN TRY_CAST(regexp_replace(version, '[\s\x0b\x1c-\x1f_]', '', 'g') AS BIGINT) END AS n
+  SELECT *, CASE WHEN regexp_full_match(version, '[\s\x0b]*[+-]?[0-9]+(_[0-9]+)*[\s\x0b]*')
+                 THEN TRY_CAST(regexp_replace(version, '[\s\x0b_]', '', 'g') AS BIGINT) END AS n
   FROM model_versions
   QUALIFY row_number() OVER (PARTITION BY name, version ORDER BY fetched_at DESC) = 1),
 cur_runs AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC) = 1),

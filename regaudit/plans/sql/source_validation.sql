@@ -1,7 +1,7 @@
 -- Rule violations per landed table.
 WITH rm AS (SELECT count(*) AS t, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM registered_models)) AS rep FROM registered_models),
 mv AS (SELECT count(*) AS t, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM model_versions)) AS rep,
-              count(*) FILTER (WHERE NOT coalesce(regexp_full_match(version, '[\s\x0b\x1c-\x1f]*[+-]?[0-9]+(_[0-9]+)*[\s\x0b\x1c-\x1f]*'), false)) AS inv,
+              count(*) FILTER (WHERE NOT coalesce(regexp_full_match(version, '[\s\x0b]*[+-]?[0-9]+(_[0-9]+)*[\s\x0b]*'), false)) AS inv,
               count(*) FILTER (WHERE name NOT IN (SELECT name FROM registered_models)) AS unk,
               count(*) FILTER (WHERE run_id <> '' AND run_id NOT IN (SELECT run_id FROM runs)) AS miss
        FROM model_versions),
