@@ -311,3 +311,20 @@ def version_cadence(models, versions, fetch_errors) -> DataFrame:
         .select(F.col("name").alias("model_name"), F.col("version_count").cast("bigint"),
                 "first_created", "last_created", "median_gap_ms")
 
+
+
+def lineage_links(models, versions, runs, artifacts, fetch_errors):
+    """Model-to-dataset and model-to-feature-table links through resolved runs.
+
+    Returns ``(dataset_links, table_links)`` as distinct
+    (model_name, dataset_name, digest) and (model_name, table_name) rows.
+    """
+    vr = versions_with_runs(models, versions, runs, fetch_errors, ["dataset_inputs"])
+    datasets = vr.select(F.col("name").alias("model_name"),
+                         F.explode("dataset_inputs").alias("d")).select(
+        "model_name", F.col("d.name").alias("dataset_name"), F.col("d.digest").alias("digest")) \
+        .distinct()
+    ft = run_feature_tables(versions, runs, artifacts, fetch_errors)
+    tables = vr.select(F.col("name").alias("model_name"), "run_id").join(ft, "run_id") \
+        .select("model_name", F.explode("tables").alias("table_name")).distinct()
+    return datasets, tables

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regaudit.operators import lineage as ln
+from regaudit.operators import graphs
 from regaudit.operators import lineage_reports as lr
 from regaudit.session import fresh_dir
 from regaudit.sources.landing import Landing
@@ -142,3 +143,11 @@ def model_metric_trend(spark: SparkSession, root: str, metric: str = "auc") -> D
 def version_cadence(spark: SparkSession, root: str) -> DataFrame:
     L = Landing(spark, root)
     return lr.version_cadence(L.registered_models, L.model_versions, L.fetch_errors)
+
+
+def lineage_components(spark: SparkSession, root: str) -> DataFrame:
+    """Models connected through shared datasets or feature tables."""
+    L = Landing(spark, root)
+    datasets, tables = lr.lineage_links(L.registered_models, L.model_versions, L.runs,
+                                        L.artifacts, L.fetch_errors)
+    return graphs.lineage_components(L.registered_models.select("name"), datasets, tables)

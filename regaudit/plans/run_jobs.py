@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regaudit.operators import graphs
 from regaudit.operators import run_reports as rp
 from regaudit.operators import runs as rn
 from regaudit.sources.landing import Landing
@@ -100,3 +101,8 @@ def git_commit_lineage(spark: SparkSession, root: str) -> DataFrame:
 def runs_without_experiment(spark: SparkSession, root: str) -> DataFrame:
     L = Landing(spark, root)
     return rp.runs_without_experiment(L.runs, L.experiments, L.model_versions)
+
+
+def run_ancestry_roots(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level ancestor, depth and broken-chain flag of every run."""
+    return graphs.run_ancestry_roots(Landing(spark, root).runs)
