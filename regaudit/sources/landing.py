@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,3 +94,20 @@ class Landing:
     @cached_property
     def fetch_errors(self) -> DataFrame:
         return self.table("fetch_errors")
+
+
+def stream_landed(spark: SparkSession, root: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table read as a stream of newly arriving parquet files.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as a single file is streamed from its parent folder, keeping
+    only files of that name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(LANDED[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(path)
