@@ -17,7 +17,7 @@ from regaudit.functions.documents import (DESCRIPTOR_PATH, FEATURE_SPEC_PATH, de
 from regaudit.functions.entries import entry_value
 from regaudit.functions.jsontext import KEEP_NULLS, array_json
 from regaudit.operators.current import latest_rows, latest_runs
-from regaudit.operators.runs import TAG_DATASETS, TAG_MODEL_HISTORY, dataset_inputs_json
+from regaudit.operators.runs import TAG_MODEL_HISTORY
 from regaudit.operators.versions import failed_runs
 
 FEATURE_STORE_MARK = "feature_store"
@@ -175,38 +175,11 @@ def feature_tables(versions: DataFrame, runs: DataFrame, artifacts: DataFrame,
     return gated_feature_tables(gated, artifacts).select("run_id", "feature_tables_json")
 
 
-def run_lineage(versions: DataFrame, runs: DataFrame, artifacts: DataFrame,
-                fetch_errors: DataFrame) -> DataFrame:
-    """The seven lineage columns for each referenced run id."""
-    return lineage_for(referenced_run_ids(versions), runs, artifacts, fetch_errors)
-
-
 LINEAGE_COLUMNS = ["model_signature_inputs", "model_signature_outputs", "model_flavors",
                    "feature_tables_json", "dataset_inputs_json", "datasets_tag_json",
                    "loader_module"]
 
 
-def lineage_for(run_ids: DataFrame, runs: DataFrame, artifacts: DataFrame,
-                fetch_errors: DataFrame) -> DataFrame:
-    """Lineage columns for the given run ids. Tag- and input-based columns need
-    a resolved run; descriptor-based columns come from the run id alone."""
-    x = lineage_inputs(runs, artifacts, fetch_errors, run_ids)
-    run_side = latest_runs(runs, ["tags", "dataset_inputs"]).select(
-        "run_id",
-        dataset_inputs_json().alias("_di"),
-        F.nullif(entry_value("tags", TAG_DATASETS), F.lit("")).alias("_dt"))
-    d = F.col("d")
-    d_ok = d.isNotNull() & d["readable"]
-    res = x.join(run_side, "run_id", "left").select(
-        "run_id",
-        F.when(d_ok, d["signature_inputs"]).alias("model_signature_inputs"),
-        F.when(d_ok, d["signature_outputs"]).alias("model_signature_outputs"),
-        *resolve_columns(F.col("history_flavors"), F.col("history_loader"), d),
-        F.when(F.col("resolved"), F.col("_di")).alias("dataset_inputs_json"),
-        F.when(F.col("resolved"), F.col("_dt")).alias("datasets_tag_json"))
-    return gated_feature_tables(res, artifacts).select("run_id", *LINEAGE_COLUMNS)
-
-
 PARSE_FAILURE_REASONS = ("empty", "not_yaml", "not_mapping", "bad_signature", "bad_flavors",
                          "bad_tables")
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regaudit.operators import lineage as ln
 from regaudit.operators import graphs
+from regaudit.operators import inventory as inv
 from regaudit.operators import lineage_reports as lr
+from regaudit.operators.views import RegistryViews
 from regaudit.session import fresh_dir
 from regaudit.sources.landing import Landing
 
@@ -43,8 +45,11 @@ def feature_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The seven lineage columns for every run id named by a model version."""
     L = Landing(spark, root)
-    return ln.run_lineage(L.model_versions, L.runs, L.artifacts, L.fetch_errors)
+    views = RegistryViews(L.registered_models, L.model_versions, L.runs, L.experiments,
+                          L.artifacts, L.fetch_errors)
+    return inv.lineage_of(ln.referenced_run_ids(L.model_versions), views)
 
 
 def artifact_parse_failures(spark: SparkSession, root: str,
