@@ -9,7 +9,7 @@ map-side instead of collected in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regaudit.functions.entries import entry_value
@@ -17,6 +17,7 @@ from regaudit.functions.text import strip_space
 from regaudit.operators.current import OWNER_TAG, latest_runs
 from regaudit.operators.lineage import (FEATURE_STORE_MARK, feature_tables_json,
                                         model_descriptors, parsed_specs, resolve_flavors_loader)
+from regaudit.operators.ordered import median_by_group, previous_in_group
 from regaudit.operators.run_reports import metric_value
 from regaudit.operators.runs import TAG_DATASETS, TAG_GIT_COMMIT, experiment_facts
 from regaudit.operators.versions import failed_runs, listed_versions, usable_versions
@@ -284,11 +285,17 @@ def best_version_per_model(models, versions, runs, fetch_errors, metric: str = "
 
 
 def model_metric_trend(models, versions, runs, fetch_errors, metric: str = "auc") -> DataFrame:
-    """Per valued version, the change since the model's previous valued version."""
-    vv = valued_versions(models, versions, runs, fetch_errors, metric)
-    w = Window.partitionBy("name").orderBy("version_number")
-    prev = vv.withColumn("previous_version", F.lag("version_number").over(w)) \
-        .withColumn("previous_value", F.lag("metric_value").over(w))
+    """Per valued version, the change since the model's previous valued version.
+
+    The previous version is found by rank within the model (see
+    :mod:`regaudit.operators.ordered`), so a model with a very long version
+    history is spread over many tasks.
+    """
+    vv = valued_versions(models, versions, runs, fetch_errors, metric) \
+        .select("name", "version_number", "metric_value")
+    prev = previous_in_group(vv, ["name"], "version_number",
+                             {"version_number": "previous_version",
+                              "metric_value": "previous_value"})
     return prev.select(F.col("name").alias("model_name"), "version_number", "metric_value",
                        "previous_version", "previous_value",
                        (F.col("metric_value") - F.col("previous_value")).alias("delta"))
@@ -296,21 +303,20 @@ def model_metric_trend(models, versions, runs, fetch_errors, metric: str = "auc"
 
 def version_cadence(models, versions, fetch_errors) -> DataFrame:
     """Per model with two or more usable versions: first and last registration
-    and the median gap between consecutive registrations."""
-    v = usable_versions(models, versions, fetch_errors, ["creation_timestamp"])
-    w = Window.partitionBy("name").orderBy("creation_timestamp")
-    gaps = v.select("name", "creation_timestamp",
-                    (F.col("creation_timestamp") - F.lag("creation_timestamp").over(w))
-                    .alias("gap"))
-    return gaps.groupBy("name").agg(
+    and the exact median gap between consecutive registrations."""
+    v = usable_versions(models, versions, fetch_errors, ["creation_timestamp"]) \
+        .select("name", "creation_timestamp")
+    stats = v.groupBy("name").agg(
         F.count(F.lit(1)).alias("version_count"),
         F.min("creation_timestamp").alias("first_created"),
-        F.max("creation_timestamp").alias("last_created"),
-        F.median("gap").cast("double").alias("median_gap_ms")) \
-        .where(F.col("version_count") >= 2) \
-        .select(F.col("name").alias("model_name"), F.col("version_count").cast("bigint"),
-                "first_created", "last_created", "median_gap_ms")
-
+        F.max("creation_timestamp").alias("last_created"))
+    gaps = previous_in_group(v, ["name"], "creation_timestamp",
+                             {"creation_timestamp": "_prev"}) \
+        .select("name", (F.col("creation_timestamp") - F.col("_prev")).alias("gap"))
+    median = median_by_group(gaps, ["name"], "gap", "median_gap_ms")
+    return stats.where(F.col("version_count") >= 2).join(median, "name", "left").select(
+        F.col("name").alias("model_name"), F.col("version_count").cast("bigint"),
+        "first_created", "last_created", F.col("median_gap_ms").cast("double"))
 
 
 def lineage_links(models, versions, runs, artifacts, fetch_errors):
