@@ -23,11 +23,24 @@ from regaudit.operators.versions import failed_runs
 FEATURE_STORE_MARK = "feature_store"
 
 
+def parse_parallelism(spark) -> int:
+    """Partitions for a CPU-bound parsing stage: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def artifact_files(artifacts: DataFrame, path: str) -> DataFrame:
-    """``run_id`` and ``content`` of the files at exactly ``path``, one per run."""
+    """``run_id`` and ``content`` of the files at exactly ``path``, one per run.
+
+    The files are hash-partitioned by run id into at least one partition per
+    core before the latest copy is kept, so the parse that follows runs on
+    every core; the explicit partition count keeps adaptive execution from
+    merging this CPU-bound stage into a few tasks.
+    """
     files = artifacts.where(F.col("path") == F.lit(path)).select("run_id", "content",
                                                                  "fetched_at")
-    return latest_rows(files, ["run_id"]).select("run_id", "content")
+    spread = files.repartition(parse_parallelism(files.sparkSession), "run_id")
+    return latest_rows(spread, ["run_id"]).select("run_id", "content")
 
 
 def model_artifact_files(artifacts: DataFrame) -> DataFrame:
@@ -186,8 +199,11 @@ PARSE_FAILURE_REASONS = ("empty", "not_yaml", "not_mapping", "bad_signature", "b
 
 def artifact_parse_failures(artifacts: DataFrame) -> DataFrame:
     """Descriptor and feature-spec files that cannot be used, first reason."""
-    desc = artifacts.where(F.col("path") == DESCRIPTOR_PATH).select(
+    n = parse_parallelism(artifacts.sparkSession)
+    files = artifacts.where(F.col("path").isin(DESCRIPTOR_PATH, FEATURE_SPEC_PATH)) \
+        .select("run_id", "path", "content").repartition(n, "run_id")
+    desc = files.where(F.col("path") == DESCRIPTOR_PATH).select(
         "run_id", "path", descriptor_udf("content")["reason"].alias("reason"))
-    spec = artifacts.where(F.col("path") == FEATURE_SPEC_PATH).select(
+    spec = files.where(F.col("path") == FEATURE_SPEC_PATH).select(
         "run_id", "path", feature_spec_udf("content")["reason"].alias("reason"))
     return desc.unionByName(spec).where(F.col("reason").isNotNull()).distinct()

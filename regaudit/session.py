@@ -7,11 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew-join
-# splitting and partition coalescing, Arrow for pandas UDFs, no web UI.
+# splitting and partition coalescing, Arrow for pandas UDFs, no web UI. The
+# small coalescing floor keeps CPU-heavy stages (parsing, JSON building) spread
+# over all cores even when their shuffled input is small; for large shuffles
+# the target size (total / parallelism) is far above it and nothing changes.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
