@@ -1,5 +1,5 @@
 """Tracking-server reports over runs: params and metrics in long form,
-leaderboards, sweeps, durations, activity and snapshot audits.
+leaderboards, sweeps, durations, distinct users, activity and snapshot audits.
 
 Per-experiment and per-user figures use ``groupBy`` with map-side partial
 aggregation, so an experiment or service user owning a large share of runs is
@@ -97,26 +97,24 @@ def run_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[2].cast("bigint").alias("p99_ms"))
 
 
-def approx_distinct_users(runs: DataFrame, exact_below: int = 10000,
-                          rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users(runs: DataFrame, sketch: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per experiment: run count and distinct launching users.
 
-    A HyperLogLog++ sketch gives the estimate in one pass. Groups whose
-    sketch is small get the exact figure from a two-level aggregation that
-    ships only distinct (experiment, user) pairs; exactness there costs at
-    most ``exact_below`` pairs per experiment.
+    By default the count is exact and cheap: a two-level aggregation whose
+    first level, combined map-side, ships only distinct (experiment, user)
+    pairs, fewer bytes than one HyperLogLog buffer per experiment and map
+    task. ``sketch=True`` uses a HyperLogLog++ estimate (relative error
+    ``rsd``) instead, for experiments with very many users.
     """
     r = latest_runs(runs, ["experiment_id", "user_id"])
-    sketch = r.groupBy("experiment_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("run_count"),
-        F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = sketch.where(F.col("_est") < exact_below).select("experiment_id")
-    exact = r.join(small, "experiment_id", "left_semi") \
-        .select("experiment_id", "user_id").distinct() \
-        .groupBy("experiment_id").agg(F.count("user_id").alias("_exact"))
-    return sketch.join(exact, "experiment_id", "left").select(
-        "experiment_id", "run_count",
-        F.coalesce("_exact", "_est").cast("bigint").alias("approx_users"))
+    if sketch:
+        return r.groupBy("experiment_id").agg(
+            F.count(F.lit(1)).cast("bigint").alias("run_count"),
+            F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))
+    pairs = r.groupBy("experiment_id", "user_id").agg(F.count(F.lit(1)).alias("_runs"))
+    return pairs.groupBy("experiment_id").agg(
+        F.sum("_runs").cast("bigint").alias("run_count"),
+        F.count("user_id").cast("bigint").alias("approx_users"))
 
 
 def run_status_daily(runs: DataFrame) -> DataFrame:

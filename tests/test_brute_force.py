@@ -278,3 +278,63 @@ def test_inventory_rows_for_models_match_full(spark):
     part = inventory_jobs.inventory_for_models(spark, root, names, extracted_at="t")
     from compare import rows_of
     assert rows_of(part.collect()) == rows_of(full.where(full.model_name.isin(names)).collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_model_artifact_files(spark, folder):
+    root = root_of(folder)
+    desc, spec = brute.files(root, brute.DESCRIPTOR), brute.files(root, brute.SPEC)
+    expected = {rid: (desc.get(rid), spec.get(rid)) for rid in set(desc) | set(spec)}
+    got = {r["run_id"]: (None if r["descriptor"] is None else bytes(r["descriptor"]),
+                         None if r["feature_spec"] is None else bytes(r["feature_spec"]))
+           for r in lineage_jobs.model_artifact_files(spark, root).collect()}
+    assert got == {k: tuple(None if x is None else bytes(x) for x in v)
+                   for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feature_table_consumers(spark, folder):
+    root = root_of(folder)
+    ft = brute.feature_tables(root)
+    links = set()
+    for v in brute.usable_versions(root):
+        for t in (ft.get(v["run_id"]) or []) if v["run_id"] else []:
+            links.add((t["table_name"], v["name"], v["n"]))
+    per = {}
+    for table, name, n in links:
+        per.setdefault(table, set()).add((name, n))
+    expected = {t: (len({a for a, _ in s}), len(s), sorted({a for a, _ in s}))
+                for t, s in per.items()}
+    got = {r["table_name"]: (r["model_count"], r["version_count"], list(r["models"]))
+           for r in lineage_jobs.feature_table_consumers(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_production_lineage_gaps(spark, folder):
+    root = root_of(folder)
+    names = {r["name"] for r in brute.load(root, "registered_models")}
+    ok = brute.resolved_run_ids(root)
+    runs = brute.latest(brute.load(root, "runs"), ["run_id"])
+    signed = {k for k, d in brute.model_descriptors(root).items()
+              if d["signature_inputs"] is not None}
+    expected = {}
+    for (name, version), v in brute.latest(brute.load(root, "model_versions"),
+                                           ["name", "version"]).items():
+        if name not in names or v["current_stage"] != "Production":
+            continue
+        rid = v["run_id"]
+        has_id = bool(rid)
+        resolved = has_id and rid in ok
+        tags = brute.as_map(runs[(rid,)]["tags"]) if resolved else {}
+        flags = (not has_id, has_id and not resolved,
+                 resolved and not tags.get("mlflow.source.git.commit"),
+                 has_id and rid not in signed,
+                 resolved and not (runs[(rid,)]["dataset_inputs"] or [])
+                 and not tags.get("mlflow.datasets"))
+        if any(flags):
+            expected[(name, version)] = flags
+    got = {(r["model_name"], r["version"]): (r["no_run"], r["run_failed"], r["no_git_commit"],
+                                             r["no_signature"], r["no_dataset"])
+           for r in lineage_jobs.production_lineage_gaps(spark, root).collect()}
+    assert got == expected
