@@ -15,6 +15,7 @@ from regaudit.functions.text import casefolded, error_code, first_code_points, f
 from regaudit.functions.versions import is_py_int, py_int
 from regaudit.operators.current import latest_versions, listed_models
 from regaudit.operators.inventory import missing_run_message
+from regaudit.operators.ordered import previous_in_group
 from regaudit.operators.versions import (failed_listings, failed_runs, listed_versions,
                                          usable_versions)
 
@@ -285,3 +286,21 @@ def source_validation(models: DataFrame, versions: DataFrame, runs: DataFrame,
         out = out.unionByName(p)
     return out
 
+
+
+def version_stage_history(versions: DataFrame) -> DataFrame:
+    """Stage changes of each model version across its landed snapshots.
+
+    One row per snapshot whose ``current_stage`` differs (NULL-safe) from the
+    version's previous snapshot by ``fetched_at``: the landing time and the
+    stages before and after. The first snapshot of a version is not a change.
+    Ordering uses ranks within each version, so a version landed very often
+    is still spread over many tasks.
+    """
+    snaps = versions.select("name", "version", "fetched_at", "current_stage").distinct()
+    prev = previous_in_group(snaps, ["name", "version"], "fetched_at",
+                             {"current_stage": "from_stage", "fetched_at": "_prev_at"})
+    return prev.where(F.col("_prev_at").isNotNull()
+                      & ~F.col("from_stage").eqNullSafe(F.col("current_stage"))).select(
+        F.col("name").alias("model_name"), "version", "fetched_at", "from_stage",
+        F.col("current_stage").alias("to_stage"))

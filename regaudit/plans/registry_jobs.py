@@ -159,3 +159,8 @@ def source_validation(spark: SparkSession, root: str) -> DataFrame:
     L = Landing(spark, root, verify=True)
     return rr.source_validation(L.registered_models, L.model_versions, L.runs, L.experiments,
                                 L.artifacts, L.fetch_errors)
+
+
+def version_stage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stage changes of every model version across its landed snapshots."""
+    return rr.version_stage_history(Landing(spark, root).model_versions)

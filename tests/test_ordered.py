@@ -44,3 +44,26 @@ def test_median(spark):
     for g in {g for g, v in rows if v is not None}:
         assert got[g] == statistics.median([v for gg, v in rows if gg == g and v is not None])
     assert "nulls" not in got
+
+
+def test_version_stage_history(spark):
+    from datetime import datetime, timezone
+
+    from regaudit.operators.registry_reports import version_stage_history
+    from regaudit.sources.schemas import LANDED
+
+    def snap(name, version, day, stage):
+        row = {"name": name, "version": version, "list_pos": 0, "creation_timestamp": 1,
+               "current_stage": stage, "fetched_at": datetime(2026, 1, day, tzinfo=timezone.utc)}
+        return tuple(row.get(f.name) for f in LANDED["model_versions"].fields)
+
+    # made-up snapshots: m/1 goes Staging -> Production -> Archived, m/2 never changes
+    rows = [snap("m", "1", 1, "Staging"), snap("m", "1", 2, "Staging"),
+            snap("m", "1", 3, "Production"), snap("m", "1", 3, "Production"),
+            snap("m", "1", 5, "Archived"), snap("m", "2", 1, None), snap("m", "2", 4, None),
+            snap("m", "3", 1, None), snap("m", "3", 2, "None")]
+    df = spark.createDataFrame(rows, LANDED["model_versions"])
+    got = sorted((r["version"], r["fetched_at"].day, r["from_stage"], r["to_stage"])
+                 for r in version_stage_history(df).collect())
+    assert got == [("1", 3, "Staging", "Production"), ("1", 5, "Production", "Archived"),
+                   ("3", 2, None, "None")]
