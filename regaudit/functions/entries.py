@@ -47,12 +47,3 @@ def has_entry(entries, key: str) -> Column:
     """Whether the list holds an entry with ``key`` (never NULL)."""
     return F.exists(F.coalesce(_as_col(entries), F.array()), lambda e: e["key"] == F.lit(key))
 
-
-def map_value(m: Column, key: str) -> Column:
-    """``m[key]``: NULL for an absent key, the stored value otherwise."""
-    return m.getItem(key)
-
-
-def map_value_or(m: Column, key: str, default: str) -> Column:
-    """``m.get(key, default)``: the default applies only when the key is absent."""
-    return F.when(F.map_contains_key(m, F.lit(key)), m.getItem(key)).otherwise(F.lit(default))

@@ -36,8 +36,6 @@ RUN_COLUMNS = [
     "run_source_type", "run_git_commit", "run_git_branch", "run_git_repo_url",
     "run_params_json", "run_metrics_json", "run_tags_json",
 ]
-EXPERIMENT_COLUMNS = ["run_experiment_name", "experiment_owner_email", "automl_training_table",
-                      "automl_target_col"]
 
 
 def missing_run_message(run_id) -> F.Column:

@@ -43,8 +43,6 @@ FETCHED = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
-ENTITIES = ("versions", "run", "experiment", "artifact")
-
 # Ship the lookup loop with each task by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

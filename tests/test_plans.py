@@ -66,3 +66,18 @@ def test_every_model_has_a_row_and_versions_are_not_multiplied(spark, sf001):
     assert per_version.where("count > 1").count() == 0
     usable = registry_jobs.version_details(spark, sf001).count()
     assert inv.where("version_run_id IS NOT NULL").count() == usable
+
+
+def test_reason_vocabularies(spark, sf001):
+    from regaudit.operators.lineage import PARSE_FAILURE_REASONS
+    from regaudit.operators.registry_reports import VALIDATION_RULES
+    from regaudit.operators.versions import QUARANTINE_REASONS
+    rules = {(r["table_name"], r["rule"])
+             for r in registry_jobs.source_validation(spark, sf001).collect()}
+    assert rules == set(VALIDATION_RULES)
+    reasons = {r[0] for r in registry_jobs.quarantine_versions(spark, sf001)
+               .select("reason").distinct().collect()}
+    assert reasons <= set(QUARANTINE_REASONS)
+    reasons = {r[0] for r in lineage_jobs.artifact_parse_failures(spark, sf001)
+               .select("reason").distinct().collect()}
+    assert reasons <= set(PARSE_FAILURE_REASONS)

@@ -7,7 +7,6 @@ import json
 import os
 import sys
 import tempfile
-from datetime import datetime, timezone
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
