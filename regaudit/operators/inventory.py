@@ -21,7 +21,8 @@ from regaudit.functions.documents import history_udf
 from regaudit.functions.entries import entries_map
 from regaudit.functions.text import first_code_points, py_repr
 from regaudit.operators.lineage import (FEATURE_STORE_MARK, LINEAGE_COLUMNS,
-                                        feature_tables_json, resolve_columns)
+                                        feature_tables_json, parsed_descriptors, parsed_specs,
+                                        resolve_columns)
 from regaudit.operators.runs import (TAG_DATASETS, TAG_MODEL_HISTORY, attribution_columns,
                                      dataset_inputs_json, detail_columns, experiment_facts,
                                      payload_columns, provenance_columns)
@@ -49,8 +50,9 @@ def run_facts(run_ids: DataFrame, views: RegistryViews) -> DataFrame:
     A run resolves when it is landed and has no recorded lookup failure. Run,
     experiment, history, dataset and tag-derived columns need a resolved run;
     descriptor-derived lineage applies to the run id either way, and the
-    feature spec is read only when the resolved loader goes through the
-    feature store. ``extraction_error`` holds a failure's first 200 characters.
+    feature spec is used only when the resolved loader goes through the
+    feature store. Only the given runs' artifact files are parsed.
+    ``extraction_error`` holds a failure's first 200 characters.
     """
     cur = views.latest_runs.withColumn("tag_map", entries_map("tags"))
     run_cols = cur.select(
@@ -64,8 +66,8 @@ def run_facts(run_ids: DataFrame, views: RegistryViews) -> DataFrame:
     failures = views.run_failures.withColumnRenamed("message", "_failure")
     joined = (run_ids.join(run_cols, "run_id", "left")
               .join(failures, "run_id", "left")
-              .join(views.descriptors, "run_id", "left")
-              .join(views.specs, "run_id", "left"))
+              .join(parsed_descriptors(views.artifacts, run_ids), "run_id", "left")
+              .join(parsed_specs(views.artifacts, run_ids), "run_id", "left"))
     resolved = F.col("_landed").isNotNull() & F.col("_failure").isNull()
     parsed = joined.withColumn("_resolved", resolved).withColumn(
         "_h", history_udf(F.when(F.col("_resolved"), F.col("_history"))))

@@ -29,17 +29,22 @@ def parse_parallelism(spark) -> int:
                int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def artifact_files(artifacts: DataFrame, path: str) -> DataFrame:
-    """``run_id`` and ``content`` of the files at exactly ``path``, one per run.
+def artifact_files(artifacts: DataFrame, path: str,
+                   run_ids: DataFrame | None = None) -> DataFrame:
+    """``run_id`` and ``content`` of the files at exactly ``path``, one per run,
+    optionally only for the given ``run_ids``.
 
     The files are hash-partitioned by run id into at least one partition per
     core before the latest copy is kept, so the parse that follows runs on
     every core; the explicit partition count keeps adaptive execution from
-    merging this CPU-bound stage into a few tasks.
+    merging this CPU-bound stage into a few tasks. The run-id filter joins on
+    that same partitioning, so only the (small) id side moves.
     """
     files = artifacts.where(F.col("path") == F.lit(path)).select("run_id", "content",
                                                                  "fetched_at")
     spread = files.repartition(parse_parallelism(files.sparkSession), "run_id")
+    if run_ids is not None:
+        spread = spread.join(run_ids.select("run_id"), "run_id", "left_semi")
     return latest_rows(spread, ["run_id"]).select("run_id", "content")
 
 
@@ -54,9 +59,9 @@ def model_artifact_files(artifacts: DataFrame) -> DataFrame:
         .alias("feature_spec"))
 
 
-def parsed_descriptors(artifacts: DataFrame) -> DataFrame:
+def parsed_descriptors(artifacts: DataFrame, run_ids: DataFrame | None = None) -> DataFrame:
     """Per run with a descriptor file: ``run_id`` and the parsed struct ``d``."""
-    return artifact_files(artifacts, DESCRIPTOR_PATH) \
+    return artifact_files(artifacts, DESCRIPTOR_PATH, run_ids) \
         .select("run_id", descriptor_udf("content").alias("d"))
 
 
@@ -67,9 +72,9 @@ def model_descriptors(artifacts: DataFrame) -> DataFrame:
         "d.loader_ok", "d.loader_module")
 
 
-def parsed_specs(artifacts: DataFrame) -> DataFrame:
+def parsed_specs(artifacts: DataFrame, run_ids: DataFrame | None = None) -> DataFrame:
     """Per run with a feature-spec file: ``run_id`` and the parsed struct ``s``."""
-    return artifact_files(artifacts, FEATURE_SPEC_PATH) \
+    return artifact_files(artifacts, FEATURE_SPEC_PATH, run_ids) \
         .select("run_id", feature_spec_udf("content").alias("s"))
 
 
