@@ -154,3 +154,11 @@ def experiment_context(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     return r.join(experiment_facts(experiments), "experiment_id", "left").select(
         "run_id", F.col("experiment_id").alias("run_experiment_id"), "run_experiment_name",
         "experiment_owner_email", "automl_training_table", "automl_target_col")
+
+
+def run_details(runs: DataFrame) -> DataFrame:
+    """Per run: experiment id, artifact URI, name, status, user, start and end
+    time and lifecycle stage of its latest snapshot."""
+    r = latest_runs(runs, ["experiment_id", "artifact_uri", "run_name", "status", "user_id",
+                           "start_time", "end_time", "lifecycle_stage"])
+    return r.select("run_id", *detail_columns())

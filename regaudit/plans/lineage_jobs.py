@@ -156,3 +156,8 @@ def lineage_components(spark: SparkSession, root: str) -> DataFrame:
     datasets, tables = lr.lineage_links(L.registered_models, L.model_versions, L.runs,
                                         L.artifacts, L.fetch_errors)
     return graphs.lineage_components(L.registered_models.select("name"), datasets, tables)
+
+
+def scan_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    """The landed artifact files, one row per (run, path)."""
+    return Landing(spark, root, verify=True).artifacts

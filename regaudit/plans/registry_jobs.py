@@ -164,3 +164,24 @@ def source_validation(spark: SparkSession, root: str) -> DataFrame:
 def version_stage_history(spark: SparkSession, root: str) -> DataFrame:
     """Stage changes of every model version across its landed snapshots."""
     return rr.version_stage_history(Landing(spark, root).model_versions)
+
+
+def scan_models(spark: SparkSession, root: str) -> DataFrame:
+    """The model listing as landed: every page's rows, repeats kept."""
+    return Landing(spark, root, verify=True).registered_models
+
+
+def scan_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The version listings as landed, in listing order per model."""
+    return Landing(spark, root, verify=True).model_versions
+
+
+def scan_experiments(spark: SparkSession, root: str) -> DataFrame:
+    """The experiments as landed."""
+    return Landing(spark, root, verify=True).experiments
+
+
+def normalize_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Per current model version, its aliases as a list (empty when absent)."""
+    return cur.current_versions(Landing(spark, root).model_versions) \
+        .select("name", "version", "aliases")

@@ -106,3 +106,13 @@ def runs_without_experiment(spark: SparkSession, root: str) -> DataFrame:
 def run_ancestry_roots(spark: SparkSession, root: str) -> DataFrame:
     """Top-level ancestor, depth and broken-chain flag of every run."""
     return graphs.run_ancestry_roots(Landing(spark, root).runs)
+
+
+def scan_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The run snapshots as landed, with tags, params, metrics and inputs."""
+    return Landing(spark, root, verify=True).runs
+
+
+def run_details(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the eight info fields of its latest snapshot."""
+    return rn.run_details(Landing(spark, root).runs)
