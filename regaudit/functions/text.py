@@ -65,3 +65,10 @@ def error_code(message: Column) -> Column:
 def first_code_points(text: Column, n: int = 200) -> Column:
     """The first ``n`` characters (code points) of a text."""
     return F.substring(text, 1, n)
+
+
+def utc_date(epoch_ms) -> Column:
+    """The UTC calendar date of an epoch-milliseconds time, whatever the
+    session time zone (pure day arithmetic, no time-zone conversion)."""
+    ms = F.col(epoch_ms) if isinstance(epoch_ms, str) else epoch_ms
+    return F.date_from_unix_date(F.floor(ms / F.lit(86400000)).cast("int"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regaudit.functions.text import casefolded, error_code, first_code_points, folded_name
+from regaudit.functions.text import utc_date
 from regaudit.functions.versions import is_py_int, py_int
 from regaudit.operators.current import latest_versions, listed_models
 from regaudit.operators.inventory import missing_run_message
@@ -161,8 +162,8 @@ def versions_by_model_name(versions: DataFrame, name: str) -> DataFrame:
 def registry_growth_monthly(models: DataFrame, versions: DataFrame) -> DataFrame:
     """Versions per creation month and stage, month subtotals and a grand total."""
     v = listed_versions(models, versions, ["creation_timestamp", "current_stage"]) \
-        .select(F.date_format(F.timestamp_millis("creation_timestamp"), "yyyy-MM")
-                .alias("month"), F.col("current_stage").alias("stage"))
+        .select(F.date_format(utc_date("creation_timestamp"), "yyyy-MM").alias("month"),
+                F.col("current_stage").alias("stage"))
     r = v.rollup("month", "stage").agg(F.count(F.lit(1)).alias("versions"),
                                        F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regaudit.functions.entries import entries_map, entry_value, last_entries
+from regaudit.functions.text import utc_date
 from regaudit.operators.current import latest_runs
 from regaudit.operators.runs import (TAG_GIT_COMMIT, TAG_GIT_REPO_URL, TAG_JOB_ID,
                                      provenance_columns)
@@ -120,7 +121,7 @@ def approx_distinct_users(runs: DataFrame, sketch: bool = False, rsd: float = 0.
 def run_status_daily(runs: DataFrame) -> DataFrame:
     """Runs started per UTC day and status, plus one total row per day."""
     r = latest_runs(runs, ["status", "start_time"]).select(
-        F.to_date(F.timestamp_millis("start_time")).alias("day"), "status")
+        utc_date("start_time").alias("day"), "status")
     g = r.rollup("day", "status").agg(F.count(F.lit(1)).alias("runs"),
                                       F.grouping_id().alias("_gid"))
     return g.where(F.col("_gid") < 3).select("day", "status", F.col("runs").cast("bigint"))
