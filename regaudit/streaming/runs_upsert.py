@@ -24,9 +24,16 @@ from regaudit.sources.landing import stream_landed
 COLUMNS = ["run_id", "status", "end_time", "fetched_at"]
 
 
+# Version of the streaming jobs' state layout. A checkpoint only fits the query
+# shape that wrote it, so a change of sources or sinks takes a new default
+# state folder instead of resuming from an incompatible one.
+STATE_LAYOUT = "2"
+
+
 def state_dir_for(spark: SparkSession, job: str, root: str) -> str:
     """Default state folder of a streaming job for one landing root."""
-    return job_dir(spark, job, hashlib.sha1(root.encode("utf-8")).hexdigest()[:16])
+    digest = hashlib.sha1(f"{STATE_LAYOUT}:{root}".encode("utf-8")).hexdigest()[:16]
+    return job_dir(spark, job, digest)
 
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
