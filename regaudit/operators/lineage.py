@@ -112,7 +112,8 @@ def feature_tables_json(s) -> F.Column:
             t.alias("table_name"),
             F.when(first, F.transform(mine, lambda c: c["feature_name"])).otherwise(empty)
             .alias("features"),
-            F.when(first, F.array_distinct(F.flatten(F.transform(mine, lambda c: c["lookup_keys"]))))
+            F.when(first, F.array_distinct(
+                F.flatten(F.transform(mine, lambda c: c["lookup_keys"]))))
             .otherwise(empty).alias("lookup_keys"))
 
     usable = (s.isNotNull() & s["parsed"] & ~s["tables_null"] & ~s["columns_null"]

@@ -27,6 +27,7 @@ _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def nonempty(c) -> F.Column:
+    """Neither NULL nor the empty string."""
     col = F.col(c) if isinstance(c, str) else c
     return col.isNotNull() & (col != "")
 

@@ -70,6 +70,7 @@ def param_sweep_summary(runs: DataFrame) -> DataFrame:
 
 
 def finished_durations(runs: DataFrame) -> DataFrame:
+    """Latest snapshot of finished runs with a valid end: experiment and duration."""
     r = latest_runs(runs, ["experiment_id", "status", "start_time", "end_time"])
     return r.where((F.col("status") == "FINISHED") & F.col("end_time").isNotNull()
                    & (F.col("end_time") >= F.col("start_time"))) \

@@ -32,6 +32,7 @@ TAG_PARENT_RUN = "mlflow.parentRunId"
 
 
 def with_tag_map(runs: DataFrame, source: str = "tags", target: str = "tag_map") -> DataFrame:
+    """Adds the run's tag list as a map (later entry wins)."""
     return runs.withColumn(target, entries_map(source))
 
 
@@ -109,17 +110,20 @@ def datasets_tag_json(m):
 
 
 def run_provenance(runs: DataFrame) -> DataFrame:
+    """Per run: source path with fallback, source type and git fields."""
     r = with_tag_map(latest_runs(runs, ["tags"]))
     return r.select("run_id", *provenance_columns(F.col("tag_map")))
 
 
 def run_attribution(runs: DataFrame) -> DataFrame:
+    """Per run: user, notebook, job, job run and cluster tags."""
     r = with_tag_map(latest_runs(runs, ["tags"]))
     return r.select("run_id", *attribution_columns(F.col("tag_map")))
 
 
 def run_payloads(runs: DataFrame, include_run_params: bool = True,
                  include_run_metrics: bool = True) -> DataFrame:
+    """Per run: params, metrics and tags as JSON objects."""
     cols = ["tags"] + (["params"] if include_run_params else []) \
         + (["metrics"] if include_run_metrics else [])
     r = with_tag_map(latest_runs(runs, cols))
@@ -127,12 +131,14 @@ def run_payloads(runs: DataFrame, include_run_params: bool = True,
 
 
 def run_datasets_tag(runs: DataFrame) -> DataFrame:
+    """Per run: the raw datasets tag, NULL when absent or empty."""
     r = latest_runs(runs, ["tags"])
     return r.select("run_id", F.nullif(entry_value("tags", TAG_DATASETS), F.lit(""))
                     .alias("datasets_tag_json"))
 
 
 def run_dataset_inputs(runs: DataFrame) -> DataFrame:
+    """Per run: logged dataset inputs as JSON."""
     r = latest_runs(runs, ["dataset_inputs"])
     return r.select("run_id", dataset_inputs_json().alias("dataset_inputs_json"))
 

@@ -85,31 +85,37 @@ def run_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_versions_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and stage, the newest version in that stage."""
     L = Landing(spark, root)
     return rr.latest_versions_by_stage(L.registered_models, L.model_versions)
 
 
 def alias_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Each model alias with the version holding it, flagging contested aliases."""
     L = Landing(spark, root)
     return rr.alias_assignments(L.registered_models, L.model_versions)
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed model, how many versions sit in each stage."""
     L = Landing(spark, root)
     return rr.stage_counts(L.registered_models, L.model_versions)
 
 
 def orphan_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of unlisted models, with a listed name that differs only in case."""
     L = Landing(spark, root)
     return rr.orphan_versions(L.registered_models, L.model_versions)
 
 
 def model_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One catalog row per model: latest and production version, counts, errors."""
     L = Landing(spark, root)
     return rr.model_summary(L.registered_models, L.model_versions, L.fetch_errors)
 
 
 def version_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, version numbers missing below its highest version."""
     L = Landing(spark, root)
     return rr.version_gaps(L.registered_models, L.model_versions)
 
@@ -125,10 +131,12 @@ def stale_models(spark: SparkSession, root: str, as_of_ms: int | None = None,
 
 
 def shared_run_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Runs registered as two or more model versions."""
     return rr.shared_run_versions(Landing(spark, root).model_versions)
 
 
 def name_case_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Model names that collide once case, Unicode form and edge spaces are folded."""
     return rr.name_case_collisions(Landing(spark, root).registered_models)
 
 
@@ -141,16 +149,19 @@ def versions_by_model_name(spark: SparkSession, root: str, name: str | None = No
 
 
 def registry_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Versions registered per month and stage with subtotals and a total."""
     L = Landing(spark, root)
     return rr.registry_growth_monthly(L.registered_models, L.model_versions)
 
 
 def pending_run_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Run ids versions need that are neither landed nor recorded as failed."""
     L = Landing(spark, root)
     return rr.pending_run_fetches(L.model_versions, L.runs, L.fetch_errors)
 
 
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded lookup failures by entity and error code."""
     return rr.error_summary(Landing(spark, root).fetch_errors)
 
 

@@ -128,15 +128,18 @@ def land(spark: SparkSession, fetched: DataFrame, out_root: str) -> dict[str, st
 
 
 def version_keys(models: DataFrame) -> DataFrame:
+    """Lookup keys for the version listing of each model."""
     return models.select(F.lit("versions").alias("entity"), F.col("name").alias("key"))
 
 
 def run_keys(versions: DataFrame) -> DataFrame:
+    """Lookup keys for the runs named by versions."""
     return versions.where(F.col("run_id").isNotNull() & (F.col("run_id") != "")) \
         .select(F.lit("run").alias("entity"), F.col("run_id").alias("key"))
 
 
 def artifact_keys(versions: DataFrame, paths: tuple[str, ...]) -> DataFrame:
+    """Lookup keys for the given artifact paths of the runs named by versions."""
     ids = versions.where(F.col("run_id").isNotNull() & (F.col("run_id") != "")) \
         .select("run_id").distinct()
     return ids.select(F.lit("artifact").alias("entity"),
@@ -145,4 +148,5 @@ def artifact_keys(versions: DataFrame, paths: tuple[str, ...]) -> DataFrame:
 
 
 def experiment_keys(runs: DataFrame) -> DataFrame:
+    """Lookup keys for the experiments of landed runs."""
     return runs.select(F.lit("experiment").alias("entity"), F.col("experiment_id").alias("key"))

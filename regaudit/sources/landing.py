@@ -16,6 +16,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a landed table below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
