@@ -86,19 +86,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
 
     ``nodes``: ``node`` (every node, labelled by itself first); ``edges``:
     distinct ``(node, hub)`` pairs. Each round every hub takes the smallest
-    label of its nodes and every node the smallest label of its hubs, until no
-    label changes. Returns ``node`` and ``label`` = smallest node of its
-    component.
+    label of its nodes, every node the smallest label of its hubs, and then
+    the label of its label (pointer jumping: a label is a node of the same
+    component, so this only shortens chains), until no label changes. Path-like
+    components need about log2 of their diameter rounds instead of one per
+    hop. Returns ``node`` and ``label`` = smallest node of its component.
     """
     labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
     edges = _cut(edges.select("node", "hub").distinct())
     for _ in range(max_rounds):
         hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hl"))
         offered = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hl").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"))
-        updated = _cut(updated)
+        proposed = labels.join(offered, "node", "left").select(
+            "node", F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"))
+        jumped = proposed.join(
+            proposed.select(F.col("node").alias("label"), F.col("label").alias("_via")),
+            "label", "left")
+        updated = _cut(jumped.select(
+            "node", F.least(F.col("label"), F.coalesce("_via", F.col("label"))).alias("label"),
+            (F.least(F.col("label"), F.coalesce("_via", F.col("label"))) < F.col("_old"))
+            .alias("_changed")))
         if updated.where(F.col("_changed")).limit(1).count() == 0:
             return updated.drop("_changed")
         labels = updated.drop("_changed")
