@@ -320,3 +320,97 @@ def fold(name):
 
 def finite(x):
     return x is not None and not math.isnan(x) and not math.isinf(x)
+
+
+def inventory(root, host=""):
+    """All inventory rows keyed by (model_name, version_number, version_status)."""
+    models = {k[0]: r["description"] for k, r in latest(load(root, "registered_models"),
+                                                        ["name"]).items()}
+    runs = {k[0]: r for k, r in latest(load(root, "runs"), ["run_id"]).items()}
+    failures = {k[0]: r["message"] for k, r in latest(
+        [dict(r, name=r["key"]) for r in load(root, "fetch_errors") if r["entity"] == "run"],
+        ["name"]).items()}
+    listing = {k[0]: r["message"] for k, r in latest(
+        [dict(r, name=r["key"]) for r in load(root, "fetch_errors") if r["entity"] == "versions"],
+        ["name"]).items()}
+    exps = {r["experiment_id"]: r for r in load(root, "experiments")}
+    desc = model_descriptors(root)
+    res = resolve_flavors_loader(root)
+    ft = feature_tables(root)
+    out = {}
+    for v in usable_versions(root):
+        rid = v["run_id"] or ""
+        row = {"model_description": models[v["name"]] or "", "version_status": v["status"],
+               "version_description": v["description"] or "", "version_source": v["source"] or "",
+               "version_run_id": rid, "version_run_link": v["run_link"] or "",
+               "version_creation_ts": v["creation_timestamp"],
+               "version_last_updated_ts": v["last_updated_timestamp"],
+               "version_current_stage": v["current_stage"],
+               "version_tags": as_map(v["tags"]), "workspace_host": host}
+        resolved = bool(rid) and rid in runs and rid not in failures
+        run = runs.get(rid) if resolved else None
+        tags = as_map(run["tags"]) if run else {}
+        exp = exps.get(run["experiment_id"]) if run else None
+        etags = as_map(exp["tags"]) if exp else {}
+        d = desc.get(rid) if rid else None
+        d_ok = bool(d and d["readable"])
+        flavors, loader = res.get(rid, (None, None)) if rid else (None, None)
+
+        def run_field(name):
+            return run[name] if run else None
+        row.update({
+            "mlflow_user": tags.get("mlflow.user"),
+            "mlflow_notebook_path": tags.get("mlflow.databricks.notebookPath"),
+            "experiment_owner_email": etags.get("mlflow.ownerEmail"),
+            "job_id": tags.get("mlflow.databricks.jobID"),
+            "job_run_id": tags.get("mlflow.databricks.jobRunID"),
+            "cluster_id": tags.get("mlflow.databricks.cluster.id"),
+            "automl_training_table": etags.get("_databricks_automl.table_name"),
+            "automl_target_col": etags.get("_databricks_automl.target_col"),
+            "model_signature_inputs": d["signature_inputs"] if d_ok else None,
+            "model_signature_outputs": d["signature_outputs"] if d_ok else None,
+            "model_flavors": flavors,
+            "feature_tables_json": ft.get(rid) if loader and "feature_store" in loader else None,
+            "dataset_inputs_json": [dict(x) for x in run["dataset_inputs"]]
+            if run and run["dataset_inputs"] else None,
+            "datasets_tag_json": (tags.get("mlflow.datasets") or None) if run else None,
+            "loader_module": loader,
+            "run_experiment_id": run_field("experiment_id"),
+            "run_experiment_name": exp["name"] if exp else None,
+            "run_artifact_uri": run_field("artifact_uri"), "run_name": run_field("run_name"),
+            "run_status": run_field("status"), "run_user_id": run_field("user_id"),
+            "run_start_time": run_field("start_time"), "run_end_time": run_field("end_time"),
+            "run_lifecycle_stage": run_field("lifecycle_stage"),
+            "run_source_notebook_path": (tags["mlflow.source.name"] if "mlflow.source.name" in tags
+                                         else tags.get("mlflow.databricks.notebookPath", ""))
+            if run else None,
+            "run_source_type": tags.get("mlflow.source.type", "") if run else None,
+            "run_git_commit": tags.get("mlflow.source.git.commit", "") if run else None,
+            "run_git_branch": tags.get("mlflow.source.git.branch", "") if run else None,
+            "run_git_repo_url": tags.get("mlflow.source.git.repoURL", "") if run else None,
+            "run_params_json": as_map(run["params"]) if run else None,
+            "run_metrics_json": as_map(run["metrics"]) if run else None,
+            "run_tags_json": tags if run else None,
+            "extraction_error": (failures[rid][:200] if rid in failures
+                                 else None if not rid or rid in runs
+                                 else f"run not found: {rid}"[:200]),
+        })
+        out[(v["name"], v["n"], v["status"])] = row
+    names_with_versions = {r["name"] for r in load(root, "model_versions")}
+    cur = latest(load(root, "model_versions"), ["name", "version"])
+    for name, description in models.items():
+        if name in listing:
+            out[(name, -1, "ERROR")] = {"model_description": description or "",
+                                        "extraction_error": listing[name][:200]}
+            continue
+        bad = sorted((r["list_pos"], r["version"]) for (n, _), r in cur.items()
+                     if n == name and py_int(r["version"]) is None)
+        if bad:
+            out[(name, -1, "ERROR")] = {
+                "model_description": description or "",
+                "extraction_error": ("invalid literal for int() with base 10: "
+                                     + repr(bad[0][1]))[:200]}
+        if name not in names_with_versions:
+            out[(name, 0, "NO_VERSIONS")] = {"model_description": description or "",
+                                             "extraction_error": None}
+    return out

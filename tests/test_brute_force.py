@@ -338,3 +338,34 @@ def test_production_lineage_gaps(spark, folder):
                                              r["no_signature"], r["no_dataset"])
            for r in lineage_jobs.production_lineage_gaps(spark, root).collect()}
     assert got == expected
+
+
+JSON_COLUMNS = {"version_tags", "model_flavors", "feature_tables_json", "dataset_inputs_json",
+                "run_params_json", "run_metrics_json", "run_tags_json"}
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+        return True
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_same(a[k], b[k]) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_full_inventory(spark, folder):
+    root = root_of(folder)
+    expected = brute.inventory(root, host="h")
+    got = inventory_jobs.registry_inventory(spark, root, workspace_host="h",
+                                            extracted_at="t").collect()
+    assert len(got) == len(expected)
+    for r in got:
+        key = (r["model_name"], r["version_number"], r["version_status"])
+        want = expected[key]
+        for col, value in want.items():
+            have = r[col]
+            if col in JSON_COLUMNS and have is not None:
+                have = json.loads(have)
+            assert _same(have, value), (key, col, have, value)
