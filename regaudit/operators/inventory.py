@@ -165,7 +165,7 @@ def registry_inventory(models: DataFrame, versions: DataFrame, runs: DataFrame,
                        include_run_metrics: bool = True) -> DataFrame:
     """The full 47-column inventory over the six landed tables."""
     views = RegistryViews(models, versions, runs, experiments, artifacts, fetch_errors,
-                          include_run_params, include_run_metrics)
+                          include_run_params, include_run_metrics, materialize=True)
     return inventory_from_views(views, workspace_host, extracted_at)
 
 
@@ -175,7 +175,7 @@ def version_metadata(models: DataFrame, versions: DataFrame, runs: DataFrame,
                      include_run_metrics: bool = True) -> DataFrame:
     """Inventory columns 1-46 for every usable model version."""
     views = RegistryViews(models, versions, runs, experiments, artifacts, fetch_errors,
-                          include_run_params, include_run_metrics)
+                          include_run_params, include_run_metrics, materialize=True)
     return version_rows(views, workspace_host)
 
 

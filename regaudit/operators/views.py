@@ -17,6 +17,7 @@ from regaudit.functions.versions import py_int
 from regaudit.operators.current import latest_rows, listed_models
 from regaudit.operators.lineage import parsed_descriptors, parsed_specs
 from regaudit.operators.versions import failed_listings, failed_runs, first_invalid
+from regaudit.session import ensure_checkpoint_dir
 
 VERSION_COLUMNS = ["name", "version", "list_pos", "status", "description", "source", "run_id",
                    "run_link", "creation_timestamp", "last_updated_timestamp", "current_stage",
@@ -27,16 +28,31 @@ RUN_INFO = ["run_id", "experiment_id", "artifact_uri", "run_name", "status", "us
 
 class RegistryViews:
     """Intermediates of one snapshot of the six landed tables (tables a job
-    does not read may be ``None``)."""
+    does not read may be ``None``).
+
+    With ``materialize`` the version-side views that many steps read (the
+    deduplicated listing and the usable versions) are checkpointed once to the
+    shared checkpoint folder: each later use scans those files instead of
+    repeating the deduplicating shuffle, and a lost executor recomputes
+    nothing before the checkpoint.
+    """
 
     def __init__(self, models: DataFrame, versions: DataFrame, runs: DataFrame,
                  experiments: DataFrame | None, artifacts: DataFrame | None,
                  fetch_errors: DataFrame,
-                 include_run_params: bool = True, include_run_metrics: bool = True):
+                 include_run_params: bool = True, include_run_metrics: bool = True,
+                 materialize: bool = False):
         self.models, self.versions, self.runs = models, versions, runs
         self.experiments, self.artifacts, self.fetch_errors = experiments, artifacts, fetch_errors
         self.include_run_params = include_run_params
         self.include_run_metrics = include_run_metrics
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def listed_models(self) -> DataFrame:
@@ -54,7 +70,8 @@ class RegistryViews:
         ``model_description`` and ``version_number``."""
         cur = latest_rows(self.versions.select(*VERSION_COLUMNS), ["name", "version"])
         models = self.listed_models.withColumnRenamed("description", "model_description")
-        return cur.join(models, "name").withColumn("version_number", py_int("version"))
+        return self._keep(cur.join(models, "name")
+                          .withColumn("version_number", py_int("version")))
 
     @cached_property
     def first_invalid(self) -> DataFrame:
@@ -65,12 +82,13 @@ class RegistryViews:
         """Versions the inventory emits, in the shape of :attr:`listed_versions`."""
         failed = self.listing_failures.select("name")
         bad = self.first_invalid.select("name", "first_invalid_pos")
-        return (self.listed_versions.join(failed, "name", "left_anti")
-                .join(bad, "name", "left")
-                .where(F.col("version_number").isNotNull()
-                       & (F.col("first_invalid_pos").isNull()
-                          | (F.col("list_pos") < F.col("first_invalid_pos"))))
-                .drop("first_invalid_pos"))
+        return self._keep(
+            self.listed_versions.join(failed, "name", "left_anti")
+            .join(bad, "name", "left")
+            .where(F.col("version_number").isNotNull()
+                   & (F.col("first_invalid_pos").isNull()
+                      | (F.col("list_pos") < F.col("first_invalid_pos"))))
+            .drop("first_invalid_pos"))
 
     @cached_property
     def latest_runs(self) -> DataFrame:

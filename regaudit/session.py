@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # small coalescing floor keeps CPU-heavy stages (parsing, JSON building) spread
 # over all cores even when their shuffled input is small; for large shuffles
 # the target size (total / parallelism) is far above it and nothing changes.
+# Checkpoints written to cut lineage are removed once no DataFrame uses them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
