@@ -160,7 +160,7 @@ def lineage_inputs(runs: DataFrame, artifacts: DataFrame, fetch_errors: DataFram
     hist = history_latest(runs)
     return (run_ids.join(resolved, "run_id", "left")
             .join(hist, "run_id", "left")
-            .join(parsed_descriptors(artifacts), "run_id", "left")
+            .join(parsed_descriptors(artifacts, run_ids), "run_id", "left")
             .withColumn("resolved", F.coalesce("resolved", F.lit(False)))
             .withColumn("history_flavors",
                         F.when(F.col("resolved"), F.col("history_flavors")))

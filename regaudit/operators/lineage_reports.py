@@ -16,7 +16,9 @@ from regaudit.functions.entries import entry_value
 from regaudit.functions.text import strip_space
 from regaudit.operators.current import OWNER_TAG, latest_runs
 from regaudit.operators.lineage import (FEATURE_STORE_MARK, feature_tables_json,
-                                        model_descriptors, parsed_specs, resolve_flavors_loader)
+                                        lineage_inputs, model_descriptors, parsed_specs,
+                                        referenced_run_ids, resolve_columns,
+                                        resolve_flavors_loader)
 from regaudit.operators.ordered import median_by_group, previous_in_group
 from regaudit.operators.run_reports import metric_value
 from regaudit.operators.runs import TAG_DATASETS, TAG_GIT_COMMIT, experiment_facts
@@ -87,11 +89,17 @@ def signature_coverage(models, versions, artifacts, fetch_errors) -> DataFrame:
                       .alias("signed_share"))
 
 
-def run_feature_tables(versions, runs, artifacts, fetch_errors) -> DataFrame:
-    """Per referenced feature-store run: declared table names and the JSON."""
-    res = resolve_flavors_loader(versions, runs, artifacts, fetch_errors) \
+def run_feature_tables(run_ids, runs, artifacts, fetch_errors) -> DataFrame:
+    """Per given run whose loader goes through the feature store: declared
+    table names and the feature-tables JSON (rows with a NULL JSON dropped).
+
+    Results are per run, so callers pass a cheap superset of the runs they
+    need (the run ids named by the listing) and filter by joining."""
+    x = lineage_inputs(runs, artifacts, fetch_errors, run_ids)
+    res = x.select("run_id", *resolve_columns(F.col("history_flavors"),
+                                              F.col("history_loader"), F.col("d"))) \
         .where(F.coalesce(F.col("loader_module").contains(FEATURE_STORE_MARK), F.lit(False)))
-    return res.join(parsed_specs(artifacts), "run_id").select(
+    return res.join(parsed_specs(artifacts, run_ids), "run_id").select(
         "run_id", F.col("s.tables").alias("tables"),
         feature_tables_json(F.col("s")).alias("feature_tables_json")) \
         .where(F.col("feature_tables_json").isNotNull())
@@ -101,7 +109,7 @@ def feature_table_consumers(models, versions, runs, artifacts, fetch_errors) ->
     """Per feature table: consuming models and versions."""
     v = usable_versions(models, versions, fetch_errors, ["run_id"]) \
         .where(nonempty("run_id")).select("name", "version_number", "run_id")
-    ft = run_feature_tables(versions, runs, artifacts, fetch_errors)
+    ft = run_feature_tables(referenced_run_ids(versions), runs, artifacts, fetch_errors)
     links = v.join(ft, "run_id").select(
         "name", "version_number", F.explode(F.array_distinct("tables")).alias("table_name")) \
         .distinct()
@@ -331,7 +339,7 @@ def lineage_links(models, versions, runs, artifacts, fetch_errors):
                          F.explode("dataset_inputs").alias("d")).select(
         "model_name", F.col("d.name").alias("dataset_name"), F.col("d.digest").alias("digest")) \
         .distinct()
-    ft = run_feature_tables(versions, runs, artifacts, fetch_errors)
+    ft = run_feature_tables(referenced_run_ids(versions), runs, artifacts, fetch_errors)
     tables = vr.select(F.col("name").alias("model_name"), "run_id").join(ft, "run_id") \
         .select("model_name", F.explode("tables").alias("table_name")).distinct()
     return datasets, tables
