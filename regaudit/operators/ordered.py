@@ -9,7 +9,8 @@ group, at most one per partition and group, give each partition's offset
 within the group, and rank = offset + position within the partition.
 
 "Previous row" and "k-th smallest" then become joins on (group, rank), a key
-that is never hot.
+that is never hot. The numbered rows are checkpointed once, so every later
+use sees the same partitioning and ids.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regaudit.session import ensure_checkpoint_dir
+
 _ID_BITS = 33
 
 
@@ -29,6 +32,11 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[str],
         .sortWithinPartitions(*group, *order) \
         .withColumn("_row_id", F.monotonically_increasing_id())
     numbered = numbered.withColumn("_part", F.shiftright("_row_id", _ID_BITS))
+    # Range bounds come from sampling and row ids from arrival order, so two
+    # computations of ``numbered`` could disagree; it is written once and both
+    # the counts and the ranks read that copy.
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
     counts = numbered.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_row_id").alias("_first_id"))
     before = Window.partitionBy(*group).orderBy("_part") \
