@@ -213,9 +213,12 @@ def share_ranks(df: DataFrame, path: str | None = None) -> str:
     return os.path.basename(path)
 
 
-def encode(texts: DataFrame, ranks: str | None = None, offsets: bool = True) -> DataFrame:
+def encode(texts: DataFrame, ranks: str | None = None, offsets: bool = True,
+           keep_text: bool = False) -> DataFrame:
     """Token ids of every text: ``doc_id``, ``ids`` and, unless switched off, ``ends``.
 
+    With ``keep_text`` the text comes last.
+
     ``ends`` holds the character of the text at which each token ends; a token that
     ends inside a character counts that character. Null and empty texts have no
     tokens. Special tokens are not recognised: their strings are ordinary text.
@@ -229,12 +232,15 @@ def encode(texts: DataFrame, ranks: str | None = None, offsets: bool = True) ->
             lengths = pc.binary_length(column).to_numpy()
             for a, b in slices(lengths, 1 << 22):
                 ids, ends = encoder.encode(column.slice(a, b - a).to_pylist(), offsets)
-                columns = {"doc_id": batch.column(0).slice(a, b - a), "ids": ids}
-                yield pa.RecordBatch.from_pydict(columns | ({"ends": ends} if offsets else {}))
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": batch.column(0).slice(a, b - a), "ids": ids}
+                    | ({"ends": ends} if offsets else {})
+                    | ({"text": batch.column(1).slice(a, b - a)} if keep_text else {}))
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select("doc_id", "text").mapInArrow(
-        encoded, f"doc_id {kind}, ids array<int>" + ", ends array<int>" * offsets)
+        encoded, f"doc_id {kind}, ids array<int>" + ", ends array<int>" * offsets
+        + ", text string" * keep_text)
 
 
 def decode(ids: Column, ranks_name: str) -> Column:

@@ -20,9 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Letters, digits and everything beyond ASCII, after lower-casing A-Z.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Words are digits, letters and everything beyond ASCII; A-Z become lower case.
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+BETWEEN = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,9 @@ TEMPLATES = (
 
 def words_of(text: Column) -> Column:
     """The lower-cased words of a text; a null text has none."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER),
-                                F.lit(WORD), F.lit(0))
+    plain = F.translate(F.coalesce(text, F.lit("")), UPPER + BETWEEN,
+                        UPPER.lower() + " " * len(BETWEEN))
+    return F.array_remove(F.split(plain, " +"), "")
 
 
 def word_weights(texts: DataFrame, templates: tuple[Template, ...]) -> dict[str, float]:

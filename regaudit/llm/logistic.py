@@ -19,10 +19,11 @@ class Model:
     classes: list[str]
     weights: np.ndarray  # features x classes
     temperature: float = 1.0
+    prior: np.ndarray | float = 0.0  # log odds to add, where classes are rarer than in training
 
     def probabilities(self, example: Example) -> np.ndarray:
         features, values = example
-        return softmax(values @ self.weights[features] / self.temperature)
+        return softmax(values @ self.weights[features] / self.temperature + self.prior)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
