@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from regaudit.functions.entries import entry_value
 from regaudit.operators.current import latest_runs
 from regaudit.operators.runs import TAG_PARENT_RUN
-from regaudit.session import ensure_checkpoint_dir
+from regaudit.session import discard, ensure_checkpoint_dir, saved
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -80,21 +80,20 @@ def run_ancestry_roots(runs: DataFrame, max_rounds: int | None = None) -> DataFr
         (cyclic | F.col("broken")).alias("broken_chain"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Components of a bipartite graph by min-label propagation.
 
     ``nodes``: ``node`` (every node, labelled by itself first); ``edges``:
-    distinct ``(node, hub)`` pairs. Each round every hub takes the smallest
-    label of its nodes, every node the smallest label of its hubs, and then
-    the label of its label (pointer jumping: a label is a node of the same
-    component, so this only shortens chains), until no label changes. Path-like
-    components need about log2 of their diameter rounds instead of one per
-    hop. Returns ``node`` and ``label`` = smallest node of its component.
+    ``(node, hub)`` pairs. Each round every hub takes the smallest label of its
+    nodes, every node the smallest label of its hubs, and then the label of its
+    label (pointer jumping: a label is a node of the same component, so this only
+    shortens chains). Rounds go on until no label changes. Path-like components
+    need about log2 of their diameter rounds instead of one per hop. Returns
+    ``node`` and ``label`` = smallest node of its component.
     """
-    labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    edges = _cut(edges.select("node", "hub").distinct())
-    for _ in range(max_rounds):
+    edges = saved(edges.select("node", "hub").distinct(), "components")
+    labels = saved(nodes.select("node", F.col("node").alias("label")).distinct(), "components")
+    while True:
         hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hl"))
         offered = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hl").alias("offer"))
         proposed = labels.join(offered, "node", "left").select(
@@ -103,14 +102,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
         jumped = proposed.join(
             proposed.select(F.col("node").alias("label"), F.col("label").alias("_via")),
             "label", "left")
-        updated = _cut(jumped.select(
-            "node", F.least(F.col("label"), F.coalesce("_via", F.col("label"))).alias("label"),
-            (F.least(F.col("label"), F.coalesce("_via", F.col("label"))) < F.col("_old"))
-            .alias("_changed")))
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
+        best = F.least(F.col("label"), F.coalesce("_via", F.col("label")))
+        updated = saved(jumped.select("node", best.alias("label"),
+                                      (best < F.col("_old")).alias("_changed")), "components")
+        discard(labels)
+        if updated.where("_changed").isEmpty():
+            discard(edges)
             return updated.drop("_changed")
-        labels = updated.drop("_changed")
-    return labels
+        labels = updated.select("node", "label")
+        labels.saved_at = updated.saved_at
 
 
 def lineage_components(model_names: DataFrame, dataset_links: DataFrame,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew-join
 # splitting and partition coalescing, Arrow for pandas UDFs, no web UI. The
@@ -67,6 +67,27 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def saved(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written once to a new folder in shared storage and read back.
+
+    Cuts the plan like a checkpoint, survives lost executors, and gives later joins
+    the true size of the rows. The files stay until :func:`discard` or the owner of the
+    checkpoint folder removes them.
+    """
+    path = fresh_dir(df.sparkSession, *parts)
+    df.write.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    back.saved_at = path
+    return back
+
+
+def discard(df: DataFrame) -> None:
+    """Removes the files of a DataFrame that :func:`saved` returned; it can't be read again."""
+    jvm = df.sparkSession._jvm
+    path = jvm.org.apache.hadoop.fs.Path(df.saved_at)
+    path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``SparkContext.setCheckpointDir`` agree with ``spark.checkpoint.dir``."""
     if not spark.sparkContext.getCheckpointDir():
@@ -79,4 +100,5 @@ def local_path(uri: str) -> str:
 
 
 __all__ = ["RECOMMENDED_CONF", "build_session", "shared_dir", "job_dir", "fresh_dir",
+           "saved", "discard",
            "ensure_checkpoint_dir", "local_path"]
