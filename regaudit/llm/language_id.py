@@ -99,7 +99,7 @@ def learn_languages(texts: DataFrame, sample: int = SAMPLE) -> tuple[Model, np.n
                         "values": pa.list_(pa.float32())}))
 
     rows = usable.join(chosen.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi") \
-        .select("text", "lang", "doc_id").orderBy(order, "doc_id").select("text", "lang") \
+        .select("text", "lang", "doc_id").orderBy(F.xxhash64("doc_id", F.lit("shuffled")), "doc_id").select("text", "lang") \
         .mapInArrow(counted, "lang string, features array<int>, values array<float>").toArrow()
     examples = [(f.values.to_numpy(), v.values.to_numpy().astype(float))
                 for f, v in zip(rows["features"], rows["values"])]

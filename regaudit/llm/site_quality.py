@@ -61,7 +61,7 @@ def learn_quality(texts: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
                 [f for f, _ in examples_of(batch.column(0))], pa.list_(pa.int32()))], ["kind", "features"])
 
     rows = texts.select("doc_id", "text").join(chosen.select("doc_id", "kind"), "doc_id") \
-        .orderBy(order, "kind").select("text", "kind") \
+        .orderBy(F.xxhash64("doc_id", F.lit("shuffled")), "kind").select("text", "kind") \
         .mapInArrow(counted, "kind string, features array<int>").toArrow()
     if not rows.num_rows:
         return None
