@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regaudit.llm.tokens import mix, text_slices, token_hashes
@@ -98,24 +98,44 @@ def _outlines(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """(doc_id, start, h1, h2) of all windows whose symbol is among the text's ``shared``."""
+    """(doc_id, start, n, known, h1, h2): windows whose symbol is among the text's ``shared``.
+
+    Of windows that are equal within a batch only those of the smallest doc_id go on with
+    their hash. The others are ``known`` to repeat; ``n`` of them in a row make one row.
+    A passage in a large part of all texts thus sends few rows to any one task.
+    """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            docs, starts, h1, h2 = [], [], [], []
             for i, words in enumerate(text_words(batch.column(1))):
-                shared = batch.column(2)[i].values.to_numpy()
-                starts = np.flatnonzero(np.isin(window_symbols(words, size).view(np.int64), shared))
-                h1, h2 = window_hashes(words, starts, size)
-                yield pa.RecordBatch.from_arrays([
-                    pa.repeat(batch.column(0)[i], len(starts)), pa.array(starts.astype(np.int32)),
-                    pa.array(h1), pa.array(h2)], ["doc_id", "start", "h1", "h2"])
+                at = np.flatnonzero(np.isin(window_symbols(words, size).view(np.int64),
+                                            batch.column(2)[i].values.to_numpy()))
+                for column, values in zip((docs, starts, h1, h2), (
+                        np.full(len(at), batch.column(0)[i].as_py()), at, *window_hashes(words, at, size))):
+                    column.append(values)
+            if not docs:
+                continue
+            docs, starts, h1, h2 = map(np.concatenate, (docs, starts, h1, h2))
+            order = np.lexsort((docs, h2, h1))
+            new = np.append(True, (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0))[:len(order)]
+            known = np.empty(len(docs), bool)
+            known[order] = docs[order] > docs[order][new][np.cumsum(new) - 1]
+            follows = known[1:] & known[:-1] & (docs[1:] == docs[:-1]) & (np.diff(starts) == 1)
+            begin = np.flatnonzero(~np.append(False, follows)[:len(docs)])
+            h1[known], h2[known] = mix(np.flatnonzero(known).astype(np.uint64)).view(np.int64), 0
+            yield pa.RecordBatch.from_arrays([
+                pa.array(docs[begin]), pa.array(starts[begin].astype(np.int32)),
+                pa.array(np.diff(np.append(begin, len(docs))).astype(np.int32)), pa.array(known[begin]),
+                pa.array(h1[begin]), pa.array(h2[begin])], ["doc_id", "start", "n", "known", "h1", "h2"])
 
     return texts.select("doc_id", "text", "shared").mapInArrow(
-        hashed, "doc_id long, start int, h1 long, h2 int")
+        hashed, "doc_id long, start int, n int, known boolean, h1 long, h2 int")
 
 
 def repeated_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     """(doc_id, starts, copy): windows that also start in a document with a smaller doc_id.
 
+    ``starts`` holds (start, n): the first of ``n`` such windows in a row.
     ``copy`` marks texts whose words all equal those of such a document; ``starts`` is
     null for them.
     """
@@ -127,13 +147,10 @@ def repeated_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     several = own.groupBy("symbol").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")) \
         .where("a < b").select("symbol")
     shared = own.join(several, "symbol").groupBy("doc_id").agg(F.collect_list("symbol").alias("shared"))
-    windows = saved(_windows(texts.join(shared, "doc_id"), size), "repeats")
-    # A passage that many texts hold is combined before the shuffle, and large keys of
-    # the join are split, so it does not end up in one task.
-    first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
-        .where("first < last").select("h1", "h2", "first")
-    later = windows.join(first, ["h1", "h2"]).where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts")) \
+    first = F.min(F.when(~F.col("known"), F.col("doc_id"))).over(Window.partitionBy("h1", "h2"))
+    later = _windows(texts.join(shared, "doc_id"), size).withColumn("first", first) \
+        .where("known or doc_id > first")
+    return later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("starts")) \
         .withColumn("copy", F.lit(False)) \
         .unionByName(copies.distinct().withColumn("copy", F.lit(True)), allowMissingColumns=True)
 
@@ -157,9 +174,9 @@ def remove_repeats(texts: DataFrame, size: int = WINDOW) -> DataFrame:
                 words = (text.as_py() or "").encode().split()
                 covered = np.zeros(len(words) + 1, np.int64)
                 if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    covered[at] += 1
-                    np.subtract.at(covered, at + size, 1)
+                    at, n = (starts.values.field(i).to_numpy() for i in (0, 1))
+                    np.add.at(covered, at, 1)
+                    np.subtract.at(covered, at + n - 1 + size, 1)
                 gone = np.cumsum(covered)[:-1] > 0 if not copy.as_py() else np.ones(len(words), bool)
                 counts.append(len(words))
                 removed.append(int(gone.sum()))
