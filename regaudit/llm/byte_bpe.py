@@ -123,7 +123,7 @@ class Encoder:
     first of them; beyond ``MEMORY`` pieces the others are forgotten.
     """
 
-    MEMORY = 1_000_000
+    MEMORY = 400_000
 
     def __init__(self, tokens: list[bytes]):
         self.tokenizer = build_tokenizer(tokens)
@@ -230,7 +230,7 @@ def encode(texts: DataFrame, ranks: str | None = None, offsets: bool = True,
         for batch in batches:
             column = batch.column(1).fill_null("")
             lengths = pc.binary_length(column).to_numpy()
-            for a, b in slices(lengths, 1 << 22):
+            for a, b in slices(lengths, 1 << 20):
                 ids, ends = encoder.encode(column.slice(a, b - a).to_pylist(), offsets)
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": batch.column(0).slice(a, b - a), "ids": ids}
@@ -251,10 +251,15 @@ def decode(ids: Column, ranks_name: str) -> Column:
     """
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
-        tokens = _encoder(ranks_name).tokens
-        return pa.array([None if x is None else b"".join(tokens[x]) for x in (
-            v if v is None else np.asarray(v, dtype=np.int64) for v in column.to_pylist())],
-            pa.binary())
+        encoder, found = _encoder(ranks_name), []
+        for at in range(0, len(column), 256):  # few tokens in memory at once
+            part = column.slice(at, 256)
+            ids, counts = part.flatten().to_numpy(), pc.list_value_length(part).fill_null(0).to_numpy()
+            whole = b"".join(encoder.tokens[ids])
+            ends = np.concatenate([[0], np.cumsum(encoder.sizes[ids])])[np.cumsum(counts)].tolist()
+            found += [whole[a:b] if valid else None for a, b, valid in zip(
+                [0, *ends], ends, part.is_valid().to_pylist())]
+        return pa.array(found, pa.binary())
 
     return decoded(ids)
 
