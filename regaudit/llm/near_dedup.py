@@ -90,7 +90,10 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
 
 
 def postings(signed: DataFrame) -> DataFrame:
-    """(list, doc_id): posting lists, long ones cut by a second coordinate."""
+    """(list, doc_id, at): posting lists, long ones cut by a second coordinate.
+
+    ``at`` is the first coordinate in which the texts of a list agree.
+    """
     prefix = COORDINATES - MATCHES + 1
     entry = lambda x, i: F.struct(i.alias("at"), F.xxhash64(i, x).alias("list"))
     first = signed.select("doc_id", "signature", F.explode(F.slice(F.transform(
@@ -100,18 +103,21 @@ def postings(signed: DataFrame) -> DataFrame:
     # The next coordinate in which such texts agree lies within one more than the prefix.
     long = first.join(sizes.where(f"count > {LONG_LIST}"), "list", "left_semi") \
         .join(signed.select("doc_id", "signature"), "doc_id") \
-        .select("doc_id", F.explode(F.transform(
+        .select("doc_id", "at", F.explode(F.transform(
             F.slice("signature", F.col("at") + 2, F.lit(prefix) - F.col("at")),
             lambda x, i: F.xxhash64("list", i, x))).alias("list"))
-    return short.select("list", "doc_id").unionByName(long.select("list", "doc_id"))
+    return short.select("list", "doc_id", "at").unionByName(long)
 
 
 def _candidates(group: pa.Table) -> pa.Table:
     own = np.stack(group["signature"].to_numpy())
-    agree = np.zeros((len(own), len(own)), np.uint8)
+    agree, at = np.zeros((len(own), len(own)), np.uint8), group["at"][0].as_py()
     for column in own.T:
         agree += column[:, None] == column[None, :]
-    return _linked(group, (agree >= MATCHES) & compared(group["own"].to_numpy()))
+    links = (agree >= MATCHES) & compared(group["own"].to_numpy())
+    for column in own.T[:at]:  # a pair that agrees earlier is linked in an earlier list
+        links &= column[:, None] != column[None, :]
+    return _linked(group, links)
 
 
 def _linked(group: pa.Table, links: np.ndarray) -> pa.Table:
@@ -153,7 +159,7 @@ def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         F.min("doc_id").alias("first"), F.first("signature").alias("signature")), "sets")
     one = first.select(F.col("first").alias("doc_id"), "signature")
     lists = pair_blocks(postings(one).withColumn("one", F.lit(1)), ["list"], "doc_id", "one", BLOCK)
-    candidates = lists.select("doc_id", "list", "own", "left", "right").join(one, "doc_id") \
+    candidates = lists.select("doc_id", "list", "at", "own", "left", "right").join(one, "doc_id") \
         .groupBy("list", "left", "right").applyInArrow(_candidates, "node long, hub long")
     candidates = saved(candidates.distinct(), "candidates")
     groups = connected_components(candidates.select("node"), candidates)
