@@ -9,7 +9,7 @@ depth of a chain or the size of a component held in one place:
   model-resource graph, each round a partially aggregated ``groupBy``, so a
   resource shared by a large share of versions is combined map-side.
 
-Each round's state is checkpointed to the shared checkpoint folder, which cuts
+Each round's state is written to the shared checkpoint folder and read back, which cuts
 the lineage and lets a lost executor recompute only the current round. The
 driver only ever reads one count per round.
 """
@@ -24,12 +24,7 @@ from pyspark.sql import functions as F
 from regaudit.functions.entries import entry_value
 from regaudit.operators.current import latest_runs
 from regaudit.operators.runs import TAG_PARENT_RUN
-from regaudit.session import discard, ensure_checkpoint_dir, saved
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from regaudit.session import discard, saved
 
 
 def run_parents(runs: DataFrame) -> DataFrame:
@@ -39,7 +34,7 @@ def run_parents(runs: DataFrame) -> DataFrame:
                     .alias("parent"))
 
 
-def run_ancestry_roots(runs: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def run_ancestry_roots(runs: DataFrame) -> DataFrame:
     """Per run: its top-level ancestor, the hops to it and whether the chain
     is broken (a parent id absent from the runs) or cyclic (NULL root/depth).
 
@@ -56,12 +51,12 @@ def run_ancestry_roots(runs: DataFrame, max_rounds: int | None = None) -> DataFr
         F.when(F.col("parent").isNull() | F.col("_known").isNull(), F.col("run_id"))
         .otherwise(F.col("parent")).alias("target"),
         F.when(F.col("parent").isNull() | F.col("_known").isNull(), F.lit(0))
-        .otherwise(F.lit(1)).alias("hops"),
+        .otherwise(F.lit(1)).cast("bigint").alias("hops"),
         (F.col("parent").isNull() | F.col("_known").isNull()).alias("done"),
         (F.col("parent").isNotNull() & F.col("_known").isNull()).alias("broken"))
-    state = _cut(start)
+    state = saved(start, "ancestry")
     total = state.count()
-    rounds = max_rounds if max_rounds is not None else math.ceil(math.log2(max(total, 2))) + 2
+    rounds = math.ceil(math.log2(max(total, 2))) + 2
     for _ in range(rounds):
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
@@ -71,7 +66,8 @@ def run_ancestry_roots(runs: DataFrame, max_rounds: int | None = None) -> DataFr
         open_ = state.where(~F.col("done")).join(nxt, "target").select(
             "run_id", F.col("t2").alias("target"), (F.col("hops") + F.col("h2")).alias("hops"),
             F.col("d2").alias("done"), F.col("b2").alias("broken"))
-        state = _cut(state.where(F.col("done")).unionByName(open_))
+        before, state = state, saved(state.where(F.col("done")).unionByName(open_), "ancestry")
+        discard(before)
     cyclic = ~F.col("done")
     return state.select(
         "run_id",

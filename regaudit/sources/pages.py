@@ -42,7 +42,8 @@ VERSION_PAGE = T.StructType([
     T.StructField("next_page_token", T.StringType()),
 ])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# A page that can't be read stops the job: its entries would be missing without a sign.
+JSON_OPTIONS = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
 
 def read_model_pages(spark: SparkSession, path: str) -> DataFrame:
