@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from regaudit.sources.schemas import MODEL_VERSIONS, REGISTERED_MODELS
 
-PAGE_SIZE_DEFAULT = 100
 
 
 def _entry_schema(table: T.StructType) -> T.StructType:
@@ -53,17 +52,16 @@ def read_model_pages(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in REGISTERED_MODELS.fields])
 
 
-def read_version_pages(spark: SparkSession, path: str,
-                       page_size: int = PAGE_SIZE_DEFAULT) -> DataFrame:
+def read_version_pages(spark: SparkSession, path: str) -> DataFrame:
     """Landed version-listing pages as ``model_versions`` rows.
 
-    ``list_pos`` = page * page_size + position within the page, so the order of
-    a model's versions follows the listing across pages.
+    ``list_pos`` orders a model's versions as listed, whatever the length of its pages:
+    the page is in the upper 32 bits, the position within the page in the lower ones.
     """
     pages = spark.read.schema(VERSION_PAGE).options(**JSON_OPTIONS).json(path)
     rows = pages.select("page", "fetched_at",
                         F.posexplode("model_versions").alias("pos", "v")) \
         .select("*", "v.*").drop("v")
-    rows = rows.withColumn("list_pos", F.col("page") * F.lit(page_size) + F.col("pos"))
+    rows = rows.withColumn("list_pos", F.shiftleft("page", 32) + F.col("pos"))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_VERSIONS.fields])
 

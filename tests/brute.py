@@ -105,53 +105,37 @@ def spec_parts(content):
     reason, doc = read_yaml(content)
     if reason or not isinstance(doc, dict):
         return None
-    tabs = doc.get("input_tables", [])
-    cols = doc.get("input_columns", [])
-    tables = [text(k) for e in tabs if isinstance(e, dict) for k in e] if isinstance(tabs, list) else []
-    columns = []
-    if isinstance(cols, list):
-        for e in cols:
-            if not isinstance(e, dict):
-                continue
-            for name, info in e.items():
-                if isinstance(info, dict) and info.get("source") == "feature_store":
-                    lk = info.get("lookup_key", [])
-                    if "lookup_key" not in info:
-                        keys = []
-                    elif isinstance(lk, str):
-                        keys = list(lk)
-                    elif isinstance(lk, list):
-                        keys = [text(k) for k in lk]
-                    else:
-                        keys = None
-                    columns.append({"column_name": text(name),
-                                    "table_name": text(info.get("table_name", "")),
-                                    "feature_name": text(info["feature_name"])
-                                    if "feature_name" in info else text(name),
-                                    "lookup_keys": keys})
-    nulls = ("input_tables" in doc and tabs is None) or ("input_columns" in doc and cols is None)
-    return tables, columns, not nulls
+
+    def pairs(section):
+        """(key, value) of every mapping listed in a section."""
+        listed = doc.get(section)
+        return [p for e in listed if isinstance(e, dict) for p in e.items()] \
+            if isinstance(listed, list) else []
+
+    def keys(about):
+        found = about.get("lookup_key", [])
+        return [text(k) for k in found] if isinstance(found, (str, list)) else None
+
+    columns = [{"column_name": text(n), "table_name": text(about.get("table_name", "")),
+                "feature_name": text(about.get("feature_name", n)), "lookup_keys": keys(about)}
+               for n, about in pairs("input_columns")
+               if isinstance(about, dict) and about.get("source") == "feature_store"]
+    usable = all(doc.get(section, "absent") is not None for section in ("input_tables", "input_columns"))
+    return [text(name) for name, _ in pairs("input_tables")], columns, usable
 
 
 def feature_tables_of(content):
-    parts = spec_parts(content)
-    if parts is None:
-        return None
-    tables, columns, usable = parts
+    """Columns grouped by table; a table declared again stays empty the second time."""
+    tables, columns, usable = spec_parts(content) or ([], [], False)
     if not usable or not tables:
         return None
-    out = [{"table_name": t, "features": [], "lookup_keys": []} for t in tables]
-    for c in columns:
-        for ft in out:
-            if ft["table_name"] == c["table_name"]:
-                if c["lookup_keys"] is None:
-                    return None
-                ft["features"].append(c["feature_name"])
-                for k in c["lookup_keys"]:
-                    if k not in ft["lookup_keys"]:
-                        ft["lookup_keys"].append(k)
-                break
-    return out
+    own = {t: [c for c in columns if c["table_name"] == t] for t in tables}
+    if any(c["lookup_keys"] is None for group in own.values() for c in group):
+        return None
+    groups = [own.pop(t, []) for t in tables]
+    return [{"table_name": t, "features": [c["feature_name"] for c in group],
+             "lookup_keys": list(dict.fromkeys(k for c in group for k in c["lookup_keys"]))}
+            for t, group in zip(tables, groups)]
 
 
 def history_latest(root):

@@ -46,9 +46,9 @@ def test_listing_pages_keep_every_page_and_repeat(spark):
                                     for i in range(2)]} for p in range(3)]
     with open(f"{folder}/versions.json", "w") as out:
         out.write("\n".join(json.dumps(p) for p in versions))
-    got = {r["version"]: r["list_pos"] for r in
-           read_version_pages(spark, f"{folder}/versions.json", page_size=2).collect()}
-    assert got == {str(i): i for i in range(6)}
+    got = sorted(read_version_pages(spark, f"{folder}/versions.json").collect(),
+                 key=lambda r: r["list_pos"])
+    assert [r["version"] for r in got] == [str(i) for i in range(6)]
 
 
 def test_artifact_tree_matches_landed_rows(spark, tiny):
