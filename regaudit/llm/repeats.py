@@ -8,8 +8,10 @@ get equal symbols except near their ends: after ``PAIR_ROUNDS`` rounds at most
 ``MARGIN`` words from each end.
 
 Every window of 50 words therefore has symbols in its middle that all its copies share.
-The one with the smallest name stands for the window. Only windows whose symbol occurs
-in several texts are verified, by a 96-bit hash of all their words.
+A symbol that starts there, named together with the ``MARGIN`` words on each side of its
+start, is an anchor; the window still holds all of those words. The anchor with the
+smallest name stands for the window. Only windows whose anchor occurs in several texts
+are verified, by a 96-bit hash of all their words.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ from regaudit.llm.tokens import mix, text_slices, token_hashes
 from regaudit.session import saved
 
 WINDOW = 50
-PAIR_ROUNDS = 3
-# A doubled word, then a symbol of up to 2, 4 and 8 words, may differ at each end.
-MARGIN = 2 + 2 + 4 + 8
+PAIR_ROUNDS = 2
+# A doubled word, then a symbol of up to 2 and 4 words, may differ at each end.
+MARGIN = 2 + 2 + 4
+BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 def joined(names: np.ndarray, lengths: np.ndarray, merge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,22 +56,43 @@ def symbols(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return names, lengths
 
 
-def window_symbols(words: np.ndarray, size: int = WINDOW) -> np.ndarray:
-    """For each window of a text, the smallest name in its middle."""
+def rolled(words: np.ndarray, size: int, base: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive words, from running sums modulo 2**64."""
+    powers = np.full(len(words), base, np.uint64)
+    inverse = np.full(len(words), pow(base, -1, 1 << 64), np.uint64)
+    powers[:1] = inverse[:1] = 1
+    sums = np.append(np.uint64(0), np.cumsum(words * np.cumprod(inverse)))
+    n = len(words) - size + 1
+    return mix((sums[size:] - sums[:n]) * np.cumprod(powers)[:n])
+
+
+def smallest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` consecutive values."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def window_anchors(words: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """For each window of a text, the smallest name of an anchor in its middle."""
     names, lengths = symbols(words)
-    by_word = np.repeat(names, lengths)[MARGIN:len(words) - MARGIN]
-    return np.lib.stride_tricks.sliding_window_view(by_word, size - 2 * MARGIN).min(axis=1)
+    starts = np.cumsum(lengths) - lengths
+    inner = (starts >= MARGIN) & (starts < len(words) - MARGIN)
+    at = starts[inner] - MARGIN
+    anchors = np.full(len(words) - 2 * MARGIN, np.iinfo(np.uint64).max, np.uint64)
+    anchors[at] = mix(rolled(words, 2 * MARGIN + 1, BASES[0])[at] + names[inner])
+    return smallest(anchors, size - 2 * MARGIN)
 
 
 def window_hashes(words: np.ndarray, starts: np.ndarray, size: int = WINDOW
                   ) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit and a 32-bit hash of the words of the windows at ``starts``."""
-    first, second = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
-    other = mix(words + np.uint64(1))
-    for i in range(size):
-        first = first * np.uint64(0x9E3779B97F4A7C15) + words[starts + i]
-        second = second * np.uint64(0xC2B2AE3D27D4EB4F) + other[starts + i]
-    return mix(first).view(np.int64), (mix(second) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    first = rolled(words, size, BASES[0])[starts]
+    second = rolled(mix(words + np.uint64(1)), size, BASES[1])[starts]
+    return first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def text_words(column: pa.Array) -> Iterator[np.ndarray]:
@@ -80,25 +104,25 @@ def text_words(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _outlines(texts: DataFrame, size: int) -> DataFrame:
-    """(doc_id, same1, same2, symbols) of texts that hold a window; same1 and same2 tell
+    """(doc_id, same1, same2, anchors) of texts that hold a window; same1 and same2 tell
     whether two texts have the same words."""
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(i, int(mix(w + np.arange(len(w), dtype=np.uint64)).sum()),
                      int(mix(w ^ mix(np.arange(len(w), dtype=np.uint64))).sum()),
-                     np.unique(window_symbols(w, size)).view(np.int64))
+                     np.unique(window_anchors(w, size)).view(np.int64))
                     for i, w in enumerate(text_words(batch.column(1))) if len(w) >= size]
             number = lambda i: pa.array(np.array([r[i] for r in rows], np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array([r[0] for r in rows], pa.int64())), number(1), number(2),
                 pa.array([r[3] for r in rows], pa.list_(pa.int64()))],
-                ["doc_id", "same1", "same2", "symbols"])
+                ["doc_id", "same1", "same2", "anchors"])
 
-    return texts.mapInArrow(outlined, "doc_id long, same1 long, same2 long, symbols array<long>")
+    return texts.mapInArrow(outlined, "doc_id long, same1 long, same2 long, anchors array<long>")
 
 
 def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """(doc_id, start, n, known, h1, h2): windows whose symbol is among the text's ``shared``.
+    """(doc_id, start, n, known, h1, h2): windows whose anchor is among the text's ``shared``.
 
     Of windows that are equal within a batch only those of the smallest doc_id go on with
     their hash. The others are ``known`` to repeat; ``n`` of them in a row make one row.
@@ -108,7 +132,7 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             docs, starts, h1, h2 = [], [], [], []
             for i, words in enumerate(text_words(batch.column(1))):
-                at = np.flatnonzero(np.isin(window_symbols(words, size).view(np.int64),
+                at = np.flatnonzero(np.isin(window_anchors(words, size).view(np.int64),
                                             batch.column(2)[i].values.to_numpy()))
                 for column, values in zip((docs, starts, h1, h2), (
                         np.full(len(at), batch.column(0)[i].as_py()), at, *window_hashes(words, at, size))):
@@ -143,10 +167,10 @@ def repeated_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     same = outlines.groupBy("same1", "same2").agg(F.min("doc_id").alias("first"))
     copies = outlines.select("doc_id", "same1", "same2").join(same, ["same1", "same2"]) \
         .where("doc_id > first").select("doc_id")
-    own = outlines.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("symbols").alias("symbol"))
-    several = own.groupBy("symbol").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")) \
-        .where("a < b").select("symbol")
-    shared = own.join(several, "symbol").groupBy("doc_id").agg(F.collect_list("symbol").alias("shared"))
+    own = outlines.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
+    several = own.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")) \
+        .where("a < b").select("anchor")
+    shared = own.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
     first = F.min(F.when(~F.col("known"), F.col("doc_id"))).over(Window.partitionBy("h1", "h2"))
     later = _windows(texts.join(shared, "doc_id"), size).withColumn("first", first) \
         .where("known or doc_id > first")
