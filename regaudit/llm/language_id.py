@@ -19,7 +19,7 @@ from regaudit.llm.logistic import Example, Model, train
 from regaudit.llm.tokens import mix
 
 SAMPLE = 500
-BUCKETS = 1 << 16
+BUCKETS = 1 << 16  # a power of two
 STEP = 1 << 20  # characters of a text handled at once
 UNKNOWN = "und"
 
@@ -39,13 +39,14 @@ def gram_counts(text: str) -> tuple[int, np.ndarray]:
         codes = _letters()[np.frombuffer(
             text[at:at + STEP + 2].encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint64)
         letters += int((codes[:STEP] != 32).sum())
-        grams = codes[:STEP]
+        grams, found = codes[:STEP], []
         for n in (1, 2, 3):
             if n > 1:
                 grams = grams[:max(0, len(codes) - n + 1)] * np.uint64(0x110000) \
                     + codes[n - 1:n - 1 + STEP][:len(grams)]
-            counts += np.bincount((mix(grams * np.uint64(4) + np.uint64(n)) % np.uint64(BUCKETS))
-                                  .astype(np.int64), minlength=BUCKETS)
+            found.append(grams * np.uint64(4) + np.uint64(n))
+        buckets = mix(np.concatenate(found)) & np.uint64(BUCKETS - 1)
+        counts += np.bincount(buckets.view(np.int64), minlength=BUCKETS)
     return letters, counts
 
 
