@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from regaudit.llm.logistic import Example, Model, train
 from regaudit.llm.tokens import BYTES, LOWER, mix, text_slices, token_hashes
+from regaudit.session import saved
 
 SAMPLE = 1_000  # labelled documents of each class that the classifier is fitted on, at most
 FEATURES = 1 << 18
@@ -132,7 +133,8 @@ def judge_quality(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """
     rows = texts.select("doc_id", "text", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
                                             for c in ("host", "path")))
-    judged = classify(rows, learn_quality(texts, labels))
+    # written once, without the texts: the shares of sites and the scores both need it
+    judged = saved(classify(rows, learn_quality(texts, labels)), "quality")
     bad = F.least(F.lit(1.0), F.col("low") + F.col("toxic"))
     odds = log_odds(bad) + log_odds(F.col("share")) - log_odds(F.col("overall"))
     score = F.when(F.col("overall") > 0, 1 / (1 + F.exp(odds))).otherwise(1.0)
