@@ -173,7 +173,8 @@ def production_lineage_gaps(models, versions, runs, artifacts, fetch_errors) ->
         "run_id", F.lit(True).alias("_resolved"),
         entry_value("tags", TAG_GIT_COMMIT).alias("_commit"),
         entry_value("tags", TAG_DATASETS).alias("_ds_tag"),
-        F.coalesce(F.size("dataset_inputs"), F.lit(0)).alias("_n_inputs"))
+        F.when(F.col("dataset_inputs").isNotNull(), F.size("dataset_inputs")).otherwise(0)
+        .alias("_n_inputs"))
     signed = model_descriptors(artifacts).where(F.col("signature_inputs").isNotNull()) \
         .select("run_id", F.lit(True).alias("_signed"))
     x = v.join(r, "run_id", "left").join(signed, "run_id", "left")
