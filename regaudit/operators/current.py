@@ -9,10 +9,10 @@ group limit before the shuffle, so only one row per key and map task moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regaudit.functions.entries import entries_map, entry_value
+from regaudit.functions.entries import entries_map, entry_value, tag_map
 
 
 def latest_rows(df: DataFrame, keys: list[str], order: str = "fetched_at") -> DataFrame:
@@ -21,6 +21,17 @@ def latest_rows(df: DataFrame, keys: list[str], order: str = "fetched_at") -> Da
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def spread_missing(key: str, *identity: str) -> Column:
+    """``key`` for a left join, with missing values made distinct.
+
+    A NULL or empty key matches nothing, yet all such rows would meet in one task. They get
+    a key of their own instead, made of the columns that identify the row; it starts with a
+    character that no real key has.
+    """
+    own = F.concat(F.lit("\0"), F.xxhash64(*identity).cast("string"))
+    return F.when(F.col(key) != "", F.col(key)).otherwise(own)
+
+
 def current_models(models: DataFrame) -> DataFrame:
     """One row per registered model name, from its latest listing row.
 
@@ -107,7 +118,7 @@ def normalize_tags(models: DataFrame, versions: DataFrame, runs: DataFrame,
         cur = latest_rows(df.select(*keys, "tags", "fetched_at"), keys) if dedup else df
         return cur.select(F.lit(entity).alias("entity"),
                           F.array(*[F.col(k) for k in keys]).alias("entity_key"),
-                          entries_map("tags").alias("tags"))
+                          tag_map(cur).alias("tags"))
     return (one(models, "model", ["name"], True)
             .unionByName(one(versions, "version", ["name", "version"], True))
             .unionByName(one(runs, "run", ["run_id"], True))

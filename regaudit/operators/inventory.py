@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from regaudit.functions.documents import history_udf
 from regaudit.functions.entries import entries_map
 from regaudit.functions.text import first_code_points, py_repr
+from regaudit.operators.current import spread_missing
 from regaudit.operators.lineage import (FEATURE_STORE_MARK, LINEAGE_COLUMNS,
                                         feature_tables_json, parsed_descriptors, parsed_specs,
                                         resolve_columns)
@@ -54,7 +55,7 @@ def run_facts(run_ids: DataFrame, views: RegistryViews) -> DataFrame:
     feature store. Only the given runs' artifact files are parsed.
     ``extraction_error`` holds a failure's first 200 characters.
     """
-    cur = views.latest_runs.withColumn("tag_map", entries_map("tags"))
+    cur = views.latest_runs_of(run_ids).withColumn("tag_map", entries_map("tags"))
     run_cols = cur.select(
         "run_id", "experiment_id", *detail_columns(),
         *provenance_columns(F.col("tag_map")), *attribution_columns(F.col("tag_map")),
@@ -184,9 +185,21 @@ def lineage_of(run_ids: DataFrame, views: RegistryViews) -> DataFrame:
     return run_facts(run_ids, views).select("run_id", *LINEAGE_COLUMNS)
 
 
-def restrict_to_models(names: list[str], *tables: DataFrame) -> list[DataFrame]:
-    """Narrow model and version inputs to the given names (exact text)."""
-    return [t.where(F.col("name").isin(list(names))) for t in tables]
+def inventory_of_models(names: DataFrame, models: DataFrame, versions: DataFrame,
+                        runs: DataFrame, experiments: DataFrame, artifacts: DataFrame,
+                        fetch_errors: DataFrame, **options) -> DataFrame:
+    """The inventory rows of the models in ``names`` (column ``name``, exact text) only.
+
+    Runs and files are read for these models' versions alone; ``options`` are those of
+    :func:`registry_inventory`.
+    """
+    listing = F.col("entity") == "versions"
+    errors = fetch_errors.where(~listing).unionByName(
+        fetch_errors.where(listing).join(names.select(F.col("name").alias("key")), "key",
+                                         "left_semi"))
+    return registry_inventory(models.join(names, "name", "left_semi"),
+                              versions.join(names, "name", "left_semi"),
+                              runs, experiments, artifacts, errors, **options)
 
 
 def extraction_stats(models: DataFrame, versions: DataFrame, runs: DataFrame,
@@ -195,10 +208,12 @@ def extraction_stats(models: DataFrame, versions: DataFrame, runs: DataFrame,
     views = RegistryViews(models, versions, runs, None, None, fetch_errors)
     names = models.select("name").distinct() \
         .select(F.lit(True).alias("is_model"), F.lit(False).alias("err"))
-    usable = views.usable_versions.select(F.nullif("run_id", F.lit("")).alias("run_id"))
+    usable = views.usable_versions.select(
+        spread_missing("run_id", "name", "version").alias("run_id"),
+        (F.coalesce("run_id", F.lit("")) != "").alias("_has_run"))
     landed = views.landed_run_ids.withColumn("_landed", F.lit(True))
     vrows = (usable.join(landed, "run_id", "left").join(views.run_failures, "run_id", "left")
-             .select((F.col("run_id").isNotNull()
+             .select((F.col("_has_run")
                       & ((F.col("message").isNotNull() & (F.col("message") != ""))
                          | (F.col("message").isNull() & F.col("_landed").isNull())))
                      .alias("err")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from regaudit.functions.entries import entry_value
 from regaudit.functions.text import strip_space
-from regaudit.operators.current import OWNER_TAG, latest_runs
+from regaudit.operators.current import OWNER_TAG, latest_runs, spread_missing
 from regaudit.operators.lineage import (FEATURE_STORE_MARK, feature_tables_json,
                                         lineage_inputs, model_descriptors, parsed_specs,
                                         referenced_run_ids, resolve_columns,
@@ -78,7 +78,7 @@ def loader_module_usage(models, versions, runs, artifacts, fetch_errors) -> Data
 def signature_coverage(models, versions, artifacts, fetch_errors) -> DataFrame:
     """Per model, the share of usable versions whose descriptor declares inputs."""
     v = usable_versions(models, versions, fetch_errors, ["run_id"]) \
-        .select("name", "version_number", F.nullif("run_id", F.lit("")).alias("run_id"))
+        .select("name", spread_missing("run_id", "name", "version_number").alias("run_id"))
     signed = model_descriptors(artifacts).where(F.col("signature_inputs").isNotNull()) \
         .select("run_id", F.lit(True).alias("_signed"))
     per = v.join(signed, "run_id", "left").groupBy("name").agg(
@@ -177,8 +177,10 @@ def production_lineage_gaps(models, versions, runs, artifacts, fetch_errors) ->
         .alias("_n_inputs"))
     signed = model_descriptors(artifacts).where(F.col("signature_inputs").isNotNull()) \
         .select("run_id", F.lit(True).alias("_signed"))
-    x = v.join(r, "run_id", "left").join(signed, "run_id", "left")
-    has_id = nonempty("run_id")
+    x = v.withColumn("_has_id", nonempty("run_id")) \
+        .withColumn("run_id", spread_missing("run_id", "name", "version")) \
+        .join(r, "run_id", "left").join(signed, "run_id", "left")
+    has_id = F.col("_has_id")
     resolved = has_id & F.col("_resolved").isNotNull()
     flags = x.select(
         F.col("name").alias("model_name"), "version",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regaudit.functions.text import casefolded, error_code, first_code_points, folded_name
 from regaudit.functions.text import utc_date
 from regaudit.functions.versions import is_py_int, py_int
-from regaudit.operators.current import latest_versions, listed_models
+from regaudit.operators.current import latest_versions, listed_models, spread_missing
 from regaudit.operators.inventory import missing_run_message
 from regaudit.operators.ordered import previous_in_group
 from regaudit.operators.versions import (failed_listings, failed_runs, listed_versions,
@@ -258,14 +258,14 @@ def source_validation(models: DataFrame, versions: DataFrame, runs: DataFrame,
     run_ids = runs.select("run_id").distinct().withColumn("_landed", F.lit(True))
     exp_ids = experiments.select("experiment_id").distinct().withColumn("_known", F.lit(True))
 
-    v = versions.select("name", "version", "run_id") \
+    v = versions.select("name", "version", (F.coalesce("run_id", F.lit("")) != "").alias("_has_run"),
+                        spread_missing("run_id", "name", "version", "list_pos").alias("run_id")) \
         .join(names, "name", "left") \
         .join(run_ids, "run_id", "left")
     v_rules = _rule_counts(v, "model_versions", {
         "invalid_version": ~is_py_int("version"),
         "unknown_model": F.col("_listed").isNull(),
-        "missing_run": F.col("run_id").isNotNull() & (F.col("run_id") != "")
-        & F.col("_landed").isNull(),
+        "missing_run": F.col("_has_run") & F.col("_landed").isNull(),
     })
     newest = runs.groupBy("run_id").agg(F.max("fetched_at").alias("_newest"))
     r = runs.select("run_id", "experiment_id", "fetched_at").join(newest, "run_id") \

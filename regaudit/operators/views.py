@@ -90,15 +90,18 @@ class RegistryViews:
                       | (F.col("list_pos") < F.col("first_invalid_pos"))))
             .drop("first_invalid_pos"))
 
-    @cached_property
-    def latest_runs(self) -> DataFrame:
-        """Latest snapshot per run with every column the inventory reads."""
+    def latest_runs_of(self, run_ids: DataFrame) -> DataFrame:
+        """Latest snapshot of each given run with every column the inventory reads.
+
+        Snapshots of other runs are dropped before any is compared or moved further.
+        """
         cols = list(RUN_INFO)
         if self.include_run_params:
             cols.append("params")
         if self.include_run_metrics:
             cols.append("metrics")
-        return latest_rows(self.runs.select(*cols), ["run_id"])
+        return latest_rows(self.runs.select(*cols).join(run_ids, "run_id", "left_semi"),
+                           ["run_id"])
 
     @cached_property
     def landed_run_ids(self) -> DataFrame:

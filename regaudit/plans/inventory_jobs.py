@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from datetime import datetime, timedelta
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regaudit.operators import inventory as inv
-from regaudit.sources.landing import Landing
+from regaudit.operators import inventory_diff as diff
+from regaudit.sources.landing import Landing, table_path
 from regaudit.sources.schemas import INVENTORY, INVENTORY_NAMES
 from regaudit.session import fresh_dir, job_dir
 
+log = logging.getLogger(__name__)
+
 # CSV options under which every inventory cell reads back exactly: quotes,
 # commas, line breaks and edge spaces survive, and NULL is told apart from ''.
 CSV_NULL_MARK = "\\N"
+LIKE_NULL_MARK = r"\A\\+N\z"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -31,9 +38,7 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def _inputs(spark: SparkSession, root: str, verify: bool = False):
-    L = Landing(spark, root, verify=verify)
-    return (L.registered_models, L.model_versions, L.runs, L.experiments, L.artifacts,
-            L.fetch_errors)
+    return Landing(spark, root, verify=verify).tables()
 
 
 def registry_inventory(spark: SparkSession, root: str, workspace_host: str = "",
@@ -55,17 +60,40 @@ def version_metadata(spark: SparkSession, root: str, workspace_host: str = "",
                                 include_run_metrics=include_run_metrics)
 
 
+def recently_landed_models(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    """Names of models with a version row that landed within ``days`` of the newest one."""
+    versions = Landing(spark, root).model_versions
+    newest = versions.agg(F.max("fetched_at")).first()[0]
+    if newest is None:
+        return versions.select("name").limit(0)
+    return versions.where(F.col("fetched_at") >= F.lit(newest - timedelta(days=days))) \
+        .select("name").distinct()
+
+
 def inventory_for_models(spark: SparkSession, root: str, names: list[str] | None = None,
                          workspace_host: str = "", extracted_at: str | None = None) -> DataFrame:
-    """Inventory rows of the given model names only, equal to the full
-    inventory's rows for those models. ``None`` refreshes every model."""
-    models, versions, runs, experiments, artifacts, errors = _inputs(spark, root)
-    if names is not None:
-        models, versions = inv.restrict_to_models(names, models, versions)
-        errors = errors.where((F.col("entity") != "versions")
-                              | F.col("key").isin(list(names)))
-    return inv.registry_inventory(models, versions, runs, experiments, artifacts, errors,
-                                  workspace_host=workspace_host, extracted_at=extracted_at)
+    """Inventory rows of the given models only, equal to the full inventory's rows for them.
+
+    Without ``names``, the models whose versions landed within the last day are refreshed.
+    """
+    wanted = recently_landed_models(spark, root) if names is None else \
+        spark.createDataFrame([(name,) for name in names], "name string")
+    return inv.inventory_of_models(wanted, *_inputs(spark, root), workspace_host=workspace_host,
+                                   extracted_at=extracted_at)
+
+
+def inventory_diff(spark: SparkSession, root: str, old: str | None = None,
+                   new: str | None = None) -> DataFrame:
+    """Versions added, removed and changed between two extractions in the table ``inventory``.
+
+    By default the last two extractions; if there is only one, all its rows are new.
+    """
+    table = spark.read.schema(INVENTORY).parquet(table_path(root, "inventory"))
+    if old is None or new is None:
+        last = [r[0] for r in table.select("extracted_at").distinct()
+                .orderBy(F.desc_nulls_last("extracted_at")).limit(2).collect()] + [None, None]
+        old, new = old or last[1], new or last[0]
+    return diff.inventory_diff(table, old, new)
 
 
 def extraction_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -80,31 +108,45 @@ def csv_file_name(extracted_at: str) -> str:
     return f"mlflow_registry_metadata_{stamp}.csv"
 
 
+def _text_cells(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to every text column."""
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == T.StringType()
+                       else F.col(f.name) for f in df.schema.fields])
+
+
 def inventory_csv_export(spark: SparkSession, root: str, out_dir: str | None = None,
                          workspace_host: str = "", extracted_at: str | None = None) -> DataFrame:
     """Write the inventory as CSV with a header and report name and counts.
 
     The CSV is a folder of part files named after the extraction time, below
-    ``out_dir`` (default: a new folder below the shared checkpoint folder). Rows are counted by
-    an observation during the write, so the inventory is computed once.
+    ``out_dir`` (default: a new folder below the shared checkpoint folder). Rows and errors are
+    counted by an observation during the write, so the inventory is computed once; the log
+    names models, rows and errors. NULL is written as ``\\N``; a text that reads like that mark
+    gets one more backslash, which :func:`read_inventory_csv` takes away.
     """
     stamp = extracted_at or inv.extraction_time()
-    rows = inv.registry_inventory(*_inputs(spark, root, verify=True),
-                                  workspace_host=workspace_host, extracted_at=stamp)
+    inputs = _inputs(spark, root, verify=True)
+    rows = inv.registry_inventory(*inputs, workspace_host=workspace_host, extracted_at=stamp)
     folder = (out_dir or fresh_dir(spark, "exports")).rstrip("/")
     path = f"{folder}/{csv_file_name(stamp)}"
     seen = Observation("inventory_csv")
-    rows.observe(seen, F.count(F.lit(1)).alias("rows")) \
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"),
+                           F.count_if(F.col("extraction_error") != "").alias("errors"))
+    _text_cells(counted, lambda c: F.when(c.rlike(LIKE_NULL_MARK), F.concat(F.lit("\\"), c))
+                .otherwise(c)) \
         .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    written = seen.get["rows"]
+    models = inputs[0].select("name").distinct().count()
+    log.info("%s: %d models, %d rows, %d errors", path, models, seen.get["rows"], seen.get["errors"])
     return spark.createDataFrame(
-        [(path, int(written), len(INVENTORY_NAMES))],
+        [(path, int(seen.get["rows"]), len(INVENTORY_NAMES))],
         "csv_path string, row_count bigint, column_count int")
 
 
 def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported inventory CSV back with its declared schema."""
-    return spark.read.schema(INVENTORY).options(**CSV_READ_OPTIONS).csv(path)
+    cells = spark.read.schema(INVENTORY).options(**CSV_READ_OPTIONS).csv(path)
+    return _text_cells(cells, lambda c: F.when(c.rlike(LIKE_NULL_MARK), F.substr(c, F.lit(2)))
+                       .otherwise(c))
 
 
 def inventory_table_write(spark: SparkSession, root: str, table_path: str | None = None,
@@ -112,16 +154,16 @@ def inventory_table_write(spark: SparkSession, root: str, table_path: str | None
                           workspace_host: str = "") -> DataFrame:
     """Publish one extraction into a parquet table partitioned by ``extracted_at``.
 
-    The partition of this extraction time is replaced as a whole (dynamic
-    partition overwrite), so rerunning or restarting the same extraction
-    never doubles rows and other extractions stay untouched.
+    The partition of this extraction time is replaced as a whole, also by an extraction
+    without rows, so rerunning or restarting the same extraction never doubles or keeps rows
+    and other extractions stay untouched.
     """
     stamp = extracted_at or inv.extraction_time()
     target = table_path or job_dir(spark, "inventory_table")
     rows = inv.registry_inventory(*_inputs(spark, root), workspace_host=workspace_host,
                                   extracted_at=stamp)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("extracted_at").parquet(target)
-    written = spark.read.parquet(target).where(F.col("extracted_at") == F.lit(stamp)).count()
+    partition = f"{target.rstrip('/')}/extracted_at={quote(stamp, safe=' +')}"
+    rows.drop("extracted_at").write.mode("overwrite").parquet(partition)
+    written = spark.read.parquet(partition).count()
     return spark.createDataFrame([(target, stamp, int(written))],
                                  "table_name string, extracted_at string, rows_written bigint")

@@ -10,7 +10,8 @@ from regaudit.operators import current as cur
 from regaudit.operators import registry_reports as rr
 from regaudit.operators import versions as ver
 from regaudit.session import fresh_dir
-from regaudit.sources.landing import Landing
+from regaudit.sources import page_table
+from regaudit.sources.landing import Landing, table_path
 
 
 def current_models(spark: SparkSession, root: str) -> DataFrame:
@@ -196,3 +197,15 @@ def normalize_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Per current model version, its aliases as a list (empty when absent)."""
     return cur.current_versions(Landing(spark, root).model_versions) \
         .select("name", "version", "aliases")
+
+
+def landed_pages(spark: SparkSession, root: str, unreadable_dir: str | None = None) -> DataFrame:
+    """Entries of all landed listing pages, as model and version rows.
+
+    Unreadable pages are written with their bodies to ``unreadable_dir`` (default: a new
+    folder below the shared checkpoint folder), so that they can be fetched again.
+    """
+    pages = page_table.parsed_pages(spark.read.parquet(table_path(root, "listing_pages")))
+    page_table.unreadable_pages(pages).write.parquet(
+        unreadable_dir or fresh_dir(spark, "unreadable_pages"))
+    return page_table.listed_entries(pages)

@@ -83,9 +83,13 @@ def saved(df: DataFrame, *parts: str) -> DataFrame:
 
 def discard(df: DataFrame) -> None:
     """Removes the files of a DataFrame that :func:`saved` returned; it can't be read again."""
-    jvm = df.sparkSession._jvm
-    path = jvm.org.apache.hadoop.fs.Path(df.saved_at)
-    path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+    delete_folder(df.sparkSession, df.saved_at)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Removes a folder that the caller made itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -100,5 +104,5 @@ def local_path(uri: str) -> str:
 
 
 __all__ = ["RECOMMENDED_CONF", "build_session", "shared_dir", "job_dir", "fresh_dir",
-           "saved", "discard",
+           "saved", "discard", "delete_folder",
            "ensure_checkpoint_dir", "local_path"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +71,11 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name, verify=self.verify)
 
+    def tables(self) -> tuple[DataFrame, ...]:
+        """All six, in the order in which the inventory operators take them."""
+        return (self.registered_models, self.model_versions, self.runs, self.experiments,
+                self.artifacts, self.fetch_errors)
+
     @cached_property
     def registered_models(self) -> DataFrame:
         return self.table("registered_models")
@@ -109,6 +113,7 @@ def stream_landed(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(LANDED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
     return reader.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regaudit.functions.documents import DESCRIPTOR_PATH, descriptor_udf
 from regaudit.operators.current import latest_rows
 from regaudit.sources.landing import stream_landed
-from regaudit.streaming.runs_upsert import state_dir_for
+from regaudit.streaming.state import state_dir_for
 
 COLUMNS = ["run_id", "readable", "signature_inputs", "signature_outputs", "flavors",
            "loader_module"]

@@ -1,108 +1,77 @@
 """Maintain the registry inventory incrementally as records land.
 
-Model listings, versions, runs and artifact files are read as one stream of
-change keys.
-Each micro-batch maps its keys to the models they affect (a run or artifact
-affects every model with a version trained by that run), rebuilds the
-inventory rows of just those models from the landed tables, and appends them
-as a new generation together with the list of models it covers. The current
-inventory keeps, per model, the rows of its latest generation, so a model
-whose rows change or disappear is replaced as a whole. A batch replayed after
-a restart writes its rows again under the same generation number, and the
-view reads each generation from one write attempt only.
+All six landed tables are read as one stream of change keys. Each micro-batch maps its keys
+to the models they affect (a run, its artifact files, its failed lookup or its experiment
+affect every model with a version trained by that run), rebuilds the inventory rows of just
+those models from what has landed by then, and replaces these models' rows in the stored
+inventory.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regaudit.operators import inventory as inv
+from regaudit.session import ensure_checkpoint_dir
 from regaudit.sources.landing import Landing, stream_landed
-from regaudit.sources.schemas import INVENTORY_NAMES
-from regaudit.streaming.runs_upsert import state_dir_for
+from regaudit.sources.schemas import INVENTORY
+from regaudit.streaming.state import VersionedTable, state_dir_for
 
 
 def change_keys(spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
-    """Stream of (kind, key): model names from the model listing and versions, run
-    ids from runs and artifact files."""
-    listing = stream_landed(spark, root, "registered_models", max_files_per_trigger) \
-        .select(F.lit("model").alias("kind"), F.col("name").alias("key"))
-    versions = stream_landed(spark, root, "model_versions", max_files_per_trigger) \
-        .select(F.lit("model").alias("kind"), F.col("name").alias("key"))
-    runs = stream_landed(spark, root, "runs", max_files_per_trigger) \
-        .select(F.lit("run").alias("kind"), F.col("run_id").alias("key"))
-    files = stream_landed(spark, root, "artifacts", max_files_per_trigger) \
-        .select(F.lit("run").alias("kind"), F.col("run_id").alias("key"))
-    return listing.unionByName(versions).unionByName(runs).unionByName(files)
-
-
-def affected_models(keys: DataFrame, versions: DataFrame) -> DataFrame:
-    """Model names touched by a batch of change keys."""
-    direct = keys.where(F.col("kind") == "model").select(F.col("key").alias("name"))
-    run_ids = keys.where(F.col("kind") == "run").select(F.col("key").alias("run_id")).distinct()
-    via_runs = versions.join(run_ids, "run_id", "left_semi").select("name")
-    return direct.unionByName(via_runs).distinct()
-
-
-def rebuild_for(names: DataFrame, landing: Landing, extracted_at: str,
-                workspace_host: str = "") -> DataFrame:
-    """Inventory rows of the given models, from the landed tables."""
-    models = landing.registered_models.join(names, "name", "left_semi")
-    versions = landing.model_versions.join(names, "name", "left_semi")
-    listing_errors = landing.fetch_errors.where(F.col("entity") == "versions") \
-        .join(names.withColumnRenamed("name", "key"), "key", "left_semi")
-    errors = landing.fetch_errors.where(F.col("entity") != "versions").unionByName(listing_errors)
-    return inv.registry_inventory(models, versions, landing.runs, landing.experiments,
-                                  landing.artifacts, errors, workspace_host=workspace_host,
-                                  extracted_at=extracted_at)
+    """Stream of (kind, key), kind being ``model``, ``run`` or ``experiment``."""
+    def keys(table: str, kind, key: str) -> DataFrame:
+        return stream_landed(spark, root, table, max_files_per_trigger) \
+            .select(kind.alias("kind"), F.col(key).alias("key"))
+
+    failed = F.when(F.col("entity") == "versions", "model").otherwise(F.col("entity"))
+    return (keys("registered_models", F.lit("model"), "name")
+            .unionByName(keys("model_versions", F.lit("model"), "name"))
+            .unionByName(keys("runs", F.lit("run"), "run_id"))
+            .unionByName(keys("artifacts", F.lit("run"), "run_id"))
+            .unionByName(keys("experiments", F.lit("experiment"), "experiment_id"))
+            .unionByName(keys("fetch_errors", failed, "key")))
+
+
+def affected_models(keys: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Distinct names of the models touched by a batch of change keys."""
+    of = lambda kind, name: keys.where(F.col("kind") == kind).select(F.col("key").alias(name))
+    run_ids = of("run", "run_id").unionByName(
+        runs.join(of("experiment", "experiment_id"), "experiment_id", "left_semi").select("run_id"))
+    via_runs = versions.where("run_id != ''").join(run_ids, "run_id", "left_semi").select("name")
+    return of("model", "name").unionByName(via_runs).distinct()
 
 
 def start_inventory_stream(spark: SparkSession, root: str, state_dir: str,
                            available_now: bool = True, workspace_host: str = "",
                            max_files_per_trigger: int | None = None):
     """Start the incremental inventory; returns the running ``StreamingQuery``."""
-    landing = Landing(spark, root)
+    table = stored_inventory(spark, state_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        names = affected_models(batch, landing.model_versions) \
-            .withColumn("generation", F.lit(batch_id).cast("bigint"))
-        names.write.mode("append").parquet(f"{state_dir}/generations")
-        gen = spark.read.parquet(f"{state_dir}/generations") \
-            .where(F.col("generation") == batch_id).select("name").distinct()
-        rows = rebuild_for(gen, landing, inv.extraction_time(), workspace_host)
-        rows.withColumn("generation", F.lit(batch_id).cast("bigint")) \
-            .withColumn("attempt", F.lit(attempt)) \
-            .write.mode("append").parquet(f"{state_dir}/rows")
-
-    stream = change_keys(spark, root, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(refresh) \
+        landing = Landing(spark, root)  # lists the files anew: tables grow between batches
+        ensure_checkpoint_dir(spark)
+        names = affected_models(batch, landing.model_versions, landing.runs).checkpoint()
+        rows = inv.inventory_of_models(names, *landing.tables(), workspace_host=workspace_host)
+        others = table.read(before=batch_id) \
+            .join(names.withColumnRenamed("name", "model_name"), "model_name", "left_anti")
+        table.write(others.unionByName(rows), batch_id)
+
+    writer = change_keys(spark, root, max_files_per_trigger).writeStream.foreachBatch(refresh) \
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_inventory(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per model, the inventory rows of its latest generation.
-
-    A generation written twice (a replayed micro-batch) is read from one
-    attempt only, so its rows are never doubled.
-    """
-    gens = spark.read.parquet(f"{state_dir}/generations") \
-        .groupBy("name").agg(F.max("generation").alias("generation")) \
-        .withColumnRenamed("name", "model_name")
-    rows = spark.read.parquet(f"{state_dir}/rows")
-    chosen = rows.groupBy("generation").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["generation", "attempt"]) \
-        .join(gens, ["model_name", "generation"]).select(*INVENTORY_NAMES)
+def stored_inventory(spark: SparkSession, state_dir: str) -> VersionedTable:
+    """The inventory that the stream maintains below ``state_dir``."""
+    return VersionedTable(spark, f"{state_dir}/table", INVENTORY)
 
 
 def inventory_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Bring the incremental inventory up to date and return its current rows."""
     state_dir = state_dir or state_dir_for(spark, "inventory_stream", root)
     start_inventory_stream(spark, root, state_dir).awaitTermination()
-    return current_inventory(spark, state_dir)
+    return stored_inventory(spark, state_dir).read()

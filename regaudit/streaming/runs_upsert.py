@@ -1,54 +1,37 @@
 """Keep the latest state of every run as run snapshots stream in.
 
-Snapshots arrive in any order and may repeat. Each micro-batch is reduced to
-its newest snapshot per run (a partial group limit before the shuffle) and
-appended to the target table; the table's current view keeps, per run, the
-snapshot with the largest ``fetched_at``. An older snapshot arriving late can
-therefore never replace a newer one, and a micro-batch replayed after a
-restart only adds identical rows that the view collapses: the result is
-exactly once without deleting anything. Progress is kept in the stream's
+Snapshots arrive in any order and may repeat. Each micro-batch is merged with the stored
+table and leaves, per run, the snapshot with the largest ``fetched_at``: an older snapshot
+arriving late never replaces a newer one, and a batch replayed after a restart changes
+nothing. The stored table itself has one row per run. Progress is kept in the stream's
 checkpoint, so a restart resumes with the first unprocessed file.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regaudit.operators.current import latest_rows
-from regaudit.session import job_dir
 from regaudit.sources.landing import stream_landed
+from regaudit.streaming.state import VersionedTable, state_dir_for
 
+STATE = "run_id string, status string, end_time bigint, fetched_at timestamp"
 COLUMNS = ["run_id", "status", "end_time", "fetched_at"]
 
 
-# Version of the streaming jobs' state layout. A checkpoint only fits the query
-# shape that wrote it, so a change of sources or sinks takes a new default
-# state folder instead of resuming from an incompatible one.
-STATE_LAYOUT = "2"
-
-
-def state_dir_for(spark: SparkSession, job: str, root: str) -> str:
-    """Default state folder of a streaming job for one landing root."""
-    digest = hashlib.sha1(f"{STATE_LAYOUT}:{root}".encode("utf-8")).hexdigest()[:16]
-    return job_dir(spark, job, digest)
-
-
-def current_state(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted table's current view: newest snapshot per run."""
-    return latest_rows(spark.read.parquet(table), ["run_id"]).select(*COLUMNS)
+def stored_runs(spark: SparkSession, state_dir: str) -> VersionedTable:
+    """The table that the stream maintains below ``state_dir``."""
+    return VersionedTable(spark, f"{state_dir}/table", STATE)
 
 
 def start_runs_upsert(spark: SparkSession, root: str, state_dir: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the streaming upsert; returns the running ``StreamingQuery``."""
-    table = f"{state_dir}/table"
+    table = stored_runs(spark, state_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_rows(batch.select(*COLUMNS), ["run_id"])
-        newest.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
+        both = table.read(before=batch_id).unionByName(batch.select(*COLUMNS))
+        table.write(latest_rows(both, ["run_id"]), batch_id)
 
     stream = stream_landed(spark, root, "runs", max_files_per_trigger).select(*COLUMNS)
     writer = stream.writeStream.foreachBatch(upsert) \
@@ -62,4 +45,4 @@ def runs_stream_upsert(spark: SparkSession, root: str, state_dir: str | None = N
     """Run the upsert over everything landed so far and return the current table."""
     state_dir = state_dir or state_dir_for(spark, "runs_stream_upsert", root)
     start_runs_upsert(spark, root, state_dir).awaitTermination()
-    return current_state(spark, f"{state_dir}/table")
+    return stored_runs(spark, state_dir).read()

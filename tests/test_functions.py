@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from regaudit.functions.documents import SPEC_SCHEMA, parse_feature_spec
-from regaudit.functions.entries import entries_map, entry_value, has_entry, last_entries
+from regaudit.functions.entries import entries_map, entry_value, has_entry, last_entries, tag_map
 from regaudit.functions.jsontext import numeric_map_json
 from regaudit.functions.text import error_code, fold_name
 from regaudit.functions.versions import is_py_int, py_int
@@ -115,3 +115,12 @@ def test_feature_tables_all_or_nothing(spark):
     null_feature = (b"input_tables:\n  - t: {}\ninput_columns:\n"
                     b"  - c: {source: feature_store, table_name: t, feature_name: null}\n")
     assert json.loads(_tables(spark, null_feature))[0]["features"] == [None]
+
+
+def test_tag_map_takes_lists_and_maps(spark):
+    lists = spark.sql("select array(named_struct('key', 'a', 'value', '1'), "
+                      "named_struct('key', 'b', 'value', '2'), "
+                      "named_struct('key', 'a', 'value', '3')) as tags")
+    maps = spark.sql("select map('a', '3', 'b', '2') as tags union all select null")
+    assert lists.select(tag_map(lists)).first()[0] == {"a": "3", "b": "2"}
+    assert [r[0] for r in maps.select(tag_map(maps)).collect()] == [{"a": "3", "b": "2"}, {}]

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from regaudit.operators import inventory as inv
-from regaudit.plans import inventory_jobs
+from regaudit.operators.inventory_diff import inventory_diff
+from regaudit.plans import inventory_jobs, registry_jobs
 from regaudit.sources import fetch as fetcher
 from regaudit.sources.artifact_tree import read_artifact_tree
 from regaudit.sources.landing import Landing
 from regaudit.sources.pages import read_model_pages, read_version_pages
+from regaudit.sources.schemas import INVENTORY, LANDED
 
 
 def scratch() -> str:
@@ -140,3 +142,58 @@ def test_table_write_replaces_only_its_extraction(spark, tiny):
     assert first["rows_written"] == again["rows_written"] == other["rows_written"] == total
     stored = spark.read.parquet(table).groupBy("extracted_at").count().collect()
     assert sorted(r["count"] for r in stored) == [total, total]
+
+
+def test_table_write_without_rows_empties_its_extraction(spark, tiny):
+    table, empty, stamp = scratch() + "/inventory", scratch(), "2026-01-01T00:00:00"
+    for name in LANDED:
+        spark.read.parquet(f"{tiny}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert inventory_jobs.inventory_table_write(spark, tiny, table, stamp).first()["rows_written"] > 0
+    assert inventory_jobs.inventory_table_write(spark, empty, table, stamp).first()["rows_written"] == 0
+    assert spark.read.schema(INVENTORY).parquet(table).count() == 0
+
+
+def test_csv_keeps_texts_that_read_like_its_null_mark(spark, tiny):
+    for host in ("\\N", "\\\\N", "a\\N"):
+        out = inventory_jobs.inventory_csv_export(spark, tiny, out_dir=scratch(),
+                                                  workspace_host=host).first()
+        back = inventory_jobs.read_inventory_csv(spark, out["csv_path"])
+        assert [r[0] for r in back.select("workspace_host").distinct().collect()] == [host]
+
+
+def test_landed_pages(spark):
+    """The pages are made up for this test; two of them are broken on purpose."""
+    root, aside = scratch(), scratch() + "/aside"
+    pages = [("v", 1, '{"model_versions": [{"name": "m", "version": 1}, {"name": "m", "version": "2"}]}'),
+             ("v", 1, '{"model_versions": [{"name": "m", "version": 1}, {"name": "m", "version": "2"}]}'),
+             ("v", 2, '{"model_versions": [{"name": "m", "ver'),
+             ("v", 3, """{
+                "model_versions": [{"name": "m", "version": true, "status": 5, "aliases": ["a"],
+                  "tags": [{"key": "k", "value": "1"}, {"key": "k", "value": "2"}]}]}"""),
+             ("m", 1, '{"registered_models": [{"name": "", "tags": {"x": "y"}, "status": "S"}]}'),
+             ("m", 2, '{"registered_models": [{"name": null}]}'),
+             ("m", 3, '{"registered_models": null}')]
+    spark.createDataFrame(pages, "listing_id string, page long, body string") \
+        .withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp")) \
+        .write.parquet(f"{root}/listing_pages.parquet")
+    rows = registry_jobs.landed_pages(spark, root, aside).collect()
+    got = sorted((r.entity, r.list_pos, r.name, r.version, r.status, r.tags, r.aliases) for r in rows)
+    assert got == [("model", 0, "", None, None, {"x": "y"}, None),
+                   ("version", 0, "m", "1", None, {}, None),
+                   ("version", 1, "m", "2", None, {}, None),
+                   ("version", 2, "m", None, None, {"k": "2"}, ["a"])]
+    assert sorted(tuple(r)[:2] for r in spark.read.parquet(aside).collect()) == [("m", 2), ("v", 2)]
+
+
+def test_inventory_diff(spark):
+    rows = [("a", 1, "old", None), ("a", 1, "old", None), ("a", 1, "new", ""), ("a", 2, "old", "x"),
+            ("b", 1, "new", "x"), ("c", 1, "old", "x"), ("c", 1, "new", "x")]
+    table = spark.createDataFrame(rows, "model_name string, version_number long, "
+                                        "extracted_at string, run_name string")
+    table = table.select(*[F.col(f.name) if f.name in table.columns else
+                           F.lit(None).cast(f.dataType).alias(f.name) for f in INVENTORY.fields])
+    found = {(r[0], r[1]): (r[2], [tuple(c) for c in r[3]])
+             for r in inventory_diff(table, "old", "new").collect()}
+    assert found == {("a", 1): ("changed", [("run_name", None, "")]),
+                     ("a", 2): ("removed", []), ("b", 1): ("added", [])}
+    assert {r.change for r in inventory_diff(table, None, "new").collect()} == {"added"}

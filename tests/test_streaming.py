@@ -14,6 +14,7 @@ from regaudit.operators import lineage as ln
 from regaudit.sources.landing import Landing
 from regaudit.sources.schemas import INVENTORY_NAMES
 from regaudit.streaming import artifact_parse, inventory_stream, runs_upsert
+from regaudit.streaming.state import VersionedTable, complete_versions
 
 TABLES = ["registered_models", "model_versions", "runs", "experiments", "artifacts",
           "fetch_errors"]
@@ -27,8 +28,8 @@ def split_landing(spark, source: str, parts: int, only_first: int | None = None)
     return target
 
 
-def add_parts(spark, source: str, target: str, parts: int, which) -> None:
-    for t in TABLES:
+def add_parts(spark, source: str, target: str, parts: int, which, tables=TABLES) -> None:
+    for t in tables:
         df = spark.read.parquet(f"{source}/{t}.parquet")
         keyed = df.withColumn("_part", F.abs(F.hash(*df.columns[:2])) % parts)
         for i in which:
@@ -47,6 +48,9 @@ def test_runs_upsert_survives_restart(spark, tiny):
         .select(*runs_upsert.COLUMNS)
     assert rows_of(result.collect()) == rows_of(expected.collect())
     assert rows_of(again.collect()) == rows_of(expected.collect())
+    newest = complete_versions(spark, f"{state}/table")[-1][1]
+    stored = spark.read.parquet(newest)
+    assert stored.count() == stored.select("run_id").distinct().count() == expected.count()
 
 
 def test_artifact_stream_equals_batch_parse(spark, tiny):
@@ -57,14 +61,32 @@ def test_artifact_stream_equals_batch_parse(spark, tiny):
     assert rows_of(got.collect()) == rows_of(expected.collect())
 
 
+def full_inventory(spark, root):
+    cols = [c for c in INVENTORY_NAMES if c != "extracted_at"]
+    return rows_of(inv.registry_inventory(*Landing(spark, root).tables()).select(*cols).collect())
+
+
 def test_inventory_stream_equals_full_inventory(spark, tiny):
-    landing = split_landing(spark, tiny, 2, only_first=1)
+    """Errors and experiments land after the rest, and then the second half of all tables."""
+    late = ["experiments", "fetch_errors"]
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    add_parts(spark, tiny, landing, 2, [0], [t for t in TABLES if t not in late])
+    for t in late:
+        spark.read.parquet(f"{tiny}/{t}.parquet").limit(0).write.parquet(f"{landing}/{t}.parquet")
     state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
-    inventory_stream.start_inventory_stream(spark, landing, state).awaitTermination()
-    add_parts(spark, tiny, landing, 2, [1])
-    got = inventory_stream.inventory_stream(spark, landing, state)
-    L = Landing(spark, tiny)
-    full = inv.registry_inventory(L.registered_models, L.model_versions, L.runs,
-                                  L.experiments, L.artifacts, L.fetch_errors)
     cols = [c for c in INVENTORY_NAMES if c != "extracted_at"]
-    assert rows_of(got.select(*cols).collect()) == rows_of(full.select(*cols).collect())
+    for tables, part in (([], 0), (late, 0), (TABLES, 1)):
+        add_parts(spark, tiny, landing, 2, [part], tables)
+        got = inventory_stream.inventory_stream(spark, landing, state)
+        assert rows_of(got.select(*cols).collect()) == full_inventory(spark, landing)
+
+
+def test_replayed_batch_starts_from_the_version_before_it(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="state-", dir="/tmp") + "/t", "n int")
+    one = spark.createDataFrame([(1,)], "n int")
+    for batch in (0, 1, 1):
+        table.write(table.read(before=batch).unionByName(one), batch)
+    spark.createDataFrame([(9,)], "n int").write \
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{table.folder}/000000000002-unfinished")
+    assert [r.n for r in table.read().collect()] == [1, 1]
