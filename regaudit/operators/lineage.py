@@ -1,9 +1,8 @@
 """Lineage of a run: model flavors, loader, signature, feature tables, datasets.
 
 Lineage belongs to the run, not the version: versions that share a run share
-it. Each artifact file and each history tag is parsed exactly once, on the
-executor that scans it, and only the small parsed struct is shuffled to the
-joins by run id. Feature tables are assembled from the parsed spec with
+it. Artifact files are spread by run id over all cores and parsed once each;
+the joins by run id use that same partitioning. Feature tables are assembled from the parsed spec with
 in-row array functions, with no shuffle.
 """
 
