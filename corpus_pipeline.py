@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regaudit.llm.byte_bpe import decode, encode, share_ranks
-from regaudit.llm.decontaminate import find_passages
+from regaudit.llm.decontaminate import drop_contaminated
 from regaudit.llm.language_id import UNKNOWN, identify, learn_languages
 from regaudit.llm.line_dedup import remove_repeated_lines
 from regaudit.llm.near_dedup import link_texts
@@ -46,10 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    clean = found.where(F.size("passages") == 0).select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi").select(docs.columns)
+    """Drops documents that hold ten words in a row of a benchmark item, or little but a short one."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

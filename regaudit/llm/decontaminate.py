@@ -14,6 +14,7 @@ benchmark is a single block.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -132,6 +133,44 @@ def find_passages(texts: DataFrame, items: DataFrame, size: int = WINDOW) -> Dat
     return found
 
 
+def is_benchmark_text(text: str, automaton: ahocorasick.Automaton, lengths: list[int], size: int) -> bool:
+    """Whether a text holds a full window, or mostly consists of one shorter item.
+
+    ``lengths`` has the number of words of each item; items are numbered from 0.
+    """
+    n_words, found = passages(text, automaton)
+    covered = Counter()
+    for p in found:
+        covered[p["item_id"]] += p["last_word"] - p["first_word"] + 1
+    return any(lengths[item] >= size or 2 * n > n_words for item, n in covered.items())
+
+
+def drop_contaminated(texts: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
+    """The rows of ``texts``, with all their columns, that are free of benchmark text.
+
+    A row goes if it holds ``size`` consecutive words of an item. An item of fewer words,
+    such as a one-word answer, also stands in many texts that have nothing to do with the
+    benchmark: it only counts where it makes up more than half of a text's words.
+    """
+    def drop(texts: DataFrame, block: tuple[tuple[int, str], ...]) -> DataFrame:
+        # Numbered anew, as texts of different length may share an item_id.
+        block = tuple((i, text) for i, (_, text) in enumerate(block))
+
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = automaton_of(block, size)
+            lengths = [spaced(text).count(" ") - 1 for _, text in block]
+            for batch in batches:
+                yield batch.filter(pa.array([
+                    not is_benchmark_text(t.as_py() or "", automaton, lengths, size)
+                    for t in batch["text"]], pa.bool_()))
+
+        return texts.mapInArrow(kept, texts.schema)
+
+    for block in item_blocks(items):
+        texts = drop(texts, block)
+    return texts
+
+
 def contamination_report(texts: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """One row per text: how many words benchmark passages cover, and of which items."""
     covered = F.size(F.array_distinct(F.flatten(F.transform(
