@@ -22,8 +22,15 @@ LEAST_SURE = 0.5  # a language less probable than this is no decision
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no recognisable language: no letters, or no language is probable."""
-    found = identify(docs, learn_languages(docs))
+    """Drops documents in no recognisable language: no letters, or no language is probable.
+
+    If no document has both a text and a lang, no language can be learned; then every
+    document with a letter stays.
+    """
+    learned = learn_languages(docs)
+    if learned is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, learned)
     known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE))
     return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 

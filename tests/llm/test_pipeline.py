@@ -30,3 +30,10 @@ def test_short_benchmark_items_drop_only_their_own_texts(spark, documents, tmp_p
     kept = corpus_pipeline.drop_benchmark_texts(spark, documents(rows), str(tmp_path))
     assert kept.columns == documents(rows).columns
     assert sources(kept) == ["clean", "no id", "null", "repeated word"]
+
+
+def test_documents_stay_when_no_language_can_be_learned(spark, documents):
+    rows = [(1, "some text", None, "latin"), (2, "12 !!", None, "digits"), (3, "你好", None, "han"),
+            (4, None, "en", "null"), (None, "é", None, "no id")]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(rows), "")
+    assert sources(kept) == ["han", "latin", "no id"]
