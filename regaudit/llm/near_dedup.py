@@ -48,7 +48,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     for _, _, data, bounds in text_slices(column):
         hashes, starts = token_hashes(LOWER[data], bounds)
         total = mix(hashes + np.uint64(words))
-        for i in range(1, words):
+        for i in range(1, min(words, len(hashes))):
             total[:len(hashes) - i] = mix(total[:len(hashes) - i] * np.uint64(3) + hashes[i:])
         for a, b in zip(starts.tolist(), starts[1:].tolist()):
             if b - a >= words:

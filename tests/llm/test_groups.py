@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from regaudit.llm import line_dedup, near_dedup, repeats, sharding, site_quality, vector_dedup
 
@@ -53,6 +54,11 @@ def test_near_duplicates(docs):
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_shingles_of_a_single_short_text():
+    for text in ("one", "one two", "one two three", "one two three four"):
+        assert [len(s) for s in near_dedup.shingle_sets(pa.array([text]), 5)] == [1]
+
+
 def test_repeated_passages(docs):
     rows = made_up_texts(2)
     first = defaultdict(lambda: 10 ** 9)
