@@ -5,8 +5,9 @@ Vectors close to a split go to both sides, so near neighbours rarely part, and w
 tree separates another one keeps together. Vectors are compared only within leaves; a
 pair that shares several leaves counts in the first of them.
 
-The trees are fitted on a bounded sample of ``SAMPLE`` vectors; all vectors pass
-through them. Equal vectors go through as one, with their number as weight.
+Vectors of each length have a forest of their own, fitted on a bounded sample of
+``SAMPLE`` of them; all vectors pass through. Equal vectors go through as one, with
+their number as weight.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,13 +90,13 @@ def _links_in_leaf(group: pa.Table, threshold: float) -> pa.Table:
 
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Links between vectors of equal label whose cosine is at least ``threshold``.
+    """Links between vectors of equal label and length whose cosine is at least ``threshold``.
 
     ``vectors``: vec_id, embedding and label. Returns one row per input row: ``vec_id``,
     ``n_links`` (other vectors linked directly) and ``component_id`` (the smallest
     vec_id reachable over links). Vectors without a label, null or zero vectors and
-    those with a null or non-finite component link with nothing; so do vectors of another
-    length than most. Rows with a null ``vec_id`` are left out.
+    those with a null or non-finite component link with nothing. Rows with a null
+    ``vec_id`` are left out.
     """
     all_rows = vectors.select("vec_id", "embedding", "label").where("vec_id is not null")
     usable = F.col("label").isNotNull() & (F.size("embedding") > 0) & F.forall("embedding", lambda x:
@@ -102,39 +104,47 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sound = all_rows.where(usable)
     equal = saved(sound.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("weight")), "vectors")
-    total = equal.count()
-    sizes = equal.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").head(1)
-    if not total:
+    sizes = equal.groupBy(F.size("embedding").alias("size")).count().collect()  # one row per length
+    if not sizes:
         return all_rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                F.col("vec_id").alias("component_id"))
-    units = equal.where(F.size("embedding") == sizes[0]["n"])
-    sample = units.select("embedding").orderBy(F.xxhash64("first")).limit(SAMPLE).toArrow()
     unit = lambda column: (lambda x: x / np.linalg.norm(x, axis=1, keepdims=True))(
         np.stack(column.to_numpy(zero_copy_only=False)).astype(float))
-    forest = fit_forest(unit(sample["embedding"]), max(0, math.ceil(math.log2(total / LEAF))))
+    forests = {}
+    for size, count in sizes:
+        depth = max(0, math.ceil(math.log2(count / LEAF)))
+        if depth:
+            sample = equal.where(F.size("embedding") == size).select("embedding") \
+                .orderBy(F.xxhash64("first")).limit(SAMPLE).toArrow()
+            forests[size] = fit_forest(unit(sample["embedding"]), depth)
+        else:  # a single leaf holds them all
+            forests[size] = fit_forest(np.empty((0, size)), 0, trees=1)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for every_size in batches:
+            lengths = pc.list_value_length(every_size["embedding"])
+            for size in pc.unique(lengths).to_pylist():
+                batch = every_size.filter(pc.equal(lengths, size))
                 own = unit(batch["embedding"])
-                row, leaf = leaves_of(own, forest)
+                row, leaf = leaves_of(own, forests[size])
                 every = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(row, np.arange(len(own) + 1)), pa.int32()), pa.array(leaf))
                 for at in range(0, len(row), 4096):
                     part = row[at:at + 4096]
                     yield pa.RecordBatch.from_arrays([
                         batch["first"].take(pa.array(part)), batch["label"].take(pa.array(part)),
-                        batch["weight"].take(pa.array(part)), pa.array(leaf[at:at + 4096]),
-                        every.take(pa.array(part)), pa.FixedSizeListArray.from_arrays(
-                            pa.array(own[part].ravel()), own.shape[1]).cast(pa.list_(pa.float64()))],
-                        ["vec_id", "label", "weight", "leaf", "leaves", "unit"])
-
-    kind = units.schema["label"].dataType.simpleString()
-    in_leaves = units.select("first", "label", "weight", "embedding").mapInArrow(
-        placed, f"vec_id long, label {kind}, weight long, leaf long, leaves array<long>, "
+                        batch["weight"].take(pa.array(part)), pa.array(np.full(len(part), size, np.int32)),
+                        pa.array(leaf[at:at + 4096]), every.take(pa.array(part)),
+                        pa.FixedSizeListArray.from_arrays(
+                            pa.array(own[part].ravel()), size).cast(pa.list_(pa.float64()))],
+                        ["vec_id", "label", "weight", "size", "leaf", "leaves", "unit"])
+
+    kind = equal.schema["label"].dataType.simpleString()
+    in_leaves = equal.select("first", "label", "weight", "embedding").mapInArrow(
+        placed, f"vec_id long, label {kind}, weight long, size int, leaf long, leaves array<long>, "
                 "unit array<double>").withColumn("one", F.lit(1))
-    found = saved(pair_blocks(in_leaves, ["leaf", "label"], "vec_id", "one", BLOCK)
-                  .groupBy("leaf", "label", "left", "right").applyInArrow(
+    found = saved(pair_blocks(in_leaves, ["size", "leaf", "label"], "vec_id", "one", BLOCK)
+                  .groupBy("size", "leaf", "label", "left", "right").applyInArrow(
                       lambda group: _links_in_leaf(group, threshold),
                       "node long, hub long, found long"), "vectors")
     groups = connected_components(found.select("node"), found)

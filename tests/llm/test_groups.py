@@ -110,6 +110,20 @@ def test_vectors(spark):
     assert len(found) == len(rows) + len(odd)
 
 
+def test_vectors_of_several_lengths(spark):
+    random_ = np.random.default_rng(8)
+    rows, expected = [], {}
+    for size, n in ((16, 400), (24, 300), (32, 1)):  # each vector has one near copy
+        for v in random_.normal(size=(n, size)):
+            at = len(rows)
+            rows += [(at, v.tolist(), 1), (at + 1, (v * 2 + 1e-3).tolist(), 1)]
+            expected |= {at: at, at + 1: at}
+    found = vector_dedup.link_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: r["component_id"] for r in found} == expected
+    assert all(r["n_links"] == 1 for r in found)
+
+
 def test_site_quality(spark):
     # Texts and labels made up for the test: "junk" marks low quality, "rude" toxic texts.
     random.seed(6)
