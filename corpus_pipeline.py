@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and
 the folder of the other corpus tables. All but the last return the columns of
 ``documents``; each result is written as Parquet and read back as the next one's input.
+Every row is a document of its own, also where ids are missing or repeated.
 """
 
 from __future__ import annotations
@@ -21,18 +22,28 @@ from regaudit.session import saved
 LEAST_SURE = 0.5  # a language less probable than this is no decision
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Adds ``key``, unlike in any two rows: the id, missing ones last, and the row's number.
+
+    The rows are stored with it, so that all sides of a join see the same keys.
+    """
+    return saved(docs.withColumn("key", F.struct(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"),
+        F.monotonically_increasing_id().alias("row"))), "corpus")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no recognisable language: no letters, or no language is probable.
 
     If no document has both a text and a lang, no language can be learned; then every
     document with a letter stays.
     """
-    learned = learn_languages(docs)
+    # The sample is chosen by id; this one is never null and tells repeated ids apart.
+    learned = learn_languages(docs.withColumn("doc_id", F.xxhash64("doc_id", "text")))
     if learned is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, learned)
-    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return identify(docs, learned, docs.columns).where(
+        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,16 +51,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document goes if nothing but blank lines is left of it.
     """
-    left = remove_repeated_lines(docs).where("n_removed = 0 or trim(text) != ''")
-    others = docs.drop("text", "n_chars")
-    return others.join(left.select("doc_id", "text", F.length("text").cast("long").alias("n_chars")),
-                       "doc_id").select(docs.columns)
+    keyed = with_keys(docs)
+    left = remove_repeated_lines(keyed.select(F.col("key").alias("doc_id"), "text")) \
+        .where("n_removed = 0 or trim(text) != ''")
+    return keyed.drop("text", "n_chars").join(left.select(
+        F.col("doc_id").alias("key"), "text", F.length("text").cast("long").alias("n_chars")),
+        "key").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    kept = link_texts(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    keyed = with_keys(docs).withColumn("row", F.col("key.row"))
+    groups = link_texts(keyed.select(F.col("row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("row"), "component_id")
+    kept = keyed.select("row", "key").join(groups, "row").groupBy("component_id") \
+        .agg(F.min("key").alias("first")).select(F.col("first.row").alias("row"))
+    return keyed.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ every labelled document. The classifier itself is fitted on a bounded sample, at
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -107,16 +107,17 @@ def learn_languages(texts: DataFrame, sample: int = SAMPLE) -> tuple[Model, np.n
     return train(examples, rows["lang"].to_pylist(), BUCKETS), idf
 
 
-def identify(texts: DataFrame, learned: tuple[Model, np.ndarray] | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, its probability, for every row.
+def identify(texts: DataFrame, learned: tuple[Model, np.ndarray] | None,
+             keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score``, its probability, for every row.
 
     Null texts, texts without a letter and all texts of an untrained model are ``und``
     with a score of 0.
     """
     if learned is None:
-        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return texts.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = texts.sparkSession.sparkContext.broadcast(learned)  # BUCKETS x languages
-    kind = texts.schema["doc_id"].dataType.simpleString()
+    schema = texts.select(*keep).schema.add("lang_pred", "string").add("score", "double")
 
     def predict(text: str) -> tuple[str, float]:
         model, idf = shared.value
@@ -128,13 +129,12 @@ def identify(texts: DataFrame, learned: tuple[Model, np.ndarray] | None) -> Data
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [predict(t.as_py() or "") for t in batch.column(1)]
+            found = [predict(t.as_py() or "") for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([f[0] for f in found], pa.string()),
-                pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
+                *(batch[c] for c in keep), pa.array([f[0] for f in found], pa.string()),
+                pa.array([f[1] for f in found], pa.float64())], [*keep, "lang_pred", "score"])
 
-    return texts.select("doc_id", "text").mapInArrow(
-        predicted, f"doc_id {kind}, lang_pred string, score double")
+    return texts.select(*dict.fromkeys([*keep, "text"])).mapInArrow(predicted, schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -37,3 +37,30 @@ def test_documents_stay_when_no_language_can_be_learned(spark, documents):
             (4, None, "en", "null"), (None, "é", None, "no id")]
     kept = corpus_pipeline.keep_known_languages(spark, documents(rows), "")
     assert sources(kept) == ["han", "latin", "no id"]
+
+
+def test_missing_and_repeated_ids_are_documents_of_their_own(spark, documents):
+    english, german = "the house and the garden of the king ", "das haus und der garten des königs "
+    rows = [(i, (english, german)[i % 2] + f"number {i} " * 3, ("en", "de")[i % 2], f"s{i}") for i in range(40)]
+    rows += [(None, english * 2, "en", "null a"), (None, german * 2, None, "null b"),
+             (7, english + "again", "en", "again a"), (7, german + "nochmal", "de", "again b")]
+    docs = documents(rows)
+    assert sources(corpus_pipeline.keep_known_languages(spark, docs, "")) == sorted(r[3] for r in rows)
+    without_ids = documents([(None, *r[1:]) for r in rows])
+    assert sources(corpus_pipeline.keep_known_languages(spark, without_ids, "")) == sorted(r[3] for r in rows)
+
+    rows = [(5, "a\nb\nc\nd", None, "first"), (5, "x\na\nb\nc", None, "second"), (None, "a\nb\nc\ny", None, "null"),
+            (None, "z", None, "other null"), (9, "a\nb\nc", None, "gone")]
+    left = {r["source"]: (r["doc_id"], r["text"], r["n_chars"])
+            for r in corpus_pipeline.drop_repeated_lines(spark, documents(rows), "").collect()}
+    assert left.pop("null") == (None, "y", 1) and left.pop("other null") == (None, "z", 1)
+    # which of two rows with one id comes first is open, but only one of them keeps the passage
+    assert sorted(left) == ["first", "second"]
+    assert sorted(text for _, text, _ in left.values()) in (["a\nb\nc\nd", "x"], ["d", "x\na\nb\nc"])
+
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, long, None, "null copy"), (5, "one text", None, "a"), (5, "another text", None, "b"),
+            (8, long, None, "copy"), (3, long + " more", None, "smallest"), (None, "third text", None, "c"),
+            (None, None, None, "no text")]
+    assert sources(corpus_pipeline.drop_near_duplicates(spark, documents(rows), "")) == [
+        "a", "b", "c", "no text", "smallest"]
