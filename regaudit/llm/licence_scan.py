@@ -2,11 +2,12 @@
 
 Every template is a licence notice as words, with key phrases that a text must
 hold at the right places. The corpus itself says which licence words are rare: a
-first pass counts in how many texts each template word occurs. The rarest word of
-a template is its entry in the index, with the place it has in the template. A
-second pass looks up a text's index words, lays the template over the text so that
-the word and its place agree, verifies the key phrases and scores how much of the
-template, weighted by rarity, stands at the expected places.
+first pass counts in how many texts each template word occurs. The rarest words of
+a template are its entries in the index, with the places they have in the template. A
+second pass looks up where a text holds them. Each word's places tell where the template
+would begin; only beginnings on which all its words agree are left. There the key phrases
+are verified, and the score is how much of the template, weighted by rarity, stands at
+the expected places.
 
 Both passes are array expressions over each text; only the word counts, one row
 per template word, are shuffled or reach the driver.
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RARE_WORDS = 3  # index entries of a template, or fewer if its key phrases have fewer words
 # Words are digits, letters and everything beyond ASCII; A-Z become lower case.
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BETWEEN = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -50,6 +52,12 @@ TEMPLATES = (
              ("gnu general public license version 3",)),
     Template("gpl-2", "licensed under the gnu general public license version 2",
              ("gnu general public license version 2",)),
+    *(Template(f"gpl-{version}", "this program is free software you can redistribute it and or modify it "
+               "under the terms of the gnu general public license as published by the free software "
+               f"foundation either version {version} of the license or at your option any later version",
+               ("gnu general public license as published by the free software foundation",
+                f"either version {version} of the license"))
+      for version in (2, 3)),
     Template("bsd", "redistribution and use in source and binary forms with or without modification "
              "are permitted provided that the following conditions are met",
              ("redistribution and use in source and binary forms",)),
@@ -93,11 +101,12 @@ def _index(templates: tuple[Template, ...], weights: dict[str, float]) -> Column
         words = t.text.split()
         total = sum(weights[w] for w in words)
         keys = [k.split() for k in t.keys]
-        # The index word comes from a key phrase, so every text that matches holds it.
-        rare = max(keys[0], key=lambda w: weights[w])
+        # Index words come from key phrases, so every text that matches holds all of them.
+        places = {w: _find(words, k) + k.index(w) for k in keys for w in k}
+        rare = sorted(places, key=lambda w: -weights[w])[:RARE_WORDS]
         entries.append(F.struct(
-            F.lit(rare).alias("rare"),
-            F.lit(_find(words, keys[0]) + keys[0].index(rare)).alias("place"),
+            F.array(*[F.struct(F.lit(w).alias("word"), F.lit(places[w]).alias("place"))
+                      for w in rare]).alias("rare"),
             F.lit(t.label).alias("label"), F.lit(t.base).alias("base"),
             F.array(*[F.struct(F.lit(_find(words, k)).alias("at"),
                                F.array(*map(F.lit, k)).alias("words")) for k in keys]).alias("keys"),
@@ -112,16 +121,16 @@ def scan_licences(texts: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     Returns one row per input row: ``doc_id``, ``n_words`` and ``notices``, an array
     of (label, base, start, score): the word, counted from 0, at which the template
     begins, and the weighted share of its words found in place. ``start`` is below
-    0 where a text begins inside a template. A rare word that repeats within a
-    phrase is tried at each of its occurrences in the text. Null and empty texts
-    have no words and no notices; repeated rows are scanned each on their own.
+    0 where a text begins inside a template. Null and empty texts have no words and
+    no notices; repeated rows are scanned each on their own.
     """
     index = _index(templates, word_weights(texts, templates))
-    rare = F.transform(index, lambda t: t["rare"])
+    rarest = F.array_distinct(F.transform(index, lambda t: t["rare"][0]["word"]))
+    rare = F.array_distinct(F.flatten(F.transform(index, lambda t: t["rare"]["word"])))
     words = texts.select("doc_id", words_of(F.col("text")).alias("words"))
     spotted = words.select(
         "doc_id", "words",
-        F.when(F.arrays_overlap("words", rare), F.filter(
+        F.when(F.arrays_overlap("words", rarest), F.filter(
             F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
             lambda x: F.array_contains(rare, x["word"]))).alias("spots"))
 
@@ -130,8 +139,13 @@ def scan_licences(texts: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
         return (first >= 1) & (F.slice("words", F.greatest(first, F.lit(1)), F.size(key["words"]))
                                == key["words"])
 
-    def placed(spot: Column, t: Column) -> Column:
-        start = spot["at"] - t["place"]
+    def starts(t: Column) -> Column:
+        """Where the template would begin by all of its index words."""
+        by_word = F.transform(t["rare"], lambda r: F.transform(
+            F.filter("spots", lambda s: s["word"] == r["word"]), lambda s: s["at"] - r["place"]))
+        return F.aggregate(by_word, by_word[0], F.array_intersect)
+
+    def placed(start: Column, t: Column) -> Column:
         share = F.aggregate(
             F.transform(t["words"], lambda w, i: F.when(
                 F.get("words", start + i) == w["word"], w["weight"]).otherwise(0.0)),
@@ -139,10 +153,9 @@ def scan_licences(texts: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
         return F.struct(t["label"].alias("label"), t["base"].alias("base"), start.alias("start"),
                         F.least(F.round(share, 6), F.lit(1.0)).alias("score"))
 
-    notices = F.flatten(F.transform("spots", lambda s: F.transform(
-        F.filter(index, lambda t: (t["rare"] == s["word"]) & F.forall(
-            t["keys"], lambda k: stands(s["at"] - t["place"], k))),
-        lambda t: placed(s, t))))
+    notices = F.when(F.col("spots").isNotNull(), F.flatten(F.transform(index, lambda t: F.transform(
+        F.filter(starts(t), lambda start: F.forall(t["keys"], lambda k: stands(start, k))),
+        lambda start: placed(start, t)))))
     return spotted.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.coalesce(notices, F.array().cast(

@@ -38,6 +38,18 @@ def test_licence_notices(docs):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_standard_gpl_headers(docs):
+    header = ("# This program is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n"
+              "# (at your option) any later version.\n")
+    rows = [(2, "x = 1\n" + header.format(2)), (3, header.format(3)), (4, header.format(3).replace("General", "Lesser General")),
+            (5, "the Free Software Foundation, either version 3 of the License; GNU General Public License")]
+    found = by_id(licence_scan.licence_report(docs(rows)))
+    assert {i: r["labels"] for i, r in found.items()} == {2: "gpl-2", 3: "gpl-3", 4: "", 5: ""}
+    assert found[3]["score"] == 1 and found[3]["n_base"] == 0
+
+
 def test_token_ids_equal_the_rank_files_own_encoding(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS)
     with open(path, "rb") as lines:
