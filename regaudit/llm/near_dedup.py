@@ -3,11 +3,11 @@
 A text is the set of its word shingles. Its MinHash signature has ``COORDINATES``
 numbers; two texts agree in a coordinate with the probability of their similarity.
 
-1. Texts are posted under pairs of a coordinate and its value. Candidates must agree in
-   ``MATCHES`` coordinates, so they already meet among the first COORDINATES - MATCHES +
-   1 of them (the prefix) and later coordinates need no postings. A long posting list is
-   cut by a second coordinate in which its texts agree, which skips texts that share
-   just one frequent shingle.
+1. Texts are posted under pairs of a coordinate and its value. Candidates must agree in a
+   number of coordinates that follows from the similarity asked for (``matches_for``), so
+   they already meet among the first COORDINATES - matches + 1 of them (the prefix) and
+   later coordinates need no postings. A long posting list is cut by a second coordinate
+   in which its texts agree, which skips texts that share just one frequent shingle.
 2. Within a list, agreeing coordinates are counted and candidates joined into groups.
 3. Within a candidate group the full shingle sets are compared. Only these exact
    similarities make links.
@@ -19,6 +19,7 @@ size in one task: lists and groups are compared in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +32,26 @@ from regaudit.operators.graphs import connected_components
 from regaudit.session import saved
 
 COORDINATES = 32
-# A pair exactly at a similarity of 0.85 agrees in fewer coordinates once in 1,700 times;
-# at 0.8 once in 120 times.
-MATCHES = 20
+MOST_MATCHES = 20
+MISSED = 0.001  # the most pairs lost among those exactly at the similarity asked for
 LONG_LIST = 1_000
 BLOCK = 2_000
 BLOCK_SHINGLES = 1_000_000
 SALTS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
+def matches_for(percent: int) -> int:
+    """In how many coordinates candidates must agree to lose at most ``MISSED`` of the pairs.
+
+    Agreeing coordinates follow the binomial law. Two is the least, as long posting lists
+    are cut by a second coordinate; below 26 hundredths more pairs than ``MISSED`` are lost.
+    """
+    same = percent / 100
+    lost = lambda matches: sum(comb(COORDINATES, k) * same ** k * (1 - same) ** (COORDINATES - k)
+                               for k in range(matches))
+    return next((m for m in range(MOST_MATCHES, 2, -1) if lost(m) <= MISSED), 2)
+
+
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, as sorted 64-bit hashes.
 
@@ -89,12 +101,12 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
         signed, "doc_id long, n_shingles long, set1 long, set2 long, signature array<int>")
 
 
-def postings(signed: DataFrame) -> DataFrame:
+def postings(signed: DataFrame, matches: int) -> DataFrame:
     """(list, doc_id, at): posting lists, long ones cut by a second coordinate.
 
     ``at`` is the first coordinate in which the texts of a list agree.
     """
-    prefix = COORDINATES - MATCHES + 1
+    prefix = COORDINATES - matches + 1
     entry = lambda x, i: F.struct(i.alias("at"), F.xxhash64(i, x).alias("list"))
     first = signed.select("doc_id", "signature", F.explode(F.slice(F.transform(
         "signature", entry), 1, prefix)).alias("p")).select("doc_id", "p.list", "p.at")
@@ -109,12 +121,12 @@ def postings(signed: DataFrame) -> DataFrame:
     return short.select("list", "doc_id", "at").unionByName(long)
 
 
-def _candidates(group: pa.Table) -> pa.Table:
+def _candidates(group: pa.Table, matches: int) -> pa.Table:
     own = np.stack(group["signature"].to_numpy())
     agree, at = np.zeros((len(own), len(own)), np.uint8), group["at"][0].as_py()
     for column in own.T:
         agree += column[:, None] == column[None, :]
-    links = (agree >= MATCHES) & compared(group["own"].to_numpy())
+    links = (agree >= matches) & compared(group["own"].to_numpy())
     for column in own.T[:at]:  # a pair that agrees earlier is linked in an earlier list
         links &= column[:, None] != column[None, :]
     return _linked(group, links)
@@ -153,14 +165,16 @@ def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     ``doc_id`` are left out; rows that repeat a doc_id are told apart by their text.
     """
     texts = texts.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    matches = matches_for(percent)
     signed = saved(signatures(texts, words), "signatures")
     sets = ["n_shingles", "set1", "set2"]
     first = saved(signed.where("n_shingles > 0").groupBy(*sets).agg(
         F.min("doc_id").alias("first"), F.first("signature").alias("signature")), "sets")
     one = first.select(F.col("first").alias("doc_id"), "signature")
-    lists = pair_blocks(postings(one).withColumn("one", F.lit(1)), ["list"], "doc_id", "one", BLOCK)
+    lists = pair_blocks(postings(one, matches).withColumn("one", F.lit(1)), ["list"], "doc_id", "one", BLOCK)
     candidates = lists.select("doc_id", "list", "at", "own", "left", "right").join(one, "doc_id") \
-        .groupBy("list", "left", "right").applyInArrow(_candidates, "node long, hub long")
+        .groupBy("list", "left", "right").applyInArrow(
+            lambda group: _candidates(group, matches), "node long, hub long")
     candidates = saved(candidates.distinct(), "candidates")
     groups = connected_components(candidates.select("node"), candidates)
 

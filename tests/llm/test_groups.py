@@ -54,6 +54,15 @@ def test_near_duplicates(docs):
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_duplicates_at_a_low_similarity(docs):
+    rows = []
+    for i in range(0, 80, 2):  # two texts with 40 of 80 words in common
+        common = [f"c{i}x{k}" for k in range(40)]
+        rows += [(j, " ".join(common + [f"o{j}x{k}" for k in range(20)])) for j in (i, i + 1)]
+    found = near_dedup.link_texts(docs(rows), words=1, percent=50).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(80)}
+
+
 def test_shingles_of_a_single_short_text():
     for text in ("one", "one two", "one two three", "one two three four"):
         assert [len(s) for s in near_dedup.shingle_sets(pa.array([text]), 5)] == [1]
