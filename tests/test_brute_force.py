@@ -9,7 +9,7 @@ import math
 import pytest
 
 import brute
-from conftest import data_root
+from compare import data_root
 from regaudit.plans import inventory_jobs, lineage_jobs, registry_jobs, run_jobs
 
 FOLDERS = ["sf0.01", "odd"]

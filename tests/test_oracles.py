@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import compare, duck
+from compare import compare, data_root, duck
 from regaudit.plans import inventory_jobs, lineage_jobs, registry_jobs, run_jobs
 from regaudit.plans.oracle import sql_names, sql_text
 
@@ -22,7 +22,6 @@ def job(name):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql_names())
 def test_matches_reference_sql(spark, name, folder):
-    from conftest import data_root
     root = f"{data_root()}/{folder}"
     ok, detail = compare(job(name)(spark, root), duck(root), sql_text(name))
     assert ok, f"{name} on {folder}: {detail}"
