@@ -34,9 +34,10 @@ def compared(own: np.ndarray) -> np.ndarray:
 
 def roots(links: np.ndarray) -> np.ndarray:
     """For each row the first row that it reaches over links."""
-    label = np.arange(len(links))
+    label = np.arange(len(links), dtype=np.int32)
+    none = np.int32(len(links))
     while True:
-        offered = np.minimum(label, np.where(links, label, len(links)).min(axis=1))
+        offered = np.minimum(label, np.where(links, label, none).min(axis=1))
         offered = offered[offered]
         if (offered == label).all():
             return label

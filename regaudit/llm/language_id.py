@@ -1,7 +1,7 @@
 """The language of texts, learned from labelled documents.
 
 Texts become TF-IDF vectors of character 1- to 3-grams. Document frequencies come from
-every labelled document. The classifier itself is fitted on a bounded sample, at most
+every labelled document. The classifier itself is fitted on a bounded sample, about
 ``SAMPLE`` documents for each language.
 """
 
@@ -12,15 +12,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regaudit.llm.logistic import Example, Model, train
+from regaudit.llm.sampling import class_sample
 from regaudit.llm.tokens import mix
 
 SAMPLE = 500
 BUCKETS = 1 << 16  # a power of two
-STEP = 1 << 20  # characters of a text handled at once
+STEP = 1 << 17  # characters of a text handled at once
 UNKNOWN = "und"
 
 
@@ -78,30 +79,28 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
 def learn_languages(texts: DataFrame, sample: int = SAMPLE) -> tuple[Model, np.ndarray] | None:
     """A model and its inverse document frequencies; None without labelled texts.
 
-    ``texts``: doc_id, text and lang. Rows without a text or a lang teach nothing. The
-    sample of each language holds the documents with the smallest hashes of their ids.
+    ``texts``: doc_id, text and lang. Rows without a text or a lang teach nothing; a doc_id
+    that repeats within a language gives one example.
     """
     usable = texts.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     frequencies = _document_frequencies(usable)
     if not frequencies[-1]:
         return None
     idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
-    order = F.xxhash64("doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("rank", F.row_number().over(
-        Window.partitionBy("lang").orderBy(order, "doc_id"))).where(F.col("rank") <= sample)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, lang in zip(batch.column(0), batch.column(1)):
+            for text, lang, place in zip(*batch.columns):
                 features, values = example_of(gram_counts(text.as_py())[1], idf)
                 yield pa.RecordBatch.from_pylist([{
-                    "lang": lang.as_py(), "features": features, "values": values}], schema=pa.schema({
-                        "lang": pa.string(), "features": pa.list_(pa.int32()),
-                        "values": pa.list_(pa.float32())}))
-
-    rows = usable.join(chosen.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi") \
-        .select("text", "lang", "doc_id").orderBy(F.xxhash64("doc_id", F.lit("shuffled")), "doc_id").select("text", "lang") \
-        .mapInArrow(counted, "lang string, features array<int>, values array<float>").toArrow()
+                    "lang": lang.as_py(), "place": place.as_py(), "features": features, "values": values}],
+                    schema=pa.schema({"lang": pa.string(), "place": pa.int64(), "features": pa.list_(pa.int32()),
+                                      "values": pa.list_(pa.float32())}))
+
+    rows = class_sample(usable, "lang", sample) \
+        .select("text", "lang", F.xxhash64("doc_id", F.lit("shuffled")).alias("place")) \
+        .mapInArrow(counted, "lang string, place long, features array<int>, values array<float>") \
+        .toArrow().sort_by([("place", "ascending"), ("lang", "ascending")])
     examples = [(f.values.to_numpy(), v.values.to_numpy().astype(float))
                 for f, v in zip(rows["features"], rows["values"])]
     return train(examples, rows["lang"].to_pylist(), BUCKETS), idf

@@ -37,6 +37,7 @@ MISSED = 0.001  # the most pairs lost among those exactly at the similarity aske
 LONG_LIST = 1_000
 BLOCK = 2_000
 BLOCK_SHINGLES = 1_000_000
+LEAST_WEIGHT = 1_000  # shingles a text counts for at least, as comparing also takes memory for each pair
 SALTS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -153,7 +154,7 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
         held = np.zeros((len(sets), 2048), np.float32)
         held[row[a:b], column[a:b] - at] = 1
         common += held @ held.T
-    return common.astype(np.int64)
+    return common
 
 
 def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -181,13 +182,16 @@ def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     def verified(group: pa.Table) -> pa.Table:
         own = list(shingle_sets(group["text"].combine_chunks(), words))
         size = np.array([len(s) for s in own])
-        common = common_shingles(own)
-        union = size[:, None] + size[None, :] - common
-        return _linked(group, (100 * common >= percent * union) & compared(group["own"].to_numpy()))
+        links = compared(group["own"].to_numpy())
+        for row, common in enumerate(common_shingles(own)):
+            common = common.astype(np.int64)
+            links[row] &= 100 * common >= percent * (size[row] + size - common)
+        return _linked(group, links)
 
     members = groups.select(F.col("node").alias("doc_id"), F.col("label").alias("group")) \
-        .join(first.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id")
-    links = saved(pair_blocks(members, ["group"], "doc_id", "n_shingles", BLOCK_SHINGLES)
+        .join(first.select(F.col("first").alias("doc_id"),
+                           F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")), "doc_id")
+    links = saved(pair_blocks(members, ["group"], "doc_id", "weight", BLOCK_SHINGLES)
                   .join(texts, "doc_id").groupBy("group", "left", "right")
                   .applyInArrow(verified, "node long, hub long").distinct(), "links")
     components = connected_components(links.select("node"), links) \

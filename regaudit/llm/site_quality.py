@@ -15,14 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regaudit.llm.logistic import Example, Model, train
+from regaudit.llm.sampling import class_sample
 from regaudit.llm.tokens import BYTES, LOWER, mix, text_slices, token_hashes
 from regaudit.session import saved
 
-SAMPLE = 1_000  # labelled documents of each class that the classifier is fitted on, at most
+SAMPLE = 1_000  # labelled documents of each class that the classifier is fitted on, about
 FEATURES = 1 << 18
 GOOD, LOW, TOXIC = "good", "low", "toxic"
 # Words, and runs of punctuation as tokens of their own; blanks and controls separate them.
@@ -45,25 +46,25 @@ def examples_of(column: pa.Array) -> Iterator[Example]:
 def learn_quality(texts: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | None:
     """A classifier of texts; None if no text is labelled.
 
-    ``labels``: doc_id, quality (1 good, 0 low) and toxic (1 or 0). The sample of each
-    class holds the documents with the smallest hashes of their ids; how common the
-    classes are follows from all labels.
+    ``labels``: doc_id, quality (1 good, 0 low) and toxic (1 or 0). A doc_id that repeats
+    gives one example; how common the classes are follows from all labels.
     """
     kind = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, LOW) \
         .when(F.col("quality") == 1, GOOD)
-    order = F.xxhash64("doc_id")
     known = labels.select("doc_id", kind.alias("kind")).dropna()
-    chosen = known.withColumn("rank", F.row_number().over(
-        Window.partitionBy("kind").orderBy(order, "doc_id"))).where(F.col("rank") <= sample)
+    chosen = class_sample(known, "kind", sample)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(
-                [f for f, _ in examples_of(batch.column(0))], pa.list_(pa.int32()))], ["kind", "features"])
-
-    rows = texts.select("doc_id", "text").join(chosen.select("doc_id", "kind"), "doc_id") \
-        .orderBy(F.xxhash64("doc_id", F.lit("shuffled")), "kind").select("text", "kind") \
-        .mapInArrow(counted, "kind string, features array<int>").toArrow()
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(
+                [f for f, _ in examples_of(batch.column(0))], pa.list_(pa.int32()))], ["kind", "place", "features"])
+
+    # The sample is small by its definition, so the texts stay where they are.
+    rows = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
+        .dropDuplicates(["doc_id", "kind"]) \
+        .select("text", "kind", F.xxhash64("doc_id", F.lit("shuffled")).alias("place")) \
+        .mapInArrow(counted, "kind string, place long, features array<int>") \
+        .toArrow().sort_by([("place", "ascending"), ("kind", "ascending")])
     if not rows.num_rows:
         return None
     examples = [(f.values.to_numpy(), np.ones(len(f.values))) for f in rows["features"]]
