@@ -15,31 +15,32 @@ WINDOW = 3
 
 
 def line_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
-    """(doc_id, line, h1, h2): a 96-bit hash of each window of ``size`` lines.
+    """(doc_id, text_id, line, h1, h2): a 96-bit hash of each window of ``size`` lines.
 
     Windows without any visible character are left out: blank lines are layout,
     not content.
     """
-    lines = texts.select("doc_id", F.split("text", "\n").alias("lines")) \
+    lines = texts.select("doc_id", "text_id", F.split("text", "\n").alias("lines")) \
         .where(F.size("lines") >= size)
-    windows = lines.select("doc_id", F.posexplode(F.transform(
+    windows = lines.select("doc_id", "text_id", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.size("lines") - (size - 1)),
         lambda i: F.slice("lines", i, size))).alias("line", "window"))
     return windows.where(F.exists("window", lambda x: F.trim(x) != "")).select(
-        "doc_id", "line", F.xxhash64("window").alias("h1"), F.hash("window").alias("h2"))
+        "doc_id", "text_id", "line", F.xxhash64("window").alias("h1"), F.hash("window").alias("h2"))
 
 
 def repeated_lines(texts: DataFrame, size: int = WINDOW) -> DataFrame:
-    """(doc_id, covered): the lines, from 0, that later occurrences of a window cover."""
+    """(doc_id, text_id, covered): the lines, from 0, that later occurrences of a window cover."""
     windows = line_windows(texts, size)
+    place = F.struct("doc_id", "text_id", "line")
     # A window that many texts share is combined before the shuffle; the join back
     # has one row on this side for each repeated window.
     first = windows.groupBy("h1", "h2").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n")) \
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1").drop("n")
-    later = windows.join(first, ["h1", "h2"]).where(F.struct("doc_id", "line") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("line").alias("starts")).select(
-        "doc_id", F.array_distinct(F.flatten(F.transform(
+    later = windows.join(first, ["h1", "h2"]).where(place > F.col("first"))
+    return later.groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("starts")).select(
+        "doc_id", "text_id", F.array_distinct(F.flatten(F.transform(
             "starts", lambda p: F.sequence(p, p + (size - 1))))).alias("covered"))
 
 
@@ -49,10 +50,12 @@ def remove_repeated_lines(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     Returns ``doc_id``, ``text`` (what is left), ``n_lines`` and ``n_removed``. Null
     texts stay null with 0 lines; texts of fewer than ``size`` lines stay as they
     are. Rows with a null ``doc_id`` are returned unchanged, and they do not count
-    as occurrences. Rows that repeat a ``doc_id`` are read as one document.
+    as occurrences. Rows that repeat a ``doc_id`` are texts of their own, in no particular
+    order; rows equal in both columns keep the same lines.
     """
+    texts = texts.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     covered = repeated_lines(texts.where(F.col("doc_id").isNotNull()), size)
-    joined = texts.select("doc_id", "text").join(covered, "doc_id", "left") \
+    joined = texts.join(covered, ["doc_id", "text_id"], "left") \
         .withColumn("lines", F.split("text", "\n"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("covered"))
     return joined.select(

@@ -103,23 +103,23 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
 
 
 def postings(signed: DataFrame, matches: int) -> DataFrame:
-    """(list, doc_id, at): posting lists, long ones cut by a second coordinate.
+    """(list, node, at): posting lists, long ones cut by a second coordinate.
 
     ``at`` is the first coordinate in which the texts of a list agree.
     """
     prefix = COORDINATES - matches + 1
     entry = lambda x, i: F.struct(i.alias("at"), F.xxhash64(i, x).alias("list"))
-    first = signed.select("doc_id", "signature", F.explode(F.slice(F.transform(
-        "signature", entry), 1, prefix)).alias("p")).select("doc_id", "p.list", "p.at")
+    first = signed.select("node", "signature", F.explode(F.slice(F.transform(
+        "signature", entry), 1, prefix)).alias("p")).select("node", "p.list", "p.at")
     sizes = first.groupBy("list").count()
     short = first.join(sizes.where(f"count > 1 and count <= {LONG_LIST}"), "list", "left_semi")
     # The next coordinate in which such texts agree lies within one more than the prefix.
     long = first.join(sizes.where(f"count > {LONG_LIST}"), "list", "left_semi") \
-        .join(signed.select("doc_id", "signature"), "doc_id") \
-        .select("doc_id", "at", F.explode(F.transform(
+        .join(signed.select("node", "signature"), "node") \
+        .select("node", "at", F.explode(F.transform(
             F.slice("signature", F.col("at") + 2, F.lit(prefix) - F.col("at")),
             lambda x, i: F.xxhash64("list", i, x))).alias("list"))
-    return short.select("list", "doc_id", "at").unionByName(long)
+    return short.select("list", "node", "at").unionByName(long)
 
 
 def _candidates(group: pa.Table, matches: int) -> pa.Table:
@@ -135,7 +135,7 @@ def _candidates(group: pa.Table, matches: int) -> pa.Table:
 
 def _linked(group: pa.Table, links: np.ndarray) -> pa.Table:
     """Each linked text with the first one it reaches: a few rows, not all pairs."""
-    some, ids = links.any(axis=1), group["doc_id"].to_numpy()
+    some, ids = links.any(axis=1), group["node"].to_numpy()
     return pa.table({"node": ids[some], "hub": ids[roots(links)][some]})
 
 
@@ -163,17 +163,18 @@ def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     Words end at white space; A-Z count as lower case. Returns one row per input row:
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable over
     links. Null and empty texts have no shingles and link with nothing. Rows with a null
-    ``doc_id`` are left out; rows that repeat a doc_id are told apart by their text.
+    ``doc_id`` are left out. Rows that repeat a doc_id are texts of their own.
     """
     texts = texts.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     matches = matches_for(percent)
     signed = saved(signatures(texts, words), "signatures")
     sets = ["n_shingles", "set1", "set2"]
     first = saved(signed.where("n_shingles > 0").groupBy(*sets).agg(
-        F.min("doc_id").alias("first"), F.first("signature").alias("signature")), "sets")
-    one = first.select(F.col("first").alias("doc_id"), "signature")
-    lists = pair_blocks(postings(one, matches).withColumn("one", F.lit(1)), ["list"], "doc_id", "one", BLOCK)
-    candidates = lists.select("doc_id", "list", "at", "own", "left", "right").join(one, "doc_id") \
+        F.min("doc_id").alias("first"), F.first("signature").alias("signature"))
+        .withColumn("node", F.xxhash64(*sets)), "sets")
+    one = first.select("node", "signature")
+    lists = pair_blocks(postings(one, matches).withColumn("one", F.lit(1)), ["list"], "node", "one", BLOCK)
+    candidates = lists.select("node", "list", "at", "own", "left", "right").join(one, "node") \
         .groupBy("list", "left", "right").applyInArrow(
             lambda group: _candidates(group, matches), "node long, hub long")
     candidates = saved(candidates.distinct(), "candidates")
@@ -181,6 +182,10 @@ def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     def verified(group: pa.Table) -> pa.Table:
         own = list(shingle_sets(group["text"].combine_chunks(), words))
+        # another text under the same doc_id isn't the one that is compared here
+        meant = [i for i, (s, total) in enumerate(zip(own, group["set1"].to_numpy().view(np.uint64)))
+                 if s.sum() == total]
+        group, own = group.take(pa.array(meant, pa.int64())), [own[i] for i in meant]
         size = np.array([len(s) for s in own])
         links = compared(group["own"].to_numpy())
         for row, common in enumerate(common_shingles(own)):
@@ -188,15 +193,16 @@ def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             links[row] &= 100 * common >= percent * (size[row] + size - common)
         return _linked(group, links)
 
-    members = groups.select(F.col("node").alias("doc_id"), F.col("label").alias("group")) \
-        .join(first.select(F.col("first").alias("doc_id"),
-                           F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")), "doc_id")
-    links = saved(pair_blocks(members, ["group"], "doc_id", "weight", BLOCK_SHINGLES)
+    members = groups.select("node", F.col("label").alias("group")).join(first.select(
+        "node", "set1", F.col("first").alias("doc_id"),
+        F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")), "node")
+    links = saved(pair_blocks(members, ["group"], "node", "weight", BLOCK_SHINGLES)
                   .join(texts, "doc_id").groupBy("group", "left", "right")
                   .applyInArrow(verified, "node long, hub long").distinct(), "links")
-    components = connected_components(links.select("node"), links) \
-        .select(F.col("node").alias("first"), F.col("label").alias("component"))
-    named = first.select(*sets, "first").join(components, "first", "left") \
+    linked = connected_components(links.select("node"), links).join(first.select("node", "first"), "node")
+    smallest = linked.groupBy("label").agg(F.min("first").alias("component"))
+    components = linked.join(smallest, "label").select("node", "component")
+    named = first.select(*sets, "first", "node").join(components, "node", "left") \
         .select(*sets, F.coalesce("component", "first").alias("component_id"))
     return signed.select("doc_id", *sets).join(named, sets, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regaudit.llm.tokens import mix, text_slices, token_hashes
@@ -104,25 +104,26 @@ def text_words(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _outlines(texts: DataFrame, size: int) -> DataFrame:
-    """(doc_id, same1, same2, anchors) of texts that hold a window; same1 and same2 tell
-    whether two texts have the same words."""
+    """(doc_id, text_id, same1, same2, anchors) of texts that hold a window; same1 and same2
+    tell whether two texts have the same words."""
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(i, int(mix(w + np.arange(len(w), dtype=np.uint64)).sum()),
                      int(mix(w ^ mix(np.arange(len(w), dtype=np.uint64))).sum()),
                      np.unique(window_anchors(w, size)).view(np.int64))
-                    for i, w in enumerate(text_words(batch.column(1))) if len(w) >= size]
+                    for i, w in enumerate(text_words(batch.column(2))) if len(w) >= size]
+            at = pa.array([r[0] for r in rows], pa.int64())
             number = lambda i: pa.array(np.array([r[i] for r in rows], np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array([r[0] for r in rows], pa.int64())), number(1), number(2),
+                batch.column(0).take(at), batch.column(1).take(at), number(1), number(2),
                 pa.array([r[3] for r in rows], pa.list_(pa.int64()))],
-                ["doc_id", "same1", "same2", "anchors"])
+                ["doc_id", "text_id", "same1", "same2", "anchors"])
 
-    return texts.mapInArrow(outlined, "doc_id long, same1 long, same2 long, anchors array<long>")
+    return texts.mapInArrow(outlined, "doc_id long, text_id long, same1 long, same2 long, anchors array<long>")
 
 
 def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """(doc_id, start, n, known, h1, h2): windows whose anchor is among the text's ``shared``.
+    """(doc_id, text_id, start, n, known, h1, h2): windows whose anchor is among the text's ``shared``.
 
     Of windows that are equal within a batch only those of the smallest doc_id go on with
     their hash. The others are ``known`` to repeat; ``n`` of them in a row make one row.
@@ -130,34 +131,35 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, starts, h1, h2 = [], [], [], []
-            for i, words in enumerate(text_words(batch.column(1))):
+            rows, starts, h1, h2 = [], [], [], []
+            for i, words in enumerate(text_words(batch.column(2))):
                 at = np.flatnonzero(np.isin(window_anchors(words, size).view(np.int64),
-                                            batch.column(2)[i].values.to_numpy()))
-                for column, values in zip((docs, starts, h1, h2), (
-                        np.full(len(at), batch.column(0)[i].as_py()), at, *window_hashes(words, at, size))):
+                                            batch.column(3)[i].values.to_numpy()))
+                for column, values in zip((rows, starts, h1, h2), (
+                        np.full(len(at), i), at, *window_hashes(words, at, size))):
                     column.append(values)
-            if not docs:
+            if not rows:
                 continue
-            docs, starts, h1, h2 = map(np.concatenate, (docs, starts, h1, h2))
+            rows, starts, h1, h2 = map(np.concatenate, (rows, starts, h1, h2))
+            docs = batch.column(0).to_numpy()[rows]
             order = np.lexsort((docs, h2, h1))
             new = np.append(True, (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0))[:len(order)]
             known = np.empty(len(docs), bool)
             known[order] = docs[order] > docs[order][new][np.cumsum(new) - 1]
-            follows = known[1:] & known[:-1] & (docs[1:] == docs[:-1]) & (np.diff(starts) == 1)
+            follows = known[1:] & known[:-1] & (rows[1:] == rows[:-1]) & (np.diff(starts) == 1)
             begin = np.flatnonzero(~np.append(False, follows)[:len(docs)])
             h1[known], h2[known] = mix(np.flatnonzero(known).astype(np.uint64)).view(np.int64), 0
             yield pa.RecordBatch.from_arrays([
-                pa.array(docs[begin]), pa.array(starts[begin].astype(np.int32)),
+                pa.array(docs[begin]), batch.column(1).take(pa.array(rows[begin])), pa.array(starts[begin].astype(np.int32)),
                 pa.array(np.diff(np.append(begin, len(docs))).astype(np.int32)), pa.array(known[begin]),
-                pa.array(h1[begin]), pa.array(h2[begin])], ["doc_id", "start", "n", "known", "h1", "h2"])
+                pa.array(h1[begin]), pa.array(h2[begin])], ["doc_id", "text_id", "start", "n", "known", "h1", "h2"])
 
-    return texts.select("doc_id", "text", "shared").mapInArrow(
-        hashed, "doc_id long, start int, n int, known boolean, h1 long, h2 int")
+    return texts.select("doc_id", "text_id", "text", "shared").mapInArrow(
+        hashed, "doc_id long, text_id long, start int, n int, known boolean, h1 long, h2 int")
 
 
 def repeated_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
-    """(doc_id, starts, copy): windows that also start in a document with a smaller doc_id.
+    """(doc_id, text_id, starts, copy): windows that also start in a document with a smaller doc_id.
 
     ``starts`` holds (start, n): the first of ``n`` such windows in a row.
     ``copy`` marks texts whose words all equal those of such a document; ``starts`` is
@@ -165,16 +167,20 @@ def repeated_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     outlines = saved(_outlines(texts, size), "repeats")
     same = outlines.groupBy("same1", "same2").agg(F.min("doc_id").alias("first"))
-    copies = outlines.select("doc_id", "same1", "same2").join(same, ["same1", "same2"]) \
-        .where("doc_id > first").select("doc_id")
-    own = outlines.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
+    row = ["doc_id", "text_id"]
+    copies = outlines.select(*row, "same1", "same2").join(same, ["same1", "same2"]) \
+        .where("doc_id > first").select(*row)
+    own = outlines.join(copies, row, "left_anti").select(*row, F.explode("anchors").alias("anchor"))
     several = own.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")) \
         .where("a < b").select("anchor")
-    shared = own.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
-    first = F.min(F.when(~F.col("known"), F.col("doc_id"))).over(Window.partitionBy("h1", "h2"))
-    later = _windows(texts.join(shared, "doc_id"), size).withColumn("first", first) \
-        .where("known or doc_id > first")
-    return later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("starts")) \
+    shared = own.join(several, "anchor").groupBy(*row).agg(F.collect_set("anchor").alias("shared"))
+    windows = saved(_windows(texts.join(shared, row), size), "windows")
+    # Combined before the exchange, so a passage that most texts hold is no burden for one task.
+    first = windows.where("not known").groupBy("h1", "h2") \
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = windows.where("not known").join(first, ["h1", "h2"]).where("doc_id > first") \
+        .select(*row, "start", "n").unionByName(windows.where("known").select(*row, "start", "n"))
+    return later.groupBy(*row).agg(F.collect_list(F.struct("start", "n")).alias("starts")) \
         .withColumn("copy", F.lit(False)) \
         .unionByName(copies.distinct().withColumn("copy", F.lit(True)), allowMissingColumns=True)
 
@@ -185,9 +191,11 @@ def remove_repeats(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     Words end at white space and keep their case. Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``kept``, the other words joined by one space. Texts of fewer than
     ``size`` words, and null texts, which have no words, lose nothing. Rows with a null
-    ``doc_id`` are left out. A doc_id that repeats is not compared with itself.
+    ``doc_id`` are left out. Rows that repeat a doc_id are texts of their own, but not
+    compared with each other.
     """
-    texts = texts.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    texts = texts.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text") \
+        .where("doc_id is not null")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,7 +218,7 @@ def remove_repeats(texts: DataFrame, size: int = WINDOW) -> DataFrame:
                 batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                 pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(repeated_windows(texts, size), "doc_id", "left") \
+    return texts.join(repeated_windows(texts, size), ["doc_id", "text_id"], "left") \
         .select("doc_id", "text", "starts", "copy") \
         .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 

@@ -149,3 +149,18 @@ def test_site_quality(spark):
     assert len(found) == 601
     unseen = [found[i] == good for i, _, _, good in labels if i % 2 == 0]
     assert sum(unseen) >= 0.95 * len(unseen)
+
+
+def test_texts_that_share_an_id(docs):
+    long = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"o{i}" for i in range(55))
+    rows = [(1, long), (2, long + " end"), (2, other), (2, "short"), (3, other + " x"), (3, "y z"), (3, "y z")]
+    found = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_dedup.link_texts(docs(rows)).collect()}
+    assert found == {(1, 56, 1), (2, 57, 1), (2, 51, 2), (2, 1, 2), (3, 52, 2), (3, 1, 3)}
+
+    found = sorted((r["doc_id"], r["kept"]) for r in repeats.remove_repeats(docs(rows)).collect())
+    assert found == sorted([(1, long), (2, "end"), (2, other), (2, "short"), (3, "x"), (3, "y z"), (3, "y z")])
+
+    rows = [(1, "a\nb\nc"), (2, "x\na\nb\nc"), (2, "k\nl\nm"), (2, "k\nl")]
+    found = sorted((r["doc_id"], r["text"]) for r in line_dedup.remove_repeated_lines(docs(rows)).collect())
+    assert found == [(1, "a\nb\nc"), (2, "k\nl"), (2, "k\nl\nm"), (2, "x")]
