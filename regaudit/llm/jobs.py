@@ -15,6 +15,7 @@ from regaudit.llm.repeats import repeat_report
 from regaudit.llm.sharding import assign_shards
 from regaudit.llm.site_quality import judge_quality
 from regaudit.llm.tables import read_table
+from regaudit.llm.toxicity import toxicity_report
 from regaudit.llm.vector_dedup import vector_report
 
 
@@ -68,3 +69,8 @@ def near_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats long passages of earlier ones."""
     return repeat_report(read_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document."""
+    return toxicity_report(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
