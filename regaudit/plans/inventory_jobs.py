@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timedelta
 from urllib.parse import quote
 
@@ -12,11 +11,13 @@ from pyspark.sql import types as T
 
 from regaudit.operators import inventory as inv
 from regaudit.operators import inventory_diff as diff
+from regaudit.operators import inventory_history as history
+from regaudit.operators import listings
+from regaudit.plans.registry_jobs import read_pages
+from regaudit.sources import page_table
 from regaudit.sources.landing import Landing, table_path
-from regaudit.sources.schemas import INVENTORY, INVENTORY_NAMES
-from regaudit.session import fresh_dir, job_dir
-
-log = logging.getLogger(__name__)
+from regaudit.sources.schemas import INVENTORY, INVENTORY_NAMES, REGISTERED_MODELS
+from regaudit.session import fresh_dir, job_dir, saved
 
 # CSV options under which every inventory cell reads back exactly: quotes,
 # commas, line breaks and edge spaces survive, and NULL is told apart from ''.
@@ -114,31 +115,44 @@ def _text_cells(df: DataFrame, change) -> DataFrame:
                        else F.col(f.name) for f in df.schema.fields])
 
 
+def write_csv(rows: DataFrame, models: int, path: str) -> dict[str, int]:
+    """Writes inventory rows as CSV with a header and returns the three extraction counters.
+
+    Rows and errors are counted by an observation during the write, so the inventory is
+    computed once. The counters are also stored as JSON, in a folder beside the CSV. NULL is
+    written as ``\\N``; a text that reads like that mark gets one more backslash, which
+    :func:`read_inventory_csv` takes away.
+    """
+    seen = Observation()
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"),
+                           F.count_if(F.col("extraction_error") != "").alias("errors"))
+    _text_cells(counted, lambda c: F.when(c.rlike(LIKE_NULL_MARK), F.concat(F.lit("\\"), c))
+                .otherwise(c)) \
+        .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    counters = {"total_models": models, "total_rows": int(seen.get["rows"]), "errors": int(seen.get["errors"])}
+    _counters(rows.sparkSession, counters).write.json(f"{path.removesuffix('.csv')}_counters.json")
+    return counters
+
+
+def _counters(spark: SparkSession, counters: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame([tuple(counters.values())], ", ".join(f"{c} bigint" for c in counters))
+
+
 def inventory_csv_export(spark: SparkSession, root: str, out_dir: str | None = None,
                          workspace_host: str = "", extracted_at: str | None = None) -> DataFrame:
     """Write the inventory as CSV with a header and report name and counts.
 
     The CSV is a folder of part files named after the extraction time, below
-    ``out_dir`` (default: a new folder below the shared checkpoint folder). Rows and errors are
-    counted by an observation during the write, so the inventory is computed once; the log
-    names models, rows and errors. NULL is written as ``\\N``; a text that reads like that mark
-    gets one more backslash, which :func:`read_inventory_csv` takes away.
+    ``out_dir`` (default: a new folder below the shared checkpoint folder). See
+    :func:`write_csv` for its format and the counters beside it.
     """
     stamp = extracted_at or inv.extraction_time()
     inputs = _inputs(spark, root, verify=True)
     rows = inv.registry_inventory(*inputs, workspace_host=workspace_host, extracted_at=stamp)
-    folder = (out_dir or fresh_dir(spark, "exports")).rstrip("/")
-    path = f"{folder}/{csv_file_name(stamp)}"
-    seen = Observation("inventory_csv")
-    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"),
-                           F.count_if(F.col("extraction_error") != "").alias("errors"))
-    _text_cells(counted, lambda c: F.when(c.rlike(LIKE_NULL_MARK), F.concat(F.lit("\\"), c))
-                .otherwise(c)) \
-        .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    models = inputs[0].select("name").distinct().count()
-    log.info("%s: %d models, %d rows, %d errors", path, models, seen.get["rows"], seen.get["errors"])
+    path = f"{(out_dir or fresh_dir(spark, 'exports')).rstrip('/')}/{csv_file_name(stamp)}"
+    counters = write_csv(rows, inputs[0].select("name").distinct().count(), path)
     return spark.createDataFrame(
-        [(path, int(seen.get["rows"]), len(INVENTORY_NAMES))],
+        [(path, counters["total_rows"], len(INVENTORY_NAMES))],
         "csv_path string, row_count bigint, column_count int")
 
 
@@ -149,6 +163,13 @@ def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
                        .otherwise(c))
 
 
+def publish(rows: DataFrame, target: str, stamp: str) -> str:
+    """Replaces the partition of one extraction time in the inventory table; returns its folder."""
+    partition = f"{target.rstrip('/')}/extracted_at={quote(stamp, safe=' +')}"
+    rows.drop("extracted_at").write.mode("overwrite").parquet(partition)
+    return partition
+
+
 def inventory_table_write(spark: SparkSession, root: str, table_path: str | None = None,
                           extracted_at: str | None = None,
                           workspace_host: str = "") -> DataFrame:
@@ -162,8 +183,43 @@ def inventory_table_write(spark: SparkSession, root: str, table_path: str | None
     target = table_path or job_dir(spark, "inventory_table")
     rows = inv.registry_inventory(*_inputs(spark, root), workspace_host=workspace_host,
                                   extracted_at=stamp)
-    partition = f"{target.rstrip('/')}/extracted_at={quote(stamp, safe=' +')}"
-    rows.drop("extracted_at").write.mode("overwrite").parquet(partition)
+    partition = publish(rows, target, stamp)
     written = spark.read.parquet(partition).count()
     return spark.createDataFrame([(target, stamp, int(written))],
                                  "table_name string, extracted_at string, rows_written bigint")
+
+
+def inventory_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each model version's periods without change over all extractions in the table ``inventory``."""
+    return history.inventory_history(spark.read.schema(INVENTORY).parquet(table_path(root, "inventory")))
+
+
+def registry_extraction(spark: SparkSession, root: str, table_path: str | None = None,
+                        out_dir: str | None = None, workspace_host: str = "",
+                        extracted_at: str | None = None) -> DataFrame:
+    """The whole extraction from landed listing pages on: sync, build, publish, count.
+
+    Models are those that the pages list; their versions are the stored ones brought up to
+    date from complete listings. The inventory goes to the inventory table and to a CSV
+    (defaults below the shared checkpoint folder), unless a listing of models is incomplete:
+    then models would be missing, so nothing is published and only the counters are returned.
+    Running again for the same ``extracted_at`` replaces what the table holds for it.
+    """
+    stamp = extracted_at or inv.extraction_time()
+    pages = read_pages(spark, root)
+    landed = Landing(spark, root)
+    entries = page_table.listed_entries(pages).where("entity = 'model'")
+    models = listings.as_landed(entries.select(*[c for c in REGISTERED_MODELS.names]))
+    versions = saved(listings.as_landed(listings.listing_sync(pages, landed.model_versions)
+                                        .where("action != 'deleted'").drop("action")), "sync")
+    rows = saved(inv.registry_inventory(
+        models, versions, landed.runs, landed.experiments, landed.artifacts, landed.fetch_errors,
+        workspace_host=workspace_host, extracted_at=stamp), "extraction")
+    count = models.select("name").distinct().count()
+    if listings.incomplete_listings(pages).where("model_name is null").isEmpty():
+        folder = (out_dir or fresh_dir(spark, "exports")).rstrip("/")
+        counters = write_csv(rows, count, f"{folder}/{csv_file_name(stamp)}")
+        publish(rows, table_path or job_dir(spark, "inventory_table"), stamp)
+        return _counters(spark, counters)
+    return rows.agg(F.lit(count).cast("bigint").alias("total_models"), F.count(F.lit(1)).alias("total_rows"),
+                    F.count_if(F.col("extraction_error") != "").alias("errors"))

@@ -9,6 +9,7 @@ from regaudit.operators import lineage as ln
 from regaudit.operators import graphs
 from regaudit.operators import inventory as inv
 from regaudit.operators import lineage_reports as lr
+from regaudit.operators import version_files as vf
 from regaudit.operators.views import RegistryViews
 from regaudit.session import fresh_dir
 from regaudit.sources.landing import Landing
@@ -183,3 +184,15 @@ def lineage_components(spark: SparkSession, root: str) -> DataFrame:
 def scan_artifacts(spark: SparkSession, root: str) -> DataFrame:
     """The landed artifact files, one row per (run, path)."""
     return Landing(spark, root, verify=True).artifacts
+
+
+def signature_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Input columns that each version adds, removes or retypes against the one before."""
+    L = Landing(spark, root)
+    return vf.signature_changes(L.registered_models, L.model_versions, L.artifacts, L.fetch_errors)
+
+
+def requirement_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Versions and models that need each Python package release."""
+    L = Landing(spark, root)
+    return vf.requirement_usage(L.registered_models, L.model_versions, L.artifacts, L.fetch_errors)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regaudit.operators import current as cur
+from regaudit.operators import listings
 from regaudit.operators import registry_reports as rr
 from regaudit.operators import versions as ver
-from regaudit.session import fresh_dir
+from regaudit.session import fresh_dir, saved
 from regaudit.sources import page_table
 from regaudit.sources.landing import Landing, table_path
+from regaudit.sources.schemas import LISTING_PAGES
 
 
 def current_models(spark: SparkSession, root: str) -> DataFrame:
@@ -199,13 +201,36 @@ def normalize_aliases(spark: SparkSession, root: str) -> DataFrame:
         .select("name", "version", "aliases")
 
 
+def read_pages(spark: SparkSession, root: str, unreadable_dir: str | None = None) -> DataFrame:
+    """The landed listing pages, parsed once; unreadable ones are written to ``unreadable_dir``."""
+    pages = page_table.parsed_pages(
+        spark.read.schema(LISTING_PAGES).parquet(table_path(root, "listing_pages")))
+    page_table.unreadable_pages(pages).write.parquet(
+        unreadable_dir or fresh_dir(spark, "unreadable_pages"))
+    return pages
+
+
 def landed_pages(spark: SparkSession, root: str, unreadable_dir: str | None = None) -> DataFrame:
     """Entries of all landed listing pages, as model and version rows.
 
     Unreadable pages are written with their bodies to ``unreadable_dir`` (default: a new
     folder below the shared checkpoint folder), so that they can be fetched again.
     """
-    pages = page_table.parsed_pages(spark.read.parquet(table_path(root, "listing_pages")))
-    page_table.unreadable_pages(pages).write.parquet(
-        unreadable_dir or fresh_dir(spark, "unreadable_pages"))
-    return page_table.listed_entries(pages)
+    return page_table.listed_entries(read_pages(spark, root, unreadable_dir))
+
+
+def incomplete_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that lack pages or stop early: what they don't name may still exist."""
+    return listings.incomplete_listings(read_pages(spark, root))
+
+
+def listing_sync(spark: SparkSession, root: str, synced_dir: str | None = None) -> DataFrame:
+    """Stored model versions brought up to date from complete listings, with each row's action.
+
+    The versions that remain are written to ``synced_dir`` (default: a new folder below the
+    shared checkpoint folder) in the form of the table ``model_versions``.
+    """
+    synced = saved(listings.listing_sync(read_pages(spark, root), Landing(spark, root).model_versions), "sync")
+    listings.as_landed(synced.where("action != 'deleted'").drop("action")) \
+        .write.parquet(synced_dir or fresh_dir(spark, "synced_versions"))
+    return synced

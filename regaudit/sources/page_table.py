@@ -64,16 +64,22 @@ def _no_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+def _number(digits: str):
+    """A whole number; one too long for any field, and for Python's own limit, is no integer."""
+    return int(digits) if len(digits) < 100 else float("inf")
+
+
 def read_page(body: str | None) -> dict | None:
-    """The entries of one page, or None if the page is unreadable."""
+    """The entries of one page and whether it names a next one; None if it is unreadable."""
     try:
-        page = json.loads(body or "", parse_constant=_no_constant)
+        page = json.loads(body or "", parse_constant=_no_constant, parse_int=_number)
         lists = [page.get(key) for key in ("registered_models", "model_versions")]
         lists = [[] if entries is None else entries for entries in lists]
         if not all(isinstance(entries, list) and all(isinstance(e["name"], str) for e in entries)
                    for entries in lists):
             return None
-        return {"model": [_entry(e) for e in lists[0]], "version": [_entry(e) for e in lists[1]]}
+        return {"model": [_entry(e) for e in lists[0]], "version": [_entry(e) for e in lists[1]],
+                "more": page.get("next_page_token") not in (None, "")}
     except (ValueError, AttributeError, TypeError, KeyError, IndexError, RecursionError):
         return None
 
@@ -81,8 +87,9 @@ def read_page(body: str | None) -> dict | None:
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Each distinct page with its entries in ``read`` (NULL: unreadable), parsed once."""
     ensure_checkpoint_dir(pages.sparkSession)
-    read = F.udf(read_page, f"struct<model: array<{ENTRY}>, version: array<{ENTRY}>>", useArrow=True)
-    return pages.select("listing_id", "page", "body", "fetched_at").distinct() \
+    read = F.udf(read_page, f"struct<model: array<{ENTRY}>, version: array<{ENTRY}>, more: boolean>",
+                 useArrow=True)
+    return pages.select("listing_id", "page", "model_name", "body", "fetched_at").distinct() \
         .withColumn("read", read("body")).checkpoint()
 
 

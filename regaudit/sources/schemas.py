@@ -60,6 +60,9 @@ ARTIFACTS = _fields(
 FETCH_ERRORS = _fields(
     ("entity", S), ("key", S), ("message", S), ("fetched_at", TS))
 
+LISTING_PAGES = _fields(
+    ("listing_id", S), ("page", L), ("model_name", S), ("body", S), ("fetched_at", TS))
+
 LANDED = {
     "registered_models": REGISTERED_MODELS,
     "model_versions": MODEL_VERSIONS,

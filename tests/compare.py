@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 
 LANDED = ["registered_models", "model_versions", "runs", "experiments", "artifacts",
-          "fetch_errors"]
+          "fetch_errors", "listing_pages", "inventory"]
 
 
 def data_root() -> str:
