@@ -3,12 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and
 the folder of the other corpus tables. All but the last return the columns of
 ``documents``; each result is written as Parquet and read back as the next one's input.
-Every row is a document of its own, also where ids are missing or repeated.
+Every row is a document of its own, also where ids are missing or repeated. Further columns,
+whatever their names, pass through all stages but the last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regaudit.llm.byte_bpe import decode, encode, share_ranks
@@ -22,14 +23,24 @@ from regaudit.session import saved
 LEAST_SURE = 0.5  # a language less probable than this is no decision
 
 
+def whole(docs: DataFrame) -> Column:
+    """All columns of a document as one, so that no name clashes with those of the operators."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+
+
+def restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the ``changed`` ones in place of their own."""
+    return rows.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+
+
 def with_keys(docs: DataFrame) -> DataFrame:
-    """Adds ``key``, unlike in any two rows: the id, missing ones last, and the row's number.
+    """Each document with ``key``, unlike in any two rows: the id, missing ones last, and the row's number.
 
     The rows are stored with it, so that all sides of a join see the same keys.
     """
-    return saved(docs.withColumn("key", F.struct(
+    return saved(docs.select(whole(docs), F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-        F.monotonically_increasing_id().alias("row"))), "corpus")
+        F.monotonically_increasing_id().alias("row")).alias("key")), "corpus")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +53,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     learned = learn_languages(docs.withColumn("doc_id", F.xxhash64("doc_id", "text")))
     if learned is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, learned, docs.columns).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE)).select(docs.columns)
+    return restored(identify(docs.select(whole(docs), "text"), learned, ["document"]).where(
+        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE)), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,21 +63,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document goes if nothing but blank lines is left of it.
     """
     keyed = with_keys(docs)
-    left = remove_repeated_lines(keyed.select(F.col("key").alias("doc_id"), "text")) \
-        .where("n_removed = 0 or trim(text) != ''")
-    return keyed.drop("text", "n_chars").join(left.select(
-        F.col("doc_id").alias("key"), "text", F.length("text").cast("long").alias("n_chars")),
-        "key").select(docs.columns)
+    left = remove_repeated_lines(keyed.select(F.col("key").alias("doc_id"), "document.text")) \
+        .where("n_removed = 0 or trim(text) != ''").select(F.col("doc_id").alias("key"), "text")
+    rest = keyed.withColumn("document", F.col("document").dropFields("text"))
+    return restored(rest.join(left, "key"), docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
     keyed = with_keys(docs).withColumn("row", F.col("key.row"))
-    groups = link_texts(keyed.select(F.col("row").alias("doc_id"), "text")) \
+    groups = link_texts(keyed.select(F.col("row").alias("doc_id"), "document.text")) \
         .select(F.col("doc_id").alias("row"), "component_id")
     kept = keyed.select("row", "key").join(groups, "row").groupBy("component_id") \
         .agg(F.min("key").alias("first")).select(F.col("first.row").alias("row"))
-    return keyed.join(kept, "row", "left_semi").select(docs.columns)
+    return restored(keyed.join(kept, "row", "left_semi"), docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
