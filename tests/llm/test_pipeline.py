@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -64,3 +66,28 @@ def test_missing_and_repeated_ids_are_documents_of_their_own(spark, documents):
             (None, None, None, "no text")]
     assert sources(corpus_pipeline.drop_near_duplicates(spark, documents(rows), "")) == [
         "a", "b", "c", "no text", "smallest"]
+
+
+def test_all_stages(spark, tmp_path):
+    """Copies, repeated lines and benchmark texts go; columns named like internal ones do no harm."""
+    random.seed(2)
+    vocabulary = {"en": "the house and garden of a king with many old trees near water".split(),
+                  "de": "das haus und der garten des königs mit vielen alten bäumen am wasser".split()}
+    text = lambda lang, n=60: " ".join(random.choices(vocabulary[lang], k=n))
+    rows = [(i, text(lang), lang) for i in range(60) for lang in [("en", "de")[i % 2]]]
+    item, lines = text("en", 20), "\n".join(text("en", 9) for _ in range(4))
+    rows += [(100, rows[0][1], "en"), (101, text("de") + " " + item, "de"), (102, "12 !!", None),
+             (103, lines + "\n" + text("en"), "en"), (104, lines + "\nthe house of the king", "en"), (None, None, "en")]
+    clashing = "doc_id long, text string, lang string, score int, key int, row int, document int, label string"
+    spark.createDataFrame([(*r, 1, 2, 3, 4, "x") for r in rows], clashing) \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "score", "key", "row", "document", "label"]
+        assert {tuple(r)[3:] for r in docs.collect()} == {(1, 2, 3, 4, "x")}
+    found = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(found) == {*range(60), 103, 104}
+    assert all(r["decodes"] and r["n_tokens"] == len(r["ids"]) > 0 for r in found.values())
+    assert found[104]["n_tokens"] < 12

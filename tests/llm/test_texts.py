@@ -83,6 +83,37 @@ def test_benchmark_passages(spark, docs):
     assert by_id(decontaminate.contamination_report(docs(rows), items.limit(0)))[1]["n_hit"] == 0
 
 
+def test_benchmark_passages_in_blocks_match_all_windows(spark, docs, monkeypatch):
+    random.seed(9)
+    vocabulary = [f"w{i}" for i in range(60)] + ["Äh", "ok"]
+    items = [(i % 35, " ".join(random.choices(vocabulary, k=random.choice([1, 3, 9, 10, 14, 40]))))
+             for i in range(40)] + [(50, "so " * 30), (51, "a b " * 12)]
+    rows = [(5, "so " * 25 + "x a " + "b a " * 9)]
+    for i in range(150):
+        text = random.choices(vocabulary, k=random.randint(0, 40))
+        for _ in range(random.randint(0, 3)):
+            own = random.choice(items)[1].split()
+            a = random.randrange(len(own))
+            text += own[a:a + random.randint(5, 30)] + random.choices(vocabulary, k=random.randint(0, 3))
+        rows.append((i % 140, " - ".join(text)))
+    windows = {(item, tuple(w[k:k + 10])) for item, text in items for w in [words(text)]
+               for k in range(max(1, len(w) - 9))}
+    expected = []
+    for doc, text in rows:
+        own, hit, found = words(text), set(), set()
+        for item, window in windows:
+            for k in range(len(own) - len(window) + 1):
+                if own[k] == window[0] and tuple(own[k:k + len(window)]) == window:
+                    hit.update(range(k, k + len(window)))
+                    found.add(item)
+        expected.append((doc, len(own), len(hit), len(found)))
+    table = spark.createDataFrame(items, "item_id long, text string")
+    for most in (decontaminate.BLOCK_BYTES, 1500):
+        monkeypatch.setattr(decontaminate.item_blocks, "__defaults__", (most,))
+        found = decontaminate.contamination_report(docs(rows), table).collect()
+        assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["n_items"]) for r in found) == sorted(expected)
+
+
 def test_languages(spark):
     vocabulary = {"aa": "the and of with from", "bb": "der und die mit für"}
     random.seed(5)
