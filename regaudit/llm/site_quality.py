@@ -100,8 +100,12 @@ def log_odds(p: Column) -> Column:
     return F.log(safe / (1 - safe))
 
 
-def shrunk_shares(judged: DataFrame) -> DataFrame:
-    """(host, path, share, overall): the share of bad documents, shrunk level by level."""
+def with_shares(judged: DataFrame) -> DataFrame:
+    """Adds ``share``, that of bad documents at the same site, and ``overall``, that of all.
+
+    ``share`` is shrunk level by level. It leaves out the document itself, whose own chances
+    must not count twice.
+    """
     bad = F.least(F.lit(1.0), F.col("low") + F.col("toxic"))
     # Paths are summed before the shuffle; hosts are summed from their paths.
     paths = judged.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(bad).alias("bad"))
@@ -117,10 +121,11 @@ def shrunk_shares(judged: DataFrame) -> DataFrame:
     spread = ((every["squares"] or 0.0) - n * mean ** 2 - (hosts_n - 1) * noise) \
         / max(n - (every["nn"] or 0) / max(n, 1), 1e-9)
     strength = min(1e6, max(1.0, noise / spread - 1 if spread > 0 else 1e6))
-    host_share = (F.col("hbad") + strength * mean) / (F.col("hn") + strength)
-    return paths.join(hosts, "host").select(
-        "host", "path", ((F.col("bad") + strength * host_share) / (F.col("n") + strength)).alias("share"),
-        F.lit(mean).alias("overall"))
+    others = lambda total, n, prior: (F.greatest(total - bad, F.lit(0.0)) + strength * prior) / (n - 1 + strength)
+    host_share = others(F.col("hbad"), F.col("hn"), F.lit(mean))
+    share = others(F.col("bad"), F.col("n"), host_share)
+    return judged.join(paths.join(hosts, "host"), ["host", "path"]) \
+        .select(*judged.columns, share.alias("share"), F.lit(mean).alias("overall"))
 
 
 def judge_quality(texts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -130,7 +135,8 @@ def judge_quality(texts: DataFrame, labels: DataFrame) -> DataFrame:
     named by an empty string. Returns one row per input row: ``doc_id``, ``low`` and
     ``toxic`` (chances from the text alone), ``site_share`` (of bad documents, shrunk),
     ``score`` (the chance of being good, 0 to 1) and ``kept`` (score of at least a half).
-    Null and empty texts are judged by their site. Without any labelled text all score 1.
+    Null and empty texts are judged by their site. Rows that repeat a doc_id are documents of
+    their own. Without any labelled text all score 1.
     """
     rows = texts.select("doc_id", "text", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
                                             for c in ("host", "path")))
@@ -139,6 +145,6 @@ def judge_quality(texts: DataFrame, labels: DataFrame) -> DataFrame:
     bad = F.least(F.lit(1.0), F.col("low") + F.col("toxic"))
     odds = log_odds(bad) + log_odds(F.col("share")) - log_odds(F.col("overall"))
     score = F.when(F.col("overall") > 0, 1 / (1 + F.exp(odds))).otherwise(1.0)
-    return judged.join(shrunk_shares(judged), ["host", "path"]).select(
+    return with_shares(judged).select(
         "doc_id", "low", "toxic", F.col("share").alias("site_share"), score.alias("score"),
         (score >= 0.5).alias("kept"))

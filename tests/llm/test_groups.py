@@ -164,3 +164,12 @@ def test_texts_that_share_an_id(docs):
     rows = [(1, "a\nb\nc"), (2, "x\na\nb\nc"), (2, "k\nl\nm"), (2, "k\nl")]
     found = sorted((r["doc_id"], r["text"]) for r in line_dedup.remove_repeated_lines(docs(rows)).collect())
     assert found == [(1, "a\nb\nc"), (2, "k\nl"), (2, "k\nl\nm"), (2, "x")]
+
+
+def test_a_document_is_no_evidence_about_its_own_site(spark):
+    rows = [(1, 0.6, 0.0, "alone", "p"), (2, 0.9, 0.0, "pair", "p"), (3, 0.0, 0.0, "pair", "p"),
+            *((i, 0.1, 0.0, "big", "p") for i in range(4, 40))]
+    judged = spark.createDataFrame(rows, "doc_id long, low double, toxic double, host string, path string")
+    found = {r["doc_id"]: r for r in site_quality.with_shares(judged).collect()}
+    assert abs(found[1]["share"] - found[1]["overall"]) < 1e-9
+    assert found[2]["share"] < found[3]["share"]
