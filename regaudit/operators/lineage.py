@@ -1,8 +1,8 @@
 """Lineage of a run: model flavors, loader, signature, feature tables, datasets.
 
 Lineage belongs to the run, not the version: versions that share a run share
-it. Artifact files are spread by run id over all cores and parsed once each;
-the joins by run id use that same partitioning. Feature tables are assembled from the parsed spec with
+it. Artifact files are parsed once each where they are scanned, and the results
+are joined by run id. Feature tables are assembled from the parsed spec with
 in-row array functions, with no shuffle.
 """
 
@@ -28,23 +28,24 @@ def parse_parallelism(spark) -> int:
                int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def artifact_files(artifacts: DataFrame, path: str,
-                   run_ids: DataFrame | None = None) -> DataFrame:
-    """``run_id`` and ``content`` of the files at exactly ``path``, one per run,
-    optionally only for the given ``run_ids``.
+def parsed_files(artifacts: DataFrame, path: str, parse, name: str,
+                 run_ids: DataFrame | None = None) -> DataFrame:
+    """``run_id`` and ``name``, what ``parse`` makes of each run's latest file at exactly ``path``.
 
-    The files are hash-partitioned by run id into at least one partition per
-    core before the latest copy is kept, so the parse that follows runs on
-    every core; the explicit partition count keeps adaptive execution from
-    merging this CPU-bound stage into a few tasks. The run-id filter joins on
-    that same partitioning, so only the (small) id side moves.
+    Files are parsed in the tasks that scan them, so that only the small results move. A table
+    in fewer splits than there are cores is spread by run id first: parsing is what takes time,
+    and then only files of the given ``run_ids`` are parsed. Else other runs may be returned too;
+    callers join the result to their own runs.
     """
-    files = artifacts.where(F.col("path") == F.lit(path)).select("run_id", "content",
-                                                                 "fetched_at")
-    spread = files.repartition(parse_parallelism(files.sparkSession), "run_id")
-    if run_ids is not None:
-        spread = spread.join(run_ids.select("run_id"), "run_id", "left_semi")
-    return latest_rows(spread, ["run_id"]).select("run_id", "content")
+    files = artifacts.where(F.col("path") == F.lit(path)).select("run_id", "content", "fetched_at")
+    if files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism:
+        # The explicit number keeps adaptive execution from merging the tasks again.
+        files = files.repartition(parse_parallelism(files.sparkSession), "run_id")
+        if run_ids is not None:
+            files = files.join(run_ids.select("run_id"), "run_id", "left_semi")
+        return latest_rows(files, ["run_id"]).select("run_id", parse("content").alias(name))
+    return latest_rows(files.select("run_id", parse("content").alias(name), "fetched_at"), ["run_id"]) \
+        .drop("fetched_at")
 
 
 def model_artifact_files(artifacts: DataFrame) -> DataFrame:
@@ -60,8 +61,7 @@ def model_artifact_files(artifacts: DataFrame) -> DataFrame:
 
 def parsed_descriptors(artifacts: DataFrame, run_ids: DataFrame | None = None) -> DataFrame:
     """Per run with a descriptor file: ``run_id`` and the parsed struct ``d``."""
-    return artifact_files(artifacts, DESCRIPTOR_PATH, run_ids) \
-        .select("run_id", descriptor_udf("content").alias("d"))
+    return parsed_files(artifacts, DESCRIPTOR_PATH, descriptor_udf, "d", run_ids)
 
 
 def model_descriptors(artifacts: DataFrame) -> DataFrame:
@@ -73,8 +73,7 @@ def model_descriptors(artifacts: DataFrame) -> DataFrame:
 
 def parsed_specs(artifacts: DataFrame, run_ids: DataFrame | None = None) -> DataFrame:
     """Per run with a feature-spec file: ``run_id`` and the parsed struct ``s``."""
-    return artifact_files(artifacts, FEATURE_SPEC_PATH, run_ids) \
-        .select("run_id", feature_spec_udf("content").alias("s"))
+    return parsed_files(artifacts, FEATURE_SPEC_PATH, feature_spec_udf, "s", run_ids)
 
 
 def feature_spec_tables(artifacts: DataFrame) -> DataFrame:
@@ -174,11 +173,11 @@ def resolve_flavors_loader(versions: DataFrame, runs: DataFrame, artifacts: Data
                                                F.col("history_loader"), F.col("d")))
 
 
-def gated_feature_tables(resolved: DataFrame, artifacts: DataFrame) -> DataFrame:
+def gated_feature_tables(resolved: DataFrame, artifacts: DataFrame, run_ids: DataFrame) -> DataFrame:
     """Adds ``feature_tables_json`` to rows with ``loader_module``: the spec is
     used only when the loader contains 'feature_store' (case-sensitive)."""
     gate = F.coalesce(F.col("loader_module").contains(FEATURE_STORE_MARK), F.lit(False))
-    return resolved.join(parsed_specs(artifacts), "run_id", "left") \
+    return resolved.join(parsed_specs(artifacts, run_ids), "run_id", "left") \
         .withColumn("feature_tables_json", F.when(gate, feature_tables_json(F.col("s")))) \
         .drop("s")
 
@@ -190,7 +189,7 @@ def feature_tables(versions: DataFrame, runs: DataFrame, artifacts: DataFrame,
     res = resolve_flavors_loader(versions, runs, artifacts, fetch_errors)
     gated = res.where(F.coalesce(F.col("loader_module").contains(FEATURE_STORE_MARK),
                                  F.lit(False)))
-    return gated_feature_tables(gated, artifacts).select("run_id", "feature_tables_json")
+    return gated_feature_tables(gated, artifacts, referenced_run_ids(versions)).select("run_id", "feature_tables_json")
 
 
 LINEAGE_COLUMNS = ["model_signature_inputs", "model_signature_outputs", "model_flavors",

@@ -11,6 +11,8 @@ import unicodedata
 import pyarrow.parquet as pq
 import yaml
 
+from regaudit.functions.documents import parse_descriptor, parse_history
+
 DESCRIPTOR = "model/MLmodel"
 SPEC = "model/data/feature_store/feature_spec.yaml"
 
@@ -78,26 +80,9 @@ def files(root, path):
 
 
 def model_descriptors(root):
-    out = {}
-    for run_id, content in files(root, DESCRIPTOR).items():
-        row = dict(readable=False, signature_inputs=None, signature_outputs=None, flavors=None,
-                   loader_ok=False, loader_module=None)
-        reason, doc = read_yaml(content)
-        sig = doc.get("signature") if isinstance(doc, dict) else None
-        if reason is None and isinstance(doc, dict) and (not sig or isinstance(sig, dict)):
-            row["readable"] = True
-            if sig:
-                row["signature_inputs"] = text(sig.get("inputs"))
-                row["signature_outputs"] = text(sig.get("outputs"))
-            fl = doc.get("flavors", {})
-            if "flavors" not in doc or isinstance(fl, dict):
-                row["flavors"] = [text(k) for k in fl] if fl else None
-                pf = fl.get("python_function", {})
-                if isinstance(pf, dict):
-                    row["loader_ok"] = True
-                    row["loader_module"] = text(pf.get("loader_module"))
-        out[run_id] = row
-    return out
+    """The parser has tests of its own; this only picks each run's file."""
+    found = {run_id: parse_descriptor(content) for run_id, content in files(root, DESCRIPTOR).items()}
+    return {run_id: {k: v for k, v in d.items() if k != "reason"} for run_id, d in found.items()}
 
 
 def spec_parts(content):
@@ -139,24 +124,11 @@ def feature_tables_of(content):
 
 
 def history_latest(root):
-    out = {}
-    for (run_id,), r in latest(load(root, "runs"), ["run_id"]).items():
-        h = as_map(r["tags"]).get("mlflow.log-model.history")
-        if not h:
-            continue
-        flavors = loader = None
-        try:
-            doc = json.loads(h)
-        except ValueError:
-            doc = None
-        if isinstance(doc, list) and doc and isinstance(doc[-1], dict):
-            fl = doc[-1].get("flavors", {})
-            if isinstance(fl, dict):
-                flavors = list(fl)
-                pf = fl.get("python_function", {})
-                loader = text(pf.get("loader_module")) if isinstance(pf, dict) else None
-        out[run_id] = (flavors, loader)
-    return out
+    """Each run's history tag from its latest snapshot, read by the parser."""
+    tags = {run_id: as_map(r["tags"]).get("mlflow.log-model.history")
+            for (run_id,), r in latest(load(root, "runs"), ["run_id"]).items()}
+    found = {run_id: parse_history(tag) for run_id, tag in tags.items() if tag}
+    return {run_id: (h["flavors"], h["loader"]) for run_id, h in found.items()}
 
 
 def resolved_run_ids(root):
@@ -169,26 +141,15 @@ def resolve_flavors_loader(root):
     hist = history_latest(root)
     desc = model_descriptors(root)
     ok = resolved_run_ids(root)
-    out = {}
-    ids = {r["run_id"] for r in load(root, "model_versions") if r["run_id"]}
-    for rid in ids:
-        h = hist.get(rid) if rid in ok else None
-        d = desc.get(rid)
-        if h is not None and h[0] is not None:
-            flavors = h[0]
-        elif d and d["readable"] and d["flavors"] is not None:
-            flavors = d["flavors"]
-        else:
-            flavors = None
-        hl = h[1] if h is not None else None
-        if hl:
-            loader = hl
-        elif d and d["readable"] and d["loader_ok"]:
-            loader = d["loader_module"]
-        else:
-            loader = hl
-        out[rid] = (flavors, loader)
-    return out
+    nothing = {"flavors": None, "loader_ok": False, "loader_module": None}
+
+    def resolved(run_id):
+        flavors, loader = hist.get(run_id, (None, None)) if run_id in ok else (None, None)
+        file = desc.get(run_id, nothing)
+        return (file["flavors"] if flavors is None else flavors,
+                loader or (file["loader_module"] if file["loader_ok"] else loader))
+
+    return {r["run_id"]: resolved(r["run_id"]) for r in load(root, "model_versions") if r["run_id"]}
 
 
 def feature_tables(root):

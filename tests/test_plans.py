@@ -5,12 +5,15 @@ model has a row and joins never multiply versions."""
 from __future__ import annotations
 
 import re
+import tempfile
 
 import pytest
 
 from compare import rows_of
+from regaudit.operators.inventory import registry_inventory
 from regaudit.plans import inventory_jobs, lineage_jobs, registry_jobs, run_jobs
 from regaudit.sources.landing import Landing
+from regaudit.sources.schemas import LANDED
 
 PLANNED = [inventory_jobs.registry_inventory, inventory_jobs.extraction_stats,
            lineage_jobs.feature_table_consumers, lineage_jobs.model_metric_trend,
@@ -45,6 +48,22 @@ def test_each_descriptor_parsed_in_one_python_stage(spark, tiny):
     assert plan.count("ArrowEvalPython") <= 4
 
 
+def test_file_contents_stay_where_they_are_scanned(spark, tiny):
+    landed = Landing(spark, tiny)
+    folder = tempfile.mkdtemp(prefix="regaudit-files-") + "/artifacts"
+    landed.artifacts.repartition(8).write.parquet(folder)
+    tables = dict(zip(("models", "versions", "runs", "experiments", "artifacts", "fetch_errors"), landed.tables()))
+    tables["artifacts"] = spark.read.schema(LANDED["artifacts"]).parquet(folder)
+    rows = registry_inventory(**tables, extracted_at="t")
+    plan = rows._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved and not any("content#" in columns for columns in moved)
+    assert "content#" in plan
+    same = inventory_jobs.registry_inventory(spark, tiny, extracted_at="t").collect()
+    assert rows_of(rows.collect()) == rows_of(same)
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
