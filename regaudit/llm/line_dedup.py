@@ -2,12 +2,14 @@
 
 Every three consecutive lines of a text form a window. The first occurrence of a
 window in the corpus, by ``doc_id`` and then by line, stays. Lines covered by any
-later occurrence are removed. Windows are judged on the input, so removals do not
+later occurrence are removed, except for those that the first one holds too. Windows are judged on the input, so removals do not
 depend on each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +41,26 @@ def repeated_lines(texts: DataFrame, size: int = WINDOW) -> DataFrame:
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1").drop("n")
     later = windows.join(first, ["h1", "h2"]).where(place > F.col("first"))
-    return later.groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("starts")).select(
-        "doc_id", "text_id", F.array_distinct(F.flatten(F.transform(
-            "starts", lambda p: F.sequence(p, p + (size - 1))))).alias("covered"))
+    # a later occurrence that overlaps the first one begins behind it
+    same_text = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.text_id") == F.col("text_id"))
+    begin = F.when(same_text, F.greatest("line", F.col("first.line") + size)).otherwise(F.col("line"))
+    return later.groupBy("doc_id", "text_id").agg(
+        F.collect_set(F.struct(begin.alias("a"), (F.col("line") + (size - 1)).alias("b"))).alias("spans")) \
+        .select("doc_id", "text_id", F.array_distinct(F.flatten(F.transform(
+            "spans", lambda s: F.sequence(s["a"], s["b"])))).alias("covered"))
 
 
-def remove_repeated_lines(texts: DataFrame, size: int = WINDOW) -> DataFrame:
+def remove_repeated_lines(texts: DataFrame, size: int = WINDOW, keep: Sequence[str] = ()) -> DataFrame:
     """Texts without the repeated passages.
 
-    Returns ``doc_id``, ``text`` (what is left), ``n_lines`` and ``n_removed``. Null
+    Returns ``doc_id``, ``text`` (what is left), ``n_lines``, ``n_removed`` and the columns
+    ``keep`` as they are. Null
     texts stay null with 0 lines; texts of fewer than ``size`` lines stay as they
     are. Rows with a null ``doc_id`` are returned unchanged, and they do not count
     as occurrences. Rows that repeat a ``doc_id`` are texts of their own, in no particular
     order; rows equal in both columns keep the same lines.
     """
-    texts = texts.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    texts = texts.select("doc_id", F.xxhash64("text").alias("text_id"), "text", *keep)
     covered = repeated_lines(texts.where(F.col("doc_id").isNotNull()), size)
     joined = texts.join(covered, ["doc_id", "text_id"], "left") \
         .withColumn("lines", F.split("text", "\n"))
@@ -64,4 +71,4 @@ def remove_repeated_lines(texts: DataFrame, size: int = WINDOW) -> DataFrame:
             F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")).alias("text"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size(F.array_intersect("covered", F.sequence(F.lit(0), F.size("lines") - 1))),
-                   F.lit(0)).cast("long").alias("n_removed"))
+                   F.lit(0)).cast("long").alias("n_removed"), *keep)

@@ -86,8 +86,26 @@ def test_repeated_lines(docs):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "a\nb"), (4, None), (5, ""), (6, "\n\n\n\n"),
             (7, "q\nq\nq\nq"), (None, "a\nb\nc")]
     found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs(rows)).collect()}
-    assert found == {1: "a\nb\nc\nd", 2: "x\ny", 3: "a\nb", 4: None, 5: "", 6: "\n\n\n\n", 7: "q",
-                     None: "a\nb\nc"}
+    assert found == {1: "a\nb\nc\nd", 2: "x\ny", 3: "a\nb", 4: None, 5: "", 6: "\n\n\n\n",
+                     7: "q\nq\nq", None: "a\nb\nc"}
+
+
+def test_repeated_lines_match_a_plain_version(docs):
+    random.seed(21)
+    texts = {i: random.choices("abc", k=random.randint(0, 12)) for i in range(80)}
+    first, expected = {}, {}
+    for i, lines in texts.items():
+        for k in range(len(lines) - 2):
+            first.setdefault(tuple(lines[k:k + 3]), (i, k))
+    for i, lines in texts.items():
+        gone = set()
+        for k in range(len(lines) - 2):
+            doc, at = first[tuple(lines[k:k + 3])]
+            if (doc, at) != (i, k):
+                gone |= set(range(k, k + 3)) - (set(range(at, at + 3)) if doc == i else set())
+        expected[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    found = line_dedup.remove_repeated_lines(docs([(i, "\n".join(t)) for i, t in texts.items()])).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in found} == expected
 
 
 def test_shards(docs):
