@@ -62,11 +62,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document goes if nothing but blank lines is left of it.
     """
-    keyed = with_keys(docs)
-    left = remove_repeated_lines(keyed.select(F.col("key").alias("doc_id"), "document.text")) \
-        .where("n_removed = 0 or trim(text) != ''").select(F.col("doc_id").alias("key"), "text")
-    rest = keyed.withColumn("document", F.col("document").dropFields("text"))
-    return restored(rest.join(left, "key"), docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    keyed = with_keys(docs).select(F.col("key").alias("doc_id"), "document.text",
+                                   F.col("document").dropFields("text").alias("document"))
+    left = remove_repeated_lines(keyed, keep=["document"]).where("n_removed = 0 or trim(text) != ''")
+    return restored(left, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
