@@ -30,7 +30,7 @@ def whole(docs: DataFrame) -> Column:
 
 def restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """The columns of ``docs`` again, with the ``changed`` ones in place of their own."""
-    return rows.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    return rows.select(*[(changed[c] if c in changed else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
@@ -53,8 +53,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     learned = learn_languages(docs.withColumn("doc_id", F.xxhash64("doc_id", "text")))
     if learned is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return restored(identify(docs.select(whole(docs), "text"), learned, ["document"]).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE)), docs)
+    packed = docs.select(whole(docs.drop("text")), "text")  # texts travel once
+    return restored(identify(packed, learned, ["document", "text"]).where(
+        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE)), docs, text=F.col("text"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
