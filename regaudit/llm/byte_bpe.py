@@ -214,10 +214,11 @@ def share_ranks(df: DataFrame, path: str | None = None) -> str:
 
 
 def encode(texts: DataFrame, ranks: str | None = None, offsets: bool = True,
-           keep_text: bool = False) -> DataFrame:
+           keep_text: bool = False, verify: bool = False) -> DataFrame:
     """Token ids of every text: ``doc_id``, ``ids`` and, unless switched off, ``ends``.
 
-    With ``keep_text`` the text comes last.
+    With ``keep_text`` the text comes next. With ``verify`` the ids are decoded at once, and
+    ``decodes`` tells whether they give the text again.
 
     ``ends`` holds the character of the text at which each token ends; a token that
     ends inside a character counts that character. Null and empty texts have no
@@ -235,12 +236,27 @@ def encode(texts: DataFrame, ranks: str | None = None, offsets: bool = True,
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": batch.column(0).slice(a, b - a), "ids": ids}
                     | ({"ends": ends} if offsets else {})
-                    | ({"text": batch.column(1).slice(a, b - a)} if keep_text else {}))
+                    | ({"text": batch.column(1).slice(a, b - a)} if keep_text else {})
+                    | ({"decodes": [back == text.encode() for back, text in zip(
+                        decoded_bytes(encoder, ids), column.slice(a, b - a).to_pylist())]} if verify else {}))
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select("doc_id", "text").mapInArrow(
         encoded, f"doc_id {kind}, ids array<int>" + ", ends array<int>" * offsets
-        + ", text string" * keep_text)
+        + ", text string" * keep_text + ", decodes boolean" * verify)
+
+
+def decoded_bytes(encoder: Encoder, column: pa.Array) -> list[bytes | None]:
+    """The bytes that each list of ids stands for."""
+    found = []
+    for at in range(0, len(column), 256):  # few tokens in memory at once
+        part = column.slice(at, 256)
+        ids, counts = part.flatten().to_numpy(), pc.list_value_length(part).fill_null(0).to_numpy()
+        whole = b"".join(encoder.tokens[ids])
+        ends = np.concatenate([[0], np.cumsum(encoder.sizes[ids])])[np.cumsum(counts)].tolist()
+        found += [whole[a:b] if valid else None for a, b, valid in zip(
+            [0, *ends], ends, part.is_valid().to_pylist())]
+    return found
 
 
 def decode(ids: Column, ranks_name: str) -> Column:
@@ -251,15 +267,7 @@ def decode(ids: Column, ranks_name: str) -> Column:
     """
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
-        encoder, found = _encoder(ranks_name), []
-        for at in range(0, len(column), 256):  # few tokens in memory at once
-            part = column.slice(at, 256)
-            ids, counts = part.flatten().to_numpy(), pc.list_value_length(part).fill_null(0).to_numpy()
-            whole = b"".join(encoder.tokens[ids])
-            ends = np.concatenate([[0], np.cumsum(encoder.sizes[ids])])[np.cumsum(counts)].tolist()
-            found += [whole[a:b] if valid else None for a, b, valid in zip(
-                [0, *ends], ends, part.is_valid().to_pylist())]
-        return pa.array(found, pa.binary())
+        return pa.array(decoded_bytes(_encoder(ranks_name), column), pa.binary())
 
     return decoded(ids)
 
