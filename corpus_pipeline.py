@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regaudit.llm.byte_bpe import decode, encode, share_ranks
+from regaudit.llm.byte_bpe import encode
 from regaudit.llm.decontaminate import drop_contaminated
 from regaudit.llm.language_id import UNKNOWN, identify, learn_languages
 from regaudit.llm.line_dedup import remove_repeated_lines
@@ -86,11 +86,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text."""
-    coded = encode(docs, offsets=False, keep_text=True)
-    return coded.select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        (decode(F.col("ids"), share_ranks(docs)) == F.coalesce("text", F.lit("")).cast("binary"))
-        .alias("decodes"))
+    return encode(docs, offsets=False, verify=True).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decodes")
 
 
 STAGES = [
