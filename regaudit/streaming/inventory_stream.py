@@ -4,7 +4,7 @@ All six landed tables are read as one stream of change keys. Each micro-batch ma
 to the models they affect (a run, its artifact files, its failed lookup or its experiment
 affect every model with a version trained by that run), rebuilds the inventory rows of just
 those models from what has landed by then, and replaces these models' rows in the stored
-inventory.
+inventory. Buckets of the inventory that hold none of these models are neither read nor written.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from regaudit.operators import inventory as inv
 from regaudit.session import ensure_checkpoint_dir
 from regaudit.sources.landing import Landing, stream_landed
 from regaudit.sources.schemas import INVENTORY
-from regaudit.streaming.state import VersionedTable, state_dir_for
+from regaudit.streaming.state import BucketedTable, state_dir_for
 
 
 def change_keys(spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
@@ -54,9 +54,10 @@ def start_inventory_stream(spark: SparkSession, root: str, state_dir: str,
         ensure_checkpoint_dir(spark)
         names = affected_models(batch, landing.model_versions, landing.runs).checkpoint()
         rows = inv.inventory_of_models(names, *landing.tables(), workspace_host=workspace_host)
-        others = table.read(before=batch_id) \
+        touched = table.touched(names, "name")
+        others = table.read(batch_id, touched) \
             .join(names.withColumnRenamed("name", "model_name"), "model_name", "left_anti")
-        table.write(others.unionByName(rows), batch_id)
+        table.write(others.unionByName(rows), batch_id, touched)
 
     writer = change_keys(spark, root, max_files_per_trigger).writeStream.foreachBatch(refresh) \
         .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -65,9 +66,9 @@ def start_inventory_stream(spark: SparkSession, root: str, state_dir: str,
     return writer.start()
 
 
-def stored_inventory(spark: SparkSession, state_dir: str) -> VersionedTable:
+def stored_inventory(spark: SparkSession, state_dir: str) -> BucketedTable:
     """The inventory that the stream maintains below ``state_dir``."""
-    return VersionedTable(spark, f"{state_dir}/table", INVENTORY)
+    return BucketedTable(spark, f"{state_dir}/table", INVENTORY, key="model_name")
 
 
 def inventory_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ files arrive in several batches and the job restarts in between."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from regaudit.operators import lineage as ln
 from regaudit.sources.landing import Landing
 from regaudit.sources.schemas import INVENTORY_NAMES
 from regaudit.streaming import artifact_parse, inventory_stream, runs_upsert
-from regaudit.streaming.state import VersionedTable, complete_versions
+from regaudit.streaming.state import BucketedTable
 
 TABLES = ["registered_models", "model_versions", "runs", "experiments", "artifacts",
           "fetch_errors"]
@@ -48,8 +49,7 @@ def test_runs_upsert_survives_restart(spark, tiny):
         .select(*runs_upsert.COLUMNS)
     assert rows_of(result.collect()) == rows_of(expected.collect())
     assert rows_of(again.collect()) == rows_of(expected.collect())
-    newest = complete_versions(spark, f"{state}/table")[-1][1]
-    stored = spark.read.parquet(newest)
+    stored = runs_upsert.stored_runs(spark, state).read()
     assert stored.count() == stored.select("run_id").distinct().count() == expected.count()
 
 
@@ -81,12 +81,68 @@ def test_inventory_stream_equals_full_inventory(spark, tiny):
         assert rows_of(got.select(*cols).collect()) == full_inventory(spark, landing)
 
 
-def test_replayed_batch_starts_from_the_version_before_it(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="state-", dir="/tmp") + "/t", "n int")
-    one = spark.createDataFrame([(1,)], "n int")
+def one_more(spark, landing: str, table: str, where: str) -> None:
+    """Lands the rows ``where`` picks once more, a day later."""
+    spark.read.parquet(f"{landing}/{table}.parquet").where(where) \
+        .withColumn("fetched_at", F.expr("fetched_at + interval 1 day")).coalesce(1) \
+        .write.mode("append").parquet(f"{landing}/{table}.parquet")
+
+
+def test_changed_run_rewrites_only_the_buckets_of_its_models(spark, tiny):
+    landing = split_landing(spark, tiny, 1)
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    inventory_stream.inventory_stream(spark, landing, state)
+    table = inventory_stream.stored_inventory(spark, state)
+    before = table.copies()
+    run, models = table.read().where("version_run_id != '' and run_name is not null") \
+        .groupBy("version_run_id").agg(F.collect_set("model_name")).orderBy("version_run_id").first()
+    one_more(spark, landing, "runs", f"run_id = '{run}'")
+    got = inventory_stream.inventory_stream(spark, landing, state)
+    after = table.copies()
+    expected = table.touched(spark.createDataFrame([(m,) for m in models], "model_name string"))
+    assert before.keys() == after.keys() and len(before) > len(expected)
+    assert {b for b in after if after[b] != before[b]} == expected
+    cols = [c for c in INVENTORY_NAMES if c != "extracted_at"]
+    assert rows_of(got.select(*cols).collect()) == full_inventory(spark, landing)
+
+
+def new_table(spark, **options) -> BucketedTable:
+    folder = tempfile.mkdtemp(prefix="state-", dir="/tmp") + "/t"
+    return BucketedTable(spark, folder, "k int, n int", key="k", **options)
+
+
+def test_replayed_batch_starts_from_the_copies_before_it(spark):
+    table = new_table(spark)
+    one = spark.createDataFrame([(5, 1)], "k int, n int")
+    touched = table.touched(one)
     for batch in (0, 1, 1):
-        table.write(table.read(before=batch).unionByName(one), batch)
-    spark.createDataFrame([(9,)], "n int").write \
+        table.write(table.read(batch, touched).unionByName(one), batch, touched)
+    spark.createDataFrame([(5, 9)], "k int, n int").write \
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
-        .parquet(f"{table.folder}/000000000002-unfinished")
-    assert [r.n for r in table.read().collect()] == [1, 1]
+        .parquet(f"{table.folder}/000000000002-unfinished/bucket={min(touched)}")
+    assert [tuple(r) for r in table.read().collect()] == [(5, 1), (5, 1)]
+
+
+def test_emptied_bucket_stays_empty_and_missing_keys_are_kept(spark):
+    table = new_table(spark, buckets=4)
+    rows = spark.createDataFrame([(k, 0) for k in range(20)] + [(None, 7)], "k int, n int")
+    table.write(rows, 0, table.touched(rows))
+    assert rows_of(table.read().collect()) == rows_of(rows.collect())
+    table.write(table.empty, 1, {2})
+    left = rows.where(table.bucket_of("k") != 2)
+    assert 0 < left.count() < 21
+    assert rows_of(table.read().collect()) == rows_of(left.collect())
+    table.write(table.empty, 2, set())
+    assert table.read(only={2}).count() == 0 and table.read(before=1).count() == 21
+
+
+def test_replaced_copies_are_removed(spark):
+    table = new_table(spark, buckets=4)
+    everything = spark.createDataFrame([(k, 0) for k in range(20)], "k int, n int")
+    table.write(everything, 0, table.touched(everything))
+    for batch in range(1, 5):
+        table.write(table.read(batch, {1}), batch, {1})
+    kept = sorted((p.parent.name[:12], p.name) for p in Path(table.folder).glob("*/bucket=*"))
+    assert kept == [("000000000000", f"bucket={b}") for b in (0, 2, 3)] + \
+        [("000000000003", "bucket=1"), ("000000000004", "bucket=1")]
+    assert rows_of(table.read().collect()) == rows_of(everything.collect())
