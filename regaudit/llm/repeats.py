@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regaudit.llm.tokens import mix, text_slices, token_hashes
@@ -127,7 +127,9 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
 
     Of windows that are equal within a batch only those of the smallest doc_id go on with
     their hash. The others are ``known`` to repeat; ``n`` of them in a row make one row.
-    A passage in a large part of all texts thus sends few rows to any one task.
+    Equal windows of one text that touch or overlap also make one row, with ``n`` from the
+    first to the last: together they cover all words between. Neither a passage in a large
+    part of all texts nor a text that says the same over and over sends many rows to one task.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,12 +148,18 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
             new = np.append(True, (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0))[:len(order)]
             known = np.empty(len(docs), bool)
             known[order] = docs[order] > docs[order][new][np.cumsum(new) - 1]
+            alone = order[~known[order]]
+            first = np.append(True, (np.diff(h1[alone]) != 0) | (np.diff(h2[alone]) != 0) |
+                              (np.diff(rows[alone]) != 0) | (np.diff(starts[alone]) > size))[:len(alone)]
+            last = np.append(first[1:], True)[:len(alone)]
             follows = known[1:] & known[:-1] & (rows[1:] == rows[:-1]) & (np.diff(starts) == 1)
-            begin = np.flatnonzero(~np.append(False, follows)[:len(docs)])
-            h1[known], h2[known] = mix(np.flatnonzero(known).astype(np.uint64)).view(np.int64), 0
+            runs = known & ~np.append(False, follows)[:len(docs)], known & ~np.append(follows, False)[:len(docs)]
+            begin, end = (np.concatenate([alone[x], np.flatnonzero(y)]) for x, y in zip((first, last), runs))
+            # Known windows need no partner; keys of their own spread them over all tasks.
+            h1[known], h2[known] = mix(h1[known].view(np.uint64) + mix(docs[known].view(np.uint64))).view(np.int64), 0
             yield pa.RecordBatch.from_arrays([
                 pa.array(docs[begin]), batch.column(1).take(pa.array(rows[begin])), pa.array(starts[begin].astype(np.int32)),
-                pa.array(np.diff(np.append(begin, len(docs))).astype(np.int32)), pa.array(known[begin]),
+                pa.array((starts[end] - starts[begin] + 1).astype(np.int32)), pa.array(known[begin]),
                 pa.array(h1[begin]), pa.array(h2[begin])], ["doc_id", "text_id", "start", "n", "known", "h1", "h2"])
 
     return texts.select("doc_id", "text_id", "text", "shared").mapInArrow(
@@ -161,7 +169,8 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     """(doc_id, text_id, starts, copy): windows that also start in a document with a smaller doc_id.
 
-    ``starts`` holds (start, n): the first of ``n`` such windows in a row.
+    ``starts`` holds (start, n): such windows cover all words from the first word of window
+    ``start`` to the last word of window ``start + n - 1``.
     ``copy`` marks texts whose words all equal those of such a document; ``starts`` is
     null for them.
     """
@@ -174,12 +183,9 @@ def repeated_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     several = own.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")) \
         .where("a < b").select("anchor")
     shared = own.join(several, "anchor").groupBy(*row).agg(F.collect_set("anchor").alias("shared"))
-    windows = saved(_windows(texts.join(shared, row), size), "windows")
-    # Combined before the exchange, so a passage that most texts hold is no burden for one task.
-    first = windows.where("not known").groupBy("h1", "h2") \
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.where("not known").join(first, ["h1", "h2"]).where("doc_id > first") \
-        .select(*row, "start", "n").unionByName(windows.where("known").select(*row, "start", "n"))
+    first = F.min(F.when(~F.col("known"), F.col("doc_id"))).over(Window.partitionBy("h1", "h2"))
+    later = _windows(texts.join(shared, row), size).withColumn("first", first) \
+        .where("known or doc_id > first")
     return later.groupBy(*row).agg(F.collect_list(F.struct("start", "n")).alias("starts")) \
         .withColumn("copy", F.lit(False)) \
         .unionByName(copies.distinct().withColumn("copy", F.lit(True)), allowMissingColumns=True)

@@ -68,8 +68,8 @@ def test_shingles_of_a_single_short_text():
         assert [len(s) for s in near_dedup.shingle_sets(pa.array([text]), 5)] == [1]
 
 
-def test_repeated_passages(docs):
-    rows = made_up_texts(2)
+def check_passages(docs, rows):
+    """Compares the texts without repeated passages with those of a plain version."""
     first = defaultdict(lambda: 10 ** 9)
     split = {i: (t or "").split() for i, t in rows}
     for i, w in split.items():
@@ -82,6 +82,22 @@ def test_repeated_passages(docs):
         assert found[i]["kept"] == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_repeated_passages(docs):
+    check_passages(docs, made_up_texts(2))
+
+
+def test_passages_that_repeat_within_a_text(docs):
+    """Equal windows lie next to each other, overlap, just touch or are far apart."""
+    passage = [f"p{k}" for k in range(50)]
+    own = lambda i, n: [f"own{i}x{k}" for k in range(n)]
+    texts = []
+    for i in range(24):
+        loop = [f"w{k}" for k in range(1 + i % 3)] * 60
+        texts.append(own(i, 3) + loop + own(i + 100, i % 5) + passage + own(i + 200, i % 4 * 20) + passage
+                     + passage + own(i + 300, 2) + loop[:70])
+    check_passages(docs, [(i, " ".join(t)) for i, t in enumerate(texts)])
+
+
 def test_repeated_lines(docs):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "a\nb"), (4, None), (5, ""), (6, "\n\n\n\n"),
             (7, "q\nq\nq\nq"), (None, "a\nb\nc")]
