@@ -73,6 +73,13 @@ def leaves_of(vectors: np.ndarray, forest: tuple[np.ndarray, np.ndarray], overla
     return row[order], leaf[order]
 
 
+def unit(column: pa.Array) -> np.ndarray:
+    """The vectors at length 1. Scaled first, as squares of huge or tiny components leave the range."""
+    vectors = np.stack(column.to_numpy(zero_copy_only=False)).astype(float)
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _links_in_leaf(group: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector: links first found here, and the first vector reached here."""
     vectors = np.stack(group["unit"].to_numpy())
@@ -108,8 +115,6 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     if not sizes:
         return all_rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                F.col("vec_id").alias("component_id"))
-    unit = lambda column: (lambda x: x / np.linalg.norm(x, axis=1, keepdims=True))(
-        np.stack(column.to_numpy(zero_copy_only=False)).astype(float))
     forests = {}
     for size, count in sizes:
         depth = max(0, math.ceil(math.log2(count / LEAF)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +149,10 @@ def test_vectors(spark):
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     links = [(a, b) for a, b in zip(*np.where(unit @ unit.T >= 0.93)) if a != b and a % 2 == b % 2]
     assert sum(r["n_links"] for r in found.values()) >= 0.97 * len(links)
+    partners, groups = Counter(a for a, _ in links), components(range(len(rows)), links)
+    for i, _, _ in rows:  # none that isn't there, and no component across those of all links
+        assert found[i]["n_links"] <= partners[i]
+        assert groups[found[i]["component_id"]] == groups[i]
     assert all(found[i]["component_id"] == i and not found[i]["n_links"] for i in range(900, 906))
     assert len(found) == len(rows) + len(odd)
 
@@ -167,6 +171,15 @@ def test_vectors_of_several_lengths(spark):
     assert all(r["n_links"] == 1 for r in found)
 
 
+def test_vectors_with_huge_and_tiny_components(spark):
+    rows = [(1, [1e200, 2e200], 1), (2, [1.01e200, 2e200], 1), (3, [1e-200, 2e-200], 1), (4, [5e-324, 0.0], 1),
+            (5, [1.7e308, 0.0], 1), (6, [-1.7e308, 1.7e308], 1)]
+    found = vector_dedup.link_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == \
+        {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 def test_site_quality(spark):
     # Texts and labels made up for the test: "junk" marks low quality, "rude" toxic texts.
     random.seed(6)
