@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import json
 import sys
+from itertools import chain
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from regaudit.functions.batches import each_value
 from regaudit.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,9 +24,10 @@ TEXTS = ["name", "version", "status", "description", "source", "run_id", "run_li
          "current_stage"]
 TIMES = ["creation_timestamp", "last_updated_timestamp"]
 VERSION_ONLY = ["version", "status", "source", "run_id", "run_link", "current_stage", "aliases"]
-ENTRY = "struct<" + ", ".join(
-    [f"{c}: string" for c in TEXTS] + [f"{c}: bigint" for c in TIMES]
-    + ["tags: map<string, string>", "aliases: array<string>"]) + ">"
+ENTRY = T.StructType(
+    [T.StructField(c, T.StringType()) for c in TEXTS] + [T.StructField(c, T.LongType()) for c in TIMES]
+    + [T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
+       T.StructField("aliases", T.ArrayType(T.StringType()))])
 COLUMNS = ["entity", "listing_id", "list_pos", "name", "version", "status", "description", "source",
            "run_id", "run_link", "creation_timestamp", "last_updated_timestamp", "current_stage",
            "tags", "aliases", "fetched_at"]
@@ -84,13 +88,24 @@ def read_page(body: str | None) -> dict | None:
         return None
 
 
+def _paired_page(body: str | None) -> dict | None:
+    """The page of :func:`read_page` with the tags of each entry as a list of pairs."""
+    page = read_page(body)
+    for entry in chain(page["model"], page["version"]) if page else ():
+        entry["tags"] = list(entry["tags"].items())
+    return page
+
+
+page_udf = each_value(_paired_page, T.StructType([
+    T.StructField("model", T.ArrayType(ENTRY)), T.StructField("version", T.ArrayType(ENTRY)),
+    T.StructField("more", T.BooleanType())]))
+
+
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Each distinct page with its entries in ``read`` (NULL: unreadable), parsed once."""
     ensure_checkpoint_dir(pages.sparkSession)
-    read = F.udf(read_page, f"struct<model: array<{ENTRY}>, version: array<{ENTRY}>, more: boolean>",
-                 useArrow=True)
     return pages.select("listing_id", "page", "model_name", "body", "fetched_at").distinct() \
-        .withColumn("read", read("body")).checkpoint()
+        .withColumn("read", page_udf("body")).checkpoint()
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ import pyarrow as pa
 import pytest
 
 from regaudit.functions.documents import feature_spec_udf
+from regaudit.sources.page_table import page_udf
 
 SPEC = b"""input_tables: [{sales.daily: {}}]
 input_columns:
 """ + b"".join(b"- c%d: {source: feature_store, table_name: sales.daily, lookup_key: [id]}\n" % i for i in range(5))
+PAGE = '{"model_versions": [' + ", ".join(f'{{"name": "m", "version": "{i}", "tags": {{"a": "b"}}}}' for i in range(5)) + "]}"
 
 
 def most_python_memory(parse, value, rows: int) -> int:
@@ -23,6 +25,7 @@ def most_python_memory(parse, value, rows: int) -> int:
 
 @pytest.mark.parametrize("parse, value", [
     pytest.param(feature_spec_udf, SPEC, id="feature specs"),
+    pytest.param(page_udf, PAGE, id="listing pages"),
 ])
 def test_larger_batches_take_no_more_python_objects(parse, value):
     assert most_python_memory(parse, value, 2400) < 2 * most_python_memory(parse, value, 300)
