@@ -17,16 +17,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regaudit.functions.documents import history_udf
 from regaudit.functions.entries import entries_map
 from regaudit.functions.text import first_code_points, py_repr
 from regaudit.operators.current import spread_missing
 from regaudit.operators.lineage import (FEATURE_STORE_MARK, LINEAGE_COLUMNS,
                                         feature_tables_json, parsed_descriptors, parsed_specs,
                                         resolve_columns)
-from regaudit.operators.runs import (TAG_DATASETS, TAG_MODEL_HISTORY, attribution_columns,
-                                     dataset_inputs_json, detail_columns, experiment_facts,
-                                     payload_columns, provenance_columns)
+from regaudit.operators.runs import (TAG_DATASETS, attribution_columns, dataset_inputs_json,
+                                     detail_columns, experiment_facts, payload_columns,
+                                     provenance_columns)
 from regaudit.operators.versions import INVALID_VERSION_PREFIX, version_columns
 from regaudit.operators.views import RegistryViews
 from regaudit.sources.schemas import INVENTORY, INVENTORY_NAMES
@@ -60,7 +59,7 @@ def run_facts(run_ids: DataFrame, views: RegistryViews) -> DataFrame:
         "run_id", "experiment_id", *detail_columns(),
         *provenance_columns(F.col("tag_map")), *attribution_columns(F.col("tag_map")),
         *payload_columns(views.include_run_params, views.include_run_metrics),
-        F.nullif(F.col("tag_map").getItem(TAG_MODEL_HISTORY), F.lit("")).alias("_history"),
+        "_h",
         F.nullif(F.col("tag_map").getItem(TAG_DATASETS), F.lit("")).alias("_datasets_tag"),
         dataset_inputs_json().alias("_dataset_inputs"),
         F.lit(True).alias("_landed"))
@@ -71,7 +70,7 @@ def run_facts(run_ids: DataFrame, views: RegistryViews) -> DataFrame:
               .join(parsed_specs(views.artifacts, run_ids), "run_id", "left"))
     resolved = F.col("_landed").isNotNull() & F.col("_failure").isNull()
     parsed = joined.withColumn("_resolved", resolved).withColumn(
-        "_h", history_udf(F.when(F.col("_resolved"), F.col("_history"))))
+        "_h", F.when(F.col("_resolved"), F.col("_h")))
     flavors, loader = resolve_columns(F.col("_h.flavors"), F.col("_h.loader"), F.col("d"))
     d_ok = F.col("d").isNotNull() & F.col("d.readable")
     error = (F.when(F.col("_failure").isNotNull(), first_code_points(F.col("_failure")))

@@ -13,9 +13,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regaudit.functions.documents import history_udf
+from regaudit.functions.entries import entry_value
 from regaudit.functions.versions import py_int
 from regaudit.operators.current import latest_rows, listed_models
 from regaudit.operators.lineage import parsed_descriptors, parsed_specs
+from regaudit.operators.runs import TAG_MODEL_HISTORY
 from regaudit.operators.versions import failed_listings, failed_runs, first_invalid
 from regaudit.session import ensure_checkpoint_dir
 
@@ -93,15 +96,18 @@ class RegistryViews:
     def latest_runs_of(self, run_ids: DataFrame) -> DataFrame:
         """Latest snapshot of each given run with every column the inventory reads.
 
-        Snapshots of other runs are dropped before any is compared or moved further.
+        Snapshots of other runs are dropped before any is compared or moved further. ``_h`` is
+        the parsed model history. It is parsed where runs are scanned, because Spark forgets
+        how rows are partitioned when they pass Python, and would move the wide rows again.
         """
         cols = list(RUN_INFO)
         if self.include_run_params:
             cols.append("params")
         if self.include_run_metrics:
             cols.append("metrics")
-        return latest_rows(self.runs.select(*cols).join(run_ids, "run_id", "left_semi"),
-                           ["run_id"])
+        history = history_udf(F.nullif(entry_value("tags", TAG_MODEL_HISTORY), F.lit("")))
+        return latest_rows(self.runs.select(*cols, history.alias("_h"))
+                           .join(run_ids, "run_id", "left_semi"), ["run_id"])
 
     @cached_property
     def landed_run_ids(self) -> DataFrame:

@@ -17,7 +17,7 @@ from regaudit.plans.registry_jobs import read_pages
 from regaudit.sources import page_table
 from regaudit.sources.landing import Landing, table_path
 from regaudit.sources.schemas import INVENTORY, INVENTORY_NAMES, REGISTERED_MODELS
-from regaudit.session import fresh_dir, job_dir, saved
+from regaudit.session import folder_exists, fresh_dir, job_dir, saved
 
 # CSV options under which every inventory cell reads back exactly: quotes,
 # commas, line breaks and edge spaces survive, and NULL is told apart from ''.
@@ -212,14 +212,17 @@ def registry_extraction(spark: SparkSession, root: str, table_path: str | None =
     models = listings.as_landed(entries.select(*[c for c in REGISTERED_MODELS.names]))
     versions = saved(listings.as_landed(listings.listing_sync(pages, landed.model_versions)
                                         .where("action != 'deleted'").drop("action")), "sync")
-    rows = saved(inv.registry_inventory(
+    rows = inv.registry_inventory(
         models, versions, landed.runs, landed.experiments, landed.artifacts, landed.fetch_errors,
-        workspace_host=workspace_host, extracted_at=stamp), "extraction")
+        workspace_host=workspace_host, extracted_at=stamp)
     count = models.select("name").distinct().count()
     if listings.incomplete_listings(pages).where("model_name is null").isEmpty():
-        folder = (out_dir or fresh_dir(spark, "exports")).rstrip("/")
-        counters = write_csv(rows, count, f"{folder}/{csv_file_name(stamp)}")
-        publish(rows, table_path or job_dir(spark, "inventory_table"), stamp)
-        return _counters(spark, counters)
+        path = f"{(out_dir or fresh_dir(spark, 'exports')).rstrip('/')}/{csv_file_name(stamp)}"
+        if folder_exists(spark, path):  # before the table changes
+            raise FileExistsError(path)
+        partition = publish(rows, table_path or job_dir(spark, "inventory_table"), stamp)
+        published = spark.read.schema(rows.drop("extracted_at").schema).parquet(partition)
+        return _counters(spark, write_csv(
+            published.withColumn("extracted_at", F.lit(stamp)).select(*rows.columns), count, path))
     return rows.agg(F.lit(count).cast("bigint").alias("total_models"), F.count(F.lit(1)).alias("total_rows"),
                     F.count_if(F.col("extraction_error") != "").alias("errors"))

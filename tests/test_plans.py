@@ -4,6 +4,7 @@ model has a row and joins never multiply versions."""
 
 from __future__ import annotations
 
+from itertools import takewhile
 import re
 import tempfile
 
@@ -100,3 +101,14 @@ def test_reason_vocabularies(spark, sf001):
     reasons = {r[0] for r in lineage_jobs.artifact_parse_failures(spark, sf001)
                .select("reason").distinct().collect()}
     assert reasons <= set(PARSE_FAILURE_REASONS)
+
+
+def test_joined_rows_do_not_pass_python(spark, tiny):
+    """Python would make Spark forget how they are partitioned, and move wide rows once more."""
+    plan = inventory_jobs.version_metadata(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    steps = [(re.search("[A-Za-z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Za-z]", line)]
+    python = [i for i, (_, line) in enumerate(steps) if "ArrowEvalPython" in line]
+    assert python
+    for i in python:
+        below = takewhile(lambda step: step[0] > steps[i][0], steps[i + 1:])
+        assert not any("LeftOuter" in line for _, line in below)
