@@ -5,12 +5,14 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
-from regaudit.functions.documents import feature_spec_udf
+from regaudit.functions.documents import descriptor_udf, feature_spec_udf, history_udf
 from regaudit.sources.page_table import page_udf
 
 SPEC = b"""input_tables: [{sales.daily: {}}]
 input_columns:
 """ + b"".join(b"- c%d: {source: feature_store, table_name: sales.daily, lookup_key: [id]}\n" % i for i in range(5))
+DESCRIPTOR = b"flavors: {" + b", ".join(b"f%d: {}" % i for i in range(20)) + b"}"
+HISTORY = '[{"flavors": {' + ", ".join(f'"f{i}": {{}}' for i in range(20)) + "}}]"
 PAGE = '{"model_versions": [' + ", ".join(f'{{"name": "m", "version": "{i}", "tags": {{"a": "b"}}}}' for i in range(5)) + "]}"
 
 
@@ -25,6 +27,8 @@ def most_python_memory(parse, value, rows: int) -> int:
 
 @pytest.mark.parametrize("parse, value", [
     pytest.param(feature_spec_udf, SPEC, id="feature specs"),
+    pytest.param(descriptor_udf, DESCRIPTOR, id="descriptors"),
+    pytest.param(history_udf, HISTORY, id="histories"),
     pytest.param(page_udf, PAGE, id="listing pages"),
 ])
 def test_larger_batches_take_no_more_python_objects(parse, value):
