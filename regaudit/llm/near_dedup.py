@@ -6,19 +6,22 @@ numbers; two texts agree in a coordinate with the probability of their similarit
 1. Texts are posted under pairs of a coordinate and its value. Candidates must agree in a
    number of coordinates that follows from the similarity asked for (``matches_for``), so
    they already meet among the first COORDINATES - matches + 1 of them (the prefix) and
-   later coordinates need no postings. A long posting list is cut by a second coordinate
-   in which its texts agree, which skips texts that share just one frequent shingle.
+   later coordinates need no postings. The texts of a long posting list are compared with
+   its first one. If many are left, the list is cut by a further coordinate in which its
+   texts agree, which skips texts that share just one frequent shingle.
 2. Within a list, agreeing coordinates are counted and candidates joined into groups.
 3. Within a candidate group the full shingle sets are compared. Only these exact
    similarities make links.
 
 Texts with equal sets go through all steps as one. No step holds a whole group of any
-size in one task: lists and groups are compared in blocks.
+size in one task: lists and groups are compared in blocks. Only connections are asked for,
+so texts that are known to be connected are not compared again across blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -26,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regaudit.llm.blocks import compared, pair_blocks, roots
+from regaudit.llm.blocks import compared, largest_parts, open_blocks, roots, single_blocks
 from regaudit.llm.tokens import LOWER, mix, text_slices, token_hashes
 from regaudit.operators.graphs import connected_components
 from regaudit.session import saved
@@ -102,24 +105,43 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
         signed, "doc_id long, n_shingles long, set1 long, set2 long, signature array<int>")
 
 
-def postings(signed: DataFrame, matches: int) -> DataFrame:
-    """(list, node, at): posting lists, long ones cut by a second coordinate.
+def candidate_lists(signed: DataFrame, matches: int) -> tuple[DataFrame, DataFrame | None]:
+    """(list, node, at, label): posting lists whose texts are still to be compared; and the links found so far.
 
-    ``at`` is the first coordinate in which the texts of a list agree.
+    ``at`` is the first coordinate in which the texts of a list agree; texts of a list with the
+    same ``label`` are known to be in one candidate group. The texts of a long list are compared with
+    its first one. If many are left unconnected, the list is cut by the next coordinate in which
+    its texts agree.
     """
-    prefix = COORDINATES - matches + 1
     entry = lambda x, i: F.struct(i.alias("at"), F.xxhash64(i, x).alias("list"))
-    first = signed.select("node", "signature", F.explode(F.slice(F.transform(
-        "signature", entry), 1, prefix)).alias("p")).select("node", "p.list", "p.at")
-    sizes = first.groupBy("list").count()
-    short = first.join(sizes.where(f"count > 1 and count <= {LONG_LIST}"), "list", "left_semi")
-    # The next coordinate in which such texts agree lies within one more than the prefix.
-    long = first.join(sizes.where(f"count > {LONG_LIST}"), "list", "left_semi") \
-        .join(signed.select("node", "signature"), "node") \
-        .select("node", "at", F.explode(F.transform(
-            F.slice("signature", F.col("at") + 2, F.lit(prefix) - F.col("at")),
-            lambda x, i: F.xxhash64("list", i, x))).alias("list"))
-    return short.select("list", "node", "at").unionByName(long)
+    lists = signed.select("node", F.explode(F.slice(F.transform("signature", entry), 1, COORDINATES - matches + 1))
+                          .alias("p")).select("p.list", "node", "p.at", F.col("p.at").alias("last"))
+    agreeing = F.aggregate(F.zip_with("signature", "_first", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+    ready, links = [], None
+    for depth in range(2, matches + 2):
+        sizes = lists.groupBy("list").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub")).where("n > 1")
+        lists = saved(lists.join(sizes, "list"), "lists")
+        ready.append(lists.where(f"n <= {LONG_LIST}").select("list", "node", "at", F.col("node").alias("label")))
+        long = lists.where(f"n > {LONG_LIST}")
+        if long.isEmpty():
+            break
+        firsts = long.select("list", "hub").distinct().join(
+            signed.select(F.col("node").alias("hub"), F.col("signature").alias("_first")), "hub").drop("hub")
+        near = long.join(signed.select("node", "signature"), "node").join(firsts, "list") \
+            .where(agreeing >= matches).select("node", "hub").distinct()
+        links = saved(near if links is None else links.unionByName(near), "candidates")
+        labels = connected_components(links.select("node"), links)
+        labelled = long.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        open_ = largest_parts(labelled.withColumn("one", F.lit(1)), ["list"], "one")
+        cut = F.col("outside") > LONG_LIST  # never so after as many coordinates as candidates agree in
+        ready.append(labelled.join(open_.where(~cut), "list", "left_semi").select("list", "node", "at", "label"))
+        # The next coordinate in which such texts agree lies within one more than before.
+        lists = long.join(open_.where(cut), "list", "left_semi").join(signed.select("node", "signature"), "node") \
+            .select("node", "at", F.explode(F.slice(F.transform("signature", lambda x, i: F.struct(
+                i.alias("last"), F.xxhash64("list", i, x).alias("list"))), F.col("last") + 2,
+                F.lit(COORDINATES - matches + depth - 1) - F.col("last"))).alias("p")) \
+            .select("p.list", "node", "at", "p.last")
+    return reduce(DataFrame.unionByName, ready), links
 
 
 def _candidates(group: pa.Table, matches: int) -> pa.Table:
@@ -173,11 +195,12 @@ def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         F.min("doc_id").alias("first"), F.first("signature").alias("signature"))
         .withColumn("node", F.xxhash64(*sets)), "sets")
     one = first.select("node", "signature")
-    lists = pair_blocks(postings(one, matches).withColumn("one", F.lit(1)), ["list"], "node", "one", BLOCK)
-    candidates = lists.select("node", "list", "at", "own", "left", "right").join(one, "node") \
+    lists, known = candidate_lists(one, matches)
+    candidates = open_blocks(lists.withColumn("one", F.lit(1)), ["list"], "node", "one", BLOCK) \
+        .select("node", "list", "at", "own", "left", "right").join(one, "node") \
         .groupBy("list", "left", "right").applyInArrow(
             lambda group: _candidates(group, matches), "node long, hub long")
-    candidates = saved(candidates.distinct(), "candidates")
+    candidates = saved((candidates if known is None else candidates.unionByName(known)).distinct(), "candidates")
     groups = connected_components(candidates.select("node"), candidates)
 
     def verified(group: pa.Table) -> pa.Table:
@@ -193,13 +216,25 @@ def link_texts(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             links[row] &= 100 * common >= percent * (size[row] + size - common)
         return _linked(group, links)
 
+    def compare(blocks: DataFrame) -> DataFrame:
+        return saved(blocks.join(texts, "doc_id").groupBy("group", "left", "right")
+                     .applyInArrow(verified, "node long, hub long").distinct(), "links")
+
     members = groups.select("node", F.col("label").alias("group")).join(first.select(
         "node", "set1", F.col("first").alias("doc_id"),
         F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")), "node")
-    links = saved(pair_blocks(members, ["group"], "node", "weight", BLOCK_SHINGLES)
-                  .join(texts, "doc_id").groupBy("group", "left", "right")
-                  .applyInArrow(verified, "node long, hub long").distinct(), "links")
-    linked = connected_components(links.select("node"), links).join(first.select("node", "first"), "node")
+    blocks = saved(single_blocks(members, ["group"], "node", "weight", BLOCK_SHINGLES), "blocks")
+    links = compare(blocks)
+    labels = connected_components(links.select("node"), links)
+    several = blocks.where("blocks > 1")
+    if not several.isEmpty():
+        rest = several.select(*members.columns).distinct().join(labels, "node", "left") \
+            .withColumn("label", F.coalesce("label", "node"))
+        more = compare(open_blocks(rest, ["group"], "node", "weight", BLOCK_SHINGLES))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = connected_components(links.select("node"), links)
+    linked = labels.join(first.select("node", "first"), "node")
     smallest = linked.groupBy("label").agg(F.min("first").alias("component"))
     components = linked.join(smallest, "label").select("node", "component")
     named = first.select(*sets, "first", "node").join(components, "node", "left") \

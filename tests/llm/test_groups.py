@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from regaudit.llm import line_dedup, near_dedup, repeats, sharding, site_quality, vector_dedup
+from regaudit.llm import blocks, line_dedup, near_dedup, repeats, sharding, site_quality, vector_dedup
 
 
 def components(ids, links):
@@ -54,6 +54,27 @@ def test_near_duplicates(docs):
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_duplicates_in_lists_and_groups_of_many_blocks(docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LONG_LIST", 6)
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 5 * near_dedup.LEAST_WEIGHT)
+    test_near_duplicates(docs)
+
+
+def test_connected_rows_are_not_copied_to_every_block(spark):
+    """Of 1,000 rows in blocks of 20, all but ten are connected; the others meet everyone."""
+    rows = spark.range(1000).selectExpr("0 as g", "id as node", "if(id < 990, 0, id) as label", "1 as one")
+    placed = blocks.open_blocks(rows, ["g"], "node", "one", 20).collect()
+    assert len(placed) < 2000
+    places, met = defaultdict(list), set()
+    for r in placed:
+        places[r["left"], r["right"]].append(r)
+    for group in places.values():
+        links = blocks.compared(np.array([r["own"] for r in group]))
+        met |= {(group[a]["node"], group[b]["node"]) for a, b in zip(*np.nonzero(links))}
+    assert {(a, b) for a in range(990, 1000) for b in range(1000) if a != b} <= met
+
+
 def test_near_duplicates_at_a_low_similarity(docs):
     rows = []
     for i in range(0, 80, 2):  # two texts with 40 of 80 words in common
